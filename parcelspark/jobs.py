@@ -223,3 +223,155 @@ def normalize_timestamps(spark, base, zone: str = "America/Toronto") -> DataFram
     utc = dt.parse_utc_timestamp(mt)
     return ev.select("token", F.col("documentKey._id").alias("_id"), utc.alias("mt_utc"),
                      dt.local_wall_clock(utc, zone, session_zone(spark)).alias("mt_local"))
+
+
+# --- areas and segments ------------------------------------------------------------
+
+from parcelspark.operators import areas as ar  # noqa: E402
+from parcelspark.operators import encode as en  # noqa: E402
+from parcelspark.operators import impute as im  # noqa: E402
+from parcelspark.operators import outliers as ol  # noqa: E402
+from parcelspark.operators import profile as pf  # noqa: E402
+from parcelspark.schema import LISTING_COLUMNS, PROFILE_COLUMNS  # noqa: E402
+
+
+def area_map(spark, base, out: str | None = None) -> DataFrame:
+    lookup = ar.area_map(_distinct(spark, base))
+    if out:
+        ar.write_area_lookup(lookup, out)
+    return lookup
+
+
+def eligible_cities(spark, base, min_count: int = 1000) -> DataFrame:
+    return ar.eligible_cities(ar.area_map(_distinct(spark, base)), min_count)
+
+
+def fill_area(spark, base, overwrite: bool = False) -> DataFrame:
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    return ar.fill_area(_distinct(spark, base), lookup, overwrite).select("_id", "prov", "city", "area")
+
+
+def area_conflicts(spark, base) -> DataFrame:
+    d = _distinct(spark, base)
+    return ar.area_conflicts(d, ar.area_map(d))
+
+
+def leaf_segments(spark, base, min_count: int = 1000) -> DataFrame:
+    scopes = tb.read_table(spark, base, "train_scopes")
+    return ar.leaf_segments(scopes, eligible_cities(spark, base, min_count))
+
+
+# --- profiles ---------------------------------------------------------------------
+
+def numeric_profile(spark, base) -> DataFrame:
+    return pf.numeric_profile(_distinct(spark, base), PROFILE_COLUMNS)
+
+
+def describe_by(spark, base) -> DataFrame:
+    return pf.describe_by(_basics(spark, base))
+
+
+def quality_report(spark, base, out: str | None = None) -> DataFrame:
+    vocab = tb.read_table(spark, base, "token_vocab")
+    report = pf.quality_report(_basics(spark, base), vocab, LISTING_COLUMNS)
+    if out:
+        report.write.mode("overwrite").parquet(out)
+    return report
+
+
+def distinct_values(spark, base, col: str = "heat") -> DataFrame:
+    return pf.distinct_values(_distinct(spark, base), col)
+
+
+# --- encoders ---------------------------------------------------------------------
+
+def label_dictionary(spark, base) -> DataFrame:
+    return en.label_dictionary(_basics(spark, base))
+
+
+def label_encode(spark, base, out: str | None = None) -> DataFrame:
+    d = _basics(spark, base)
+    state = tb.read_table(spark, base, "label_state")
+    extended = en.extend_dictionary(state, d)
+    if out:
+        en.write_label_state(extended, out)
+    return en.label_encode(d, extended)
+
+
+def refit_label_state(spark, base, cols=("pstyl", "zone"), out: str | None = None) -> DataFrame:
+    state = tb.read_table(spark, base, "label_state")
+    refit = en.refit_label_state(state, _basics(spark, base), cols)
+    if out:
+        en.write_label_state(refit.where(F.col("col").isin(*cols)), out)
+    return refit
+
+
+def street_position(spark, base) -> DataFrame:
+    d = _basics(spark, base)
+    state = tb.read_table(spark, base, "label_state")
+    codes = en.label_encode(d, en.extend_dictionary(state, d, ["st"]), ["st"])
+    return en.street_position(codes, d)
+
+
+def multi_hot(spark, base) -> DataFrame:
+    vocab = en.Vocabulary(tb.read_table(spark, base, "token_vocab"))
+    return en.multi_hot(_distinct(spark, base), vocab)
+
+
+def token_category(spark, base) -> DataFrame:
+    vocab = en.Vocabulary(tb.read_table(spark, base, "token_vocab"))
+    return en.token_category(_distinct(spark, base), vocab)
+
+
+def one_hot(spark, base, col: str = "pstyl") -> DataFrame:
+    return en.one_hot_category(_distinct(spark, base), col)
+
+
+def standardize(spark, base) -> DataFrame:
+    return en.standardize(_basics(spark, base))
+
+
+# --- imputation and outliers ------------------------------------------------------
+
+def _numeric(spark, base) -> DataFrame:
+    return im.numeric_frame(_distinct(spark, base))
+
+
+def fill_numeric(spark, base, strategy="0") -> DataFrame:
+    return im.fill_numeric(_numeric(spark, base), strategy)
+
+
+def fill_mode(spark, base) -> DataFrame:
+    return im.fill_mode(_distinct(spark, base))
+
+
+def mean_or_drop(spark, base, keep=()) -> DataFrame:
+    return im.mean_or_drop(_numeric(spark, base), keep=keep)
+
+
+def correlated_impute(spark, base) -> DataFrame:
+    return im.correlated_impute(_numeric(spark, base))
+
+
+def model_impute(spark, base, boosted: bool = False) -> DataFrame:
+    return im.model_impute(_numeric(spark, base), boosted=boosted)
+
+
+def outliers_iqr(spark, base, skip=()) -> DataFrame:
+    return ol.outliers_iqr(_numeric(spark, base), im.FILL_COLUMNS, skip)
+
+
+def outliers_zscore(spark, base, skip=()) -> DataFrame:
+    return ol.outliers_zscore(_numeric(spark, base), im.FILL_COLUMNS, skip)
+
+
+def fit_distributions(spark, base, bins: int = 50) -> DataFrame:
+    return ol.fit_distributions(_numeric(spark, base), im.FILL_COLUMNS, bins)
+
+
+def outliers_distribution(spark, base, bins: int = 50) -> DataFrame:
+    return ol.outliers_distribution(_numeric(spark, base), im.FILL_COLUMNS, bins)
+
+
+def outliers_density(spark, base, share: float = 0.01) -> DataFrame:
+    return ol.outliers_density(_numeric(spark, base), im.FILL_COLUMNS, share=share)
