@@ -375,3 +375,97 @@ def outliers_distribution(spark, base, bins: int = 50) -> DataFrame:
 
 def outliers_density(spark, base, share: float = 0.01) -> DataFrame:
     return ol.outliers_density(_numeric(spark, base), im.FILL_COLUMNS, share=share)
+
+
+# --- ingest, estimates and changes ---------------------------------------------------
+
+from parcelspark.operators import changes as chg  # noqa: E402
+from parcelspark.operators import estimates as es  # noqa: E402
+from parcelspark.operators import windows as wn  # noqa: E402
+from parcelspark.plans import registry as rg  # noqa: E402
+from parcelspark.sources import listings as ls  # noqa: E402
+
+
+def ingest_listings(spark, base, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    clean, bad = ls.ingest(tb.listings(spark, base))
+    if out:
+        ls.write_clean(clean, bad, out, quarantine or f"{out.rstrip('/')}_quarantine")
+    return clean
+
+
+def _current(spark, base) -> DataFrame:
+    ids = _distinct(spark, base).select("_id")
+    return es.current_estimates(tb.estimate_writes(spark, base), ids)
+
+
+def write_back_estimates(spark, base) -> DataFrame:
+    return _current(spark, base).select("_id", "target", "value", "acu", "_mt")
+
+
+def merge_estimates(spark, base) -> DataFrame:
+    return es.merge_estimates(_distinct(spark, base).select("_id"), _current(spark, base))
+
+
+def estimate_drift(spark, base) -> DataFrame:
+    return es.estimate_drift(tb.estimate_writes(spark, base))
+
+
+def stale_estimates(spark, base, target: str = "value_m1") -> DataFrame:
+    ch = tb.unique_changes(tb.listing_changes(spark, base))
+    rel = chg.relevant_changes(ch).select(F.col("documentKey._id").alias("_id"), "clusterTime")
+    return es.stale_estimates(_distinct(spark, base).select("_id"), rel, _current(spark, base), target)
+
+
+def estimate_coverage(spark, base) -> DataFrame:
+    return es.estimate_coverage(_basics(spark, base), _current(spark, base))
+
+
+def overpriced_listings(spark, base, k: int = 20) -> DataFrame:
+    return es.overpriced_listings(_basics(spark, base), _current(spark, base), k)
+
+
+def score_models(spark, base) -> DataFrame:
+    keys = ["target", "deal", "type", "prov", "area", "city"]
+    pairs = es.estimate_pairs(_basics(spark, base), _current(spark, base))
+    return es.score_models(pairs, keys)
+
+
+def relevant_changes(spark, base, extra_ops=()) -> DataFrame:
+    ch = tb.unique_changes(tb.listing_changes(spark, base))
+    return chg.relevant_changes(ch, extra_ops=extra_ops).select(
+        "token", F.col("documentKey._id").alias("_id"), F.col("operationType").alias("op"))
+
+
+def append_inserts(spark, base) -> DataFrame:
+    return chg.append_inserts(_distinct(spark, base), tb.listing_changes(spark, base))
+
+
+def apply_listing_changes(spark, base, out: str | None = None) -> DataFrame:
+    ch = tb.unique_changes(tb.listing_changes(spark, base))
+    current = chg.apply_changes(_distinct(spark, base), ch)
+    if out:
+        current.write.mode("overwrite").parquet(out)
+    return current
+
+
+def fill_timestamps(spark, base) -> DataFrame:
+    ch = tb.unique_changes(tb.listing_changes(spark, base)).select(
+        "token", F.col("documentKey._id").alias("_id"), "clusterTime")
+    return wn.fill_timestamps(ch)
+
+
+def interpolate_linear(spark, base) -> DataFrame:
+    return wn.interpolate_linear(tb.unique_writes(tb.estimate_writes(spark, base)))
+
+
+def fetch_by_ids(spark, base, batch_id: int | None = None) -> DataFrame:
+    ids = rg.requested_ids(tb.read_table(spark, base, "score_requests"), batch_id)
+    return rg.fetch_by_ids(_distinct(spark, base), ids)
+
+
+def select_models(spark, base, policy: str = "latest") -> DataFrame:
+    return rg.select_models(tb.read_table(spark, base, "model_registry"), policy)
+
+
+def feature_importance(spark, base) -> DataFrame:
+    return rg.feature_importance(tb.read_table(spark, base, "model_registry"))
