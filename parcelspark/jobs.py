@@ -469,3 +469,179 @@ def select_models(spark, base, policy: str = "latest") -> DataFrame:
 
 def feature_importance(spark, base) -> DataFrame:
     return rg.feature_importance(tb.read_table(spark, base, "model_registry"))
+
+
+# --- features, models and scoring ----------------------------------------------------
+
+from parcelspark.plans import featurize as fz  # noqa: E402
+from parcelspark.plans import selection as sel  # noqa: E402
+from parcelspark.plans import training as trn  # noqa: E402
+from parcelspark.plans import valuation as val  # noqa: E402
+from parcelspark.session import scratch_path  # noqa: E402
+
+
+def _state(spark, base):
+    return (tb.read_table(spark, base, "label_state"), tb.read_table(spark, base, "token_vocab"),
+            tb.read_table(spark, base, "train_scopes"))
+
+
+def featurize_listings(spark, base) -> DataFrame:
+    d = _distinct(spark, base)
+    label_state, vocab, _ = _state(spark, base)
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    recipe = fz.fit_recipe(d, label_state, vocab, lookup)
+    return fz.featurize_listings(d, recipe)
+
+
+def select_features(spark, base, target: str = "value") -> DataFrame:
+    """The feature columns a target's model uses, expanded from its source fields."""
+    d = _distinct(spark, base)
+    label_state, vocab, _ = _state(spark, base)
+    f = fz.raw_features(d, fz.fit_recipe(d, label_state, vocab))
+    cols = sel.select_features(f, fz.TARGET_FIELDS[target], exclude=fz.LABEL_DERIVED[target])
+    return spark.createDataFrame([(target, c, i + 1) for i, c in enumerate(cols)],
+                                 "target string, feature string, position int")
+
+
+def prune_features(spark, base) -> DataFrame:
+    keys = ["deal", "type", "prov", "area", "city"]
+    feats = ["lp", "lpr", "sp", "mfee", "bdrms", "tbdrms", "br_plus", "bthrms", "kch", "kch_plus", "gr", "tgr",
+             "lat", "lng"]
+    return sel.prune_features(_basics(spark, base), feats, keys)
+
+
+def _score_rows(spark, base, target: str, min_rows: int) -> DataFrame:
+    """Training rows of ``target`` with the feature set used for F scores."""
+    rows = fl.training_rows(_distinct(spark, base), [target], min_rows).select("target", "_id", "label")
+    d = _distinct(spark, base)
+    rooms, baths = _rooms("rms"), _baths("bths")
+    f = d.select("_id", *[num.nan_null(c).alias(c) for c in ("bdrms", "bthrms", "gr", "kch", "lat", "lng", "mfee")],
+                 num.float_from_text("tax").alias("tax_n"),
+                 *[baths[f"{p}_{k}"].cast("double").alias(f"{p}_{k}") for p in ("baths", "pieces") for k in range(4)],
+                 *[rooms[c].alias(c) for c in ("p_size", "p_area", "t_size", "t_area")])
+    return rows.join(f, "_id")
+
+
+SCORE_FEATURES = ["bdrms", "bthrms", "gr", "kch", "lat", "lng", "mfee", "tax_n",
+                  *[f"{p}_{k}" for p in ("baths", "pieces") for k in range(4)],
+                  "p_size", "p_area", "t_size", "t_area"]
+
+
+def feature_scores(spark, base, target: str = "value", min_rows: int = 200) -> DataFrame:
+    rows = _score_rows(spark, base, target, min_rows)
+    filled = im.mean_or_drop(rows, SCORE_FEATURES)
+    wide = filled.groupBy("_id").pivot("col", SCORE_FEATURES).agg(F.first("value"))
+    kept = [c for c in SCORE_FEATURES if c in wide.columns]
+    j = rows.select("target", "_id", "label").join(wide, "_id")
+    present = j.agg(*[F.count(c).alias(c) for c in kept]).first()
+    kept = [c for c in kept if present[c] > 0]
+    if not kept:
+        return spark.createDataFrame([], "target string, feature string, f double, rank int")
+    return sel.feature_scores(j, kept, "label", keys=["target"])
+
+
+def rank_feature_groups(spark, base, target: str = "value") -> DataFrame:
+    return sel.rank_feature_groups(feature_scores(spark, base, target))
+
+
+def feature_tiers(spark, base, target: str = "value") -> DataFrame:
+    return sel.feature_tiers(feature_scores(spark, base, target))
+
+
+def holdout_split(spark, base, target: str = "value", seed: int = 0, min_rows: int = 200) -> DataFrame:
+    rows = fl.training_rows(_distinct(spark, base), [target], min_rows)
+    keys = ["target", "deal", "type", "prov", "area", "city"]
+    return trn.holdout_split(rows.select("_id", *keys), keys, 0.15, seed).select("target", "_id", "is_test")
+
+
+def output_bounds(spark, base, min_rows: int = 200) -> DataFrame:
+    from parcelspark.targets import targets as _targets
+    rows = fl.training_rows(_distinct(spark, base), min_rows=min_rows)
+    tdefs = _targets(AS_OF)
+    lo = F.col("target")
+    hard_lo = hard_hi = None
+    for n, t in tdefs.items():
+        hard_lo = F.when(lo == n, t.lo) if hard_lo is None else hard_lo.when(lo == n, t.lo)
+        hard_hi = F.when(lo == n, t.hi) if hard_hi is None else hard_hi.when(lo == n, t.hi)
+    keys = ["target", "deal", "type", "prov", "area", "city"]
+    return trn.output_bounds(rows, keys, hard_lo, hard_hi)
+
+
+def _train(spark, base, cfg: val.TrainConfig):
+    label_state, vocab, scopes = _state(spark, base)
+    return val.train(_distinct(spark, base), label_state, vocab, scopes, cfg)
+
+
+def train_valuation_models(spark, base, cfg: val.TrainConfig | None = None, out: str | None = None) -> DataFrame:
+    """Train every target on every scoped leaf segment, save models and registry records
+    (under ``out``, default a fresh folder in the checkpoint root) and return the records."""
+    cfg = cfg or val.TrainConfig()
+    root = out or scratch_path(spark, "valuation")
+    tm = _train(spark, base, cfg)
+    val.save_models(tm.models, root)
+    return spark.read.parquet(f"{root}/models").select(
+        "name", "segment", "n_train", "n_test", "accuracy", "x_cols", "ts")
+
+
+def train_segments(spark, base, target: str = "value", cfg: val.TrainConfig | None = None,
+                   out: str | None = None) -> DataFrame:
+    cfg = cfg or val.TrainConfig(names=(target,))
+    root = out or scratch_path(spark, f"segments-{target}")
+    tm = _train(spark, base, cfg)
+    val.save_models(tm.models, root)
+    return spark.read.parquet(f"{root}/models").select(
+        F.col("name").alias("target"), "deal", "type", "prov", "area", "city", "n_train", "n_test", "accuracy")
+
+
+def _table(spark, base, cfg):
+    label_state, vocab, scopes = _state(spark, base)
+    return val.training_table(_distinct(spark, base), label_state, vocab, scopes, cfg)
+
+
+def cross_validate(spark, base, target: str = "value", folds: int = 10) -> DataFrame:
+    cfg = val.TrainConfig(names=(target,))
+    out = val.cross_validate(_table(spark, base, cfg), target, cfg, folds)
+    return out.select("target", "deal", "type", "prov", "area", "city", F.col("fold").cast("int"),
+                      F.col("n").cast("bigint"), "r2")
+
+
+def tune_window(spark, base, target: str = "value") -> DataFrame:
+    cfg = val.TrainConfig(names=(target,))
+    return val.tune_window(_table(spark, base, cfg), target, cfg)
+
+
+def tune_params(spark, base, target: str = "value", grid=(0.001, 0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+    cfg = val.TrainConfig(names=(target,))
+    return val.tune_params(_table(spark, base, cfg), target, cfg, grid)
+
+
+def _trained_and_scored(spark, base, rows: DataFrame, chain: bool = True):
+    tm = _train(spark, base, val.TrainConfig())
+    root = scratch_path(spark, "scoring")
+    rec = val.save_models(tm.models, root)
+    registry = spark.read.parquet(f"{root}/registry")
+    models = val.models_for_scoring(spark.read.parquet(f"{root}/models"), registry, "latest")
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    del rec
+    return val.score(rows, models, tm.recipe, lookup, chain=chain)
+
+
+def score_listing_requests(spark, base) -> DataFrame:
+    """Score requested listings with the latest registered models (trained by this job
+    into the checkpoint root, since registered models are files of the training run)."""
+    ids = rg.requested_ids(tb.read_table(spark, base, "score_requests"))
+    rows = rg.fetch_by_ids(_distinct(spark, base), ids)
+    return _trained_and_scored(spark, base, rows)
+
+
+def predict_segments(spark, base, scope_id: int = 1) -> DataFrame:
+    scopes = tb.read_table(spark, base, "train_scopes")
+    rows = fl.scope_filter(tb.listings(spark, base), scopes, scope_id)
+    return _trained_and_scored(spark, base, rows)
+
+
+def chain_estimates(spark, base, scope_id: int = 1) -> DataFrame:
+    scopes = tb.read_table(spark, base, "train_scopes")
+    rows = fl.scope_filter(tb.listings(spark, base), scopes, scope_id)
+    est = _trained_and_scored(spark, base, rows)
+    return val.chained_values(rows, est.where(F.col("target").isin("bltYr", "sqft")))
