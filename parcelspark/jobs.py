@@ -645,3 +645,31 @@ def chain_estimates(spark, base, scope_id: int = 1) -> DataFrame:
     rows = fl.scope_filter(tb.listings(spark, base), scopes, scope_id)
     est = _trained_and_scored(spark, base, rows)
     return val.chained_values(rows, est.where(F.col("target").isin("bltYr", "sqft")))
+
+
+# --- streams -------------------------------------------------------------------------
+
+from parcelspark.streaming import feeds as fd  # noqa: E402
+
+
+def change_feed(spark, base, root: str | None = None) -> DataFrame:
+    return fd.change_feed(spark, base, root or scratch_path(spark, "change-feed"))
+
+
+def rescore_stream(spark, base, root: str | None = None, rescore=None) -> DataFrame:
+    ids = _distinct(spark, base).select("_id")
+    return fd.rescore_queue(spark, base, root or scratch_path(spark, "rescore"), ids, rescore)
+
+
+def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None = None, resume: bool = False,
+                         root: str | None = None, rescore=None) -> DataFrame:
+    scopes = tb.read_table(spark, base, "train_scopes")
+    scoped = fl.scope_filter(tb.listings(spark, base), scopes, scope_id).select("_id")
+    changes = tb.listing_changes(spark, base)
+    return fd.backfill_then_follow(spark, base, root or scratch_path(spark, "follow"), scoped, changes,
+                                   start_token, resume, rescore)
+
+
+def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:
+    ids = _distinct(spark, base).select("_id")
+    return fd.estimate_upsert_stream(spark, base, root or scratch_path(spark, "estimates"), ids)
