@@ -673,3 +673,41 @@ def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None
 def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:
     ids = _distinct(spark, base).select("_id")
     return fd.estimate_upsert_stream(spark, base, root or scratch_path(spark, "estimates"), ids)
+
+
+# --- market views and user steps -----------------------------------------------------
+
+from parcelspark.operators import derive as dv  # noqa: E402
+from parcelspark.plans import market as mk  # noqa: E402
+
+
+def market_trends(spark, base) -> DataFrame:
+    return mk.market_trends(_basics(spark, base))
+
+
+def street_count_approx(spark, base) -> DataFrame:
+    return mk.street_count_approx(_distinct(spark, base))
+
+
+def text_tfidf(spark, base) -> DataFrame:
+    return mk.text_tfidf(_distinct(spark, base))
+
+
+def pca_features(spark, base) -> DataFrame:
+    return mk.pca_features(_distinct(spark, base))
+
+
+def additive_valuation(spark, base) -> DataFrame:
+    d = _distinct(spark, base)
+    est, _ = mk.additive_valuation(fl.baseline_rows(d), with_basics(d))
+    return est
+
+
+def derive_columns(spark, base, steps=None) -> DataFrame:
+    out = dv.derive_columns(_distinct(spark, base), steps or dv.DEFAULT_STEPS)
+    keep = ["_id", *[s.target for s in (steps or dv.DEFAULT_STEPS) if s.target in out.columns]]
+    return out.select(*keep)
+
+
+def auto_impute(spark, base) -> DataFrame:
+    return im.auto_impute(_numeric(spark, base))
