@@ -20,6 +20,7 @@ from parcelspark.operators import encode as en
 from parcelspark.operators.areas import fill_area
 from parcelspark.operators.filters import drop_missing, valid_prices
 from parcelspark.operators.prepare import SEGMENT, with_basics
+from parcelspark.session import cut_lineage
 
 # Label-coded text fields (code columns are ``<field>_c``).
 CODED = ["lst", "cmty", "st", "zip", "rltr", "pstyl", "ptp", "zone"]
@@ -42,27 +43,33 @@ def fit_recipe(train_rows: DataFrame, label_state: DataFrame, vocab: DataFrame,
                lookup: DataFrame | None = None, as_of=dt.DEFAULT_AS_OF) -> FeatureRecipe:
     """Extend the saved label dictionaries with the training rows' labels and keep the
     vocabulary; fill means are fitted later on the training part (``fit_means``)."""
-    dictionary = en.extend_dictionary(label_state, with_basics(train_rows), CODED)
+    # The extended dictionaries are small fitted state read by one join per coded
+    # column; they are materialised once instead of being recomputed by each join.
+    dictionary = cut_lineage(en.extend_dictionary(label_state, with_basics(train_rows), CODED))
     return FeatureRecipe(dictionary=dictionary, vocab=en.Vocabulary(vocab), lookup=lookup, as_of=as_of)
 
 
 def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_lookup: bool = False) -> DataFrame:
-    """Feature columns before filling. Keeps ``_id`` and the segment keys."""
+    """Feature columns before filling. Keeps ``_id`` and the segment keys.
+
+    Expressions that several features read (room and bath structs, token arrays) are
+    computed once in a first projection and only referenced by the second, so the
+    generated code stays small and nothing is evaluated twice."""
     d = with_basics(distinct)
     if fill_area_from_lookup and recipe.lookup is not None:
         d = fill_area(d, recipe.lookup)
+    vocab = recipe.vocab
+    vocab_cols = [c for c in vocab.columns if c in d.columns]
     off = F.coalesce(F.col("delisted"), F.lit(dt.as_date(recipe.as_of)))
-    rooms = room_sizes("rms")
-    baths = baths_by_level("bths")
-    sqft_n = F.coalesce(num.plain_number("sqft"), num.plain_number("rmSqft"))
-    cols = {
+    sqft_n = F.coalesce(num.plain_number("sqft"), num.resolve_range("sqft"))
+    first = {
         "_id": F.col("_id"), **{k: F.col(k) for k in SEGMENT}, "sp": num.nan_null("sp"),
         **{f"{c}_n": num.nan_null(c) for c in NUMERIC},
         "tax_n": num.float_from_text("tax"),
         "taxyr_n": dt.repair_tax_year("taxyr", "listed", recipe.as_of).cast("double"),
         "st_num_n": num.int_from_text("st_num").cast("double"),
         "depth_n": num.float_from_text("depth"), "flt_n": num.float_from_text("flt"),
-        "sqft_n": F.coalesce(sqft_n, num.resolve_range("sqft")),
+        "sqft_n": sqft_n,
         "rmSqft_n": F.coalesce(num.plain_number("rmSqft"), num.resolve_range("sqft")),
         "bltYr_n": F.coalesce(num.plain_int("bltYr"), num.plain_int("rmBltYr")).cast("double"),
         "onD_year_n": F.year("listed").cast("double"), "onD_season_n": dt.season("listed").cast("double"),
@@ -72,26 +79,24 @@ def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_look
         "dom_n": dt.days_between("sold", "listed").cast("double"),
         "pets_n": cat.pets_code().cast("double"), "balcony_n": cat.balcony_code().cast("double"),
         **{f"{c}_b": cat.flag(c, tok).cast("double") for c, tok in cat.FLAG_TOKENS.items()},
-        "rms_p_size_n": rooms["p_size"], "rms_p_area_n": rooms["p_area"],
-        "rms_t_size_n": rooms["t_size"], "rms_t_area_n": rooms["t_area"],
-        **{f"bths_baths_l{k}_n": baths[f"baths_{k}"].cast("double") for k in range(4)},
-        **{f"bths_pieces_l{k}_n": baths[f"pieces_{k}"].cast("double") for k in range(4)},
+        "_rooms": room_sizes("rms"), "_baths": baths_by_level("bths"),
+        **{f"_tok_{c}": vocab.carried(d, c) for c in vocab_cols},
+        **{f"_lbl_{c}": F.coalesce(F.col(c), F.lit(en.UNKNOWN_LABEL)) for c in CODED},
     }
-    vocab = recipe.vocab
-    for c in vocab.columns:
-        if c in d.columns:
-            carried = vocab.carried(d, c)
-            for t in vocab.tokens[c]:
-                cols[f"{c}_{t}_b"] = F.array_contains(carried, t).cast("double")
-    labels = {c: F.coalesce(F.col(c), F.lit(en.UNKNOWN_LABEL)) for c in CODED}
-    out = d.select(*[v.alias(k) for k, v in cols.items()], *[v.alias(f"_lbl_{k}") for k, v in labels.items()])
+    staged = d.select(*[v.alias(k) for k, v in first.items()])
+    plain = [k for k in first if not k.startswith(("_rooms", "_baths", "_tok_"))]
+    second = [F.col(k) for k in plain]
+    second += [F.col("_rooms")[f].alias(f"rms_{f}_n") for f in ("p_size", "p_area", "t_size", "t_area")]
+    second += [F.col("_baths")[f"baths_{k}"].cast("double").alias(f"bths_baths_l{k}_n") for k in range(4)]
+    second += [F.col("_baths")[f"pieces_{k}"].cast("double").alias(f"bths_pieces_l{k}_n") for k in range(4)]
+    second += [F.array_contains(f"_tok_{c}", t).cast("double").alias(f"{c}_{t}_b")
+               for c in vocab_cols for t in vocab.tokens[c]]
+    out = staged.select(*second)
     for c in CODED:
         dic = recipe.dictionary.where(F.col("col") == c).select(
             F.col("label").alias(f"_lbl_{c}"), F.col("i").cast("double").alias(f"{c}_c"))
         out = out.join(dic, f"_lbl_{c}", "left").drop(f"_lbl_{c}")
-    code = F.col("st_c")
-    out = out.withColumn("st_pos_n", F.try_add(F.try_multiply(code, F.lit(100000.0)), F.col("st_num_n")))
-    return out
+    return out.withColumn("st_pos_n", F.try_add(F.try_multiply(F.col("st_c"), F.lit(100000.0)), F.col("st_num_n")))
 
 
 def feature_columns(df: DataFrame) -> list[str]:
