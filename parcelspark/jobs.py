@@ -28,38 +28,44 @@ def _basics(spark, base) -> DataFrame:
     return with_basics(_distinct(spark, base))
 
 
+def _baseline_rows(spark, base) -> DataFrame:
+    """Baseline rows. Copies of a document share its id and are identical, so the row
+    filters run before the de-duplicating shuffle, which then moves only kept rows."""
+    return tb.unique_listings(fl.baseline_rows(tb.listings(spark, base)))
+
+
 # --- baselines -------------------------------------------------------------------
 
 def city_type_prices(spark: SparkSession, base: str) -> DataFrame:
     """What each property type sells for in each city (closing-price statistics)."""
-    rows = fl.baseline_rows(_distinct(spark, base))
+    rows = _baseline_rows(spark, base)
     return bl.price_stats(rows, MARKET, [0.05, 0.5, 0.95])
 
 
 def market_baseline(spark, base) -> DataFrame:
-    return bl.market_baseline(fl.baseline_rows(_distinct(spark, base)))
+    return bl.market_baseline(_baseline_rows(spark, base))
 
 
 def market_baseline_approx(spark, base, accuracy: int = 1000) -> DataFrame:
-    rows = fl.baseline_rows(_distinct(spark, base))
+    rows = _baseline_rows(spark, base)
     return bl.price_stats(rows, MARKET, [0.05, 0.5, 0.95], approx=accuracy).select(
         *MARKET, "n", "p05", "p50", "p95")
 
 
 def market_feature_profile(spark, base) -> DataFrame:
-    return bl.market_feature_profile(fl.baseline_rows(_distinct(spark, base)))
+    return bl.market_feature_profile(_baseline_rows(spark, base))
 
 
 def value_price_stats(spark, base) -> DataFrame:
-    return bl.value_price_stats(fl.baseline_rows(_distinct(spark, base)))
+    return bl.value_price_stats(_baseline_rows(spark, base))
 
 
 def price_ratios(spark, base) -> DataFrame:
-    return bl.price_ratios(fl.baseline_rows(_distinct(spark, base)))
+    return bl.price_ratios(_baseline_rows(spark, base))
 
 
 def baseline_summary(spark, base) -> DataFrame:
-    return bl.baseline_summary(fl.baseline_rows(_distinct(spark, base)))
+    return bl.baseline_summary(_baseline_rows(spark, base))
 
 
 def baseline_intervals(spark, base, z: float = 1.96) -> DataFrame:
@@ -67,7 +73,7 @@ def baseline_intervals(spark, base, z: float = 1.96) -> DataFrame:
 
 
 def baseline_snapshot(spark, base, out: str | None = None) -> DataFrame:
-    snap = bl.baseline_snapshot(fl.baseline_rows(_distinct(spark, base)))
+    snap = bl.baseline_snapshot(_baseline_rows(spark, base))
     if out:
         bl.write_baseline_snapshot(snap, out)
     return snap
@@ -75,19 +81,19 @@ def baseline_snapshot(spark, base, out: str | None = None) -> DataFrame:
 
 def synthesize_unseen(spark, base, feature: str = "bdrms") -> DataFrame:
     d = _basics(spark, base)
-    stats = bl.value_price_stats(fl.baseline_rows(tb.distinct_listings(spark, base)), [feature])
+    stats = bl.value_price_stats(_baseline_rows(spark, base), [feature])
     vals = (d.where(F.col("deal").isNotNull() & F.col("type").isNotNull())
             .select(*MARKET, bl._feature_number(feature).alias("v")))
     return bl.synthesize_unseen(vals, stats, feature)
 
 
 def target_encode_discrete(spark, base, feature: str = "bdrms") -> DataFrame:
-    stats = bl.value_price_stats(fl.baseline_rows(_distinct(spark, base)), [feature])
+    stats = bl.value_price_stats(_baseline_rows(spark, base), [feature])
     return bl.target_encode_discrete(_basics(spark, base), stats, feature)
 
 
 def target_encode_continuous(spark, base, feature: str = "sqft") -> DataFrame:
-    rows = fl.baseline_rows(_distinct(spark, base))
+    rows = _baseline_rows(spark, base)
     ratios = bl.price_ratios(rows, [feature])
     return bl.target_encode_continuous(_basics(spark, base), ratios, bl.market_baseline(rows), feature)
 
@@ -95,13 +101,13 @@ def target_encode_continuous(spark, base, feature: str = "sqft") -> DataFrame:
 # --- row filters -----------------------------------------------------------------
 
 def drop_missing(spark, base) -> DataFrame:
-    d = _basics(spark, base)
-    return fl.drop_missing(d).select(*[c for c in tb.listings(spark, base).columns])
+    raw = tb.listings(spark, base)
+    return tb.unique_listings(fl.drop_missing(with_basics(raw)).select(*raw.columns))
 
 
 def valid_prices(spark, base) -> DataFrame:
-    d = _basics(spark, base)
-    return fl.valid_prices(d).select(*[c for c in tb.listings(spark, base).columns])
+    raw = tb.listings(spark, base)
+    return tb.unique_listings(fl.valid_prices(with_basics(raw)).select(*raw.columns))
 
 
 def scope_filter(spark, base, scope_id: int = 1) -> DataFrame:
@@ -111,16 +117,17 @@ def scope_filter(spark, base, scope_id: int = 1) -> DataFrame:
 
 def segment_slice(spark, base, deal="Both", type=None, prov=None, area=None,
                   city="Northbrook") -> DataFrame:
-    return fl.segment_slice(_basics(spark, base), deal, type, prov, area, city).select(
-        "_id", "deal", "type")
+    rows = fl.segment_slice(with_basics(tb.listings(spark, base)), deal, type, prov, area, city)
+    return tb.unique_listings(rows.select("_id", "deal", "type"))
 
 
 def trailing_window(spark, base, as_of=AS_OF, span_days: int = 180) -> DataFrame:
-    return fl.trailing_window(_basics(spark, base), as_of, span_days).select("_id", "listed")
+    rows = fl.trailing_window(with_basics(tb.listings(spark, base)), as_of, span_days)
+    return tb.unique_listings(rows.select("_id", "listed"))
 
 
 def training_rows(spark, base, min_rows: int = 200, as_of=AS_OF) -> DataFrame:
-    return fl.training_rows(_distinct(spark, base), min_rows=min_rows, as_of=as_of).select(
+    return fl.training_rows(tb.listings(spark, base), min_rows=min_rows, as_of=as_of).select(
         "target", "_id", "label", "deal", "type", "prov", "area", "city")
 
 
@@ -460,7 +467,7 @@ def interpolate_linear(spark, base) -> DataFrame:
 
 def fetch_by_ids(spark, base, batch_id: int | None = None) -> DataFrame:
     ids = rg.requested_ids(tb.read_table(spark, base, "score_requests"), batch_id)
-    return rg.fetch_by_ids(_distinct(spark, base), ids)
+    return tb.unique_listings(rg.fetch_by_ids(tb.listings(spark, base), ids))
 
 
 def select_models(spark, base, policy: str = "latest") -> DataFrame:
@@ -512,7 +519,7 @@ def prune_features(spark, base) -> DataFrame:
 
 def _score_rows(spark, base, target: str, min_rows: int) -> DataFrame:
     """Training rows of ``target`` with the feature set used for F scores."""
-    rows = fl.training_rows(_distinct(spark, base), [target], min_rows).select("target", "_id", "label")
+    rows = fl.training_rows(tb.listings(spark, base), [target], min_rows).select("target", "_id", "label")
     d = _distinct(spark, base)
     rooms, baths = _rooms("rms"), _baths("bths")
     f = d.select("_id", *[num.nan_null(c).alias(c) for c in ("bdrms", "bthrms", "gr", "kch", "lat", "lng", "mfee")],
@@ -549,14 +556,14 @@ def feature_tiers(spark, base, target: str = "value") -> DataFrame:
 
 
 def holdout_split(spark, base, target: str = "value", seed: int = 0, min_rows: int = 200) -> DataFrame:
-    rows = fl.training_rows(_distinct(spark, base), [target], min_rows)
+    rows = fl.training_rows(tb.listings(spark, base), [target], min_rows)
     keys = ["target", "deal", "type", "prov", "area", "city"]
     return trn.holdout_split(rows.select("_id", *keys), keys, 0.15, seed).select("target", "_id", "is_test")
 
 
 def output_bounds(spark, base, min_rows: int = 200) -> DataFrame:
     from parcelspark.targets import targets as _targets
-    rows = fl.training_rows(_distinct(spark, base), min_rows=min_rows)
+    rows = fl.training_rows(tb.listings(spark, base), min_rows=min_rows)
     tdefs = _targets(AS_OF)
     lo = F.col("target")
     hard_lo = hard_hi = None
@@ -630,7 +637,7 @@ def score_listing_requests(spark, base) -> DataFrame:
     """Score requested listings with the latest registered models (trained by this job
     into the checkpoint root, since registered models are files of the training run)."""
     ids = rg.requested_ids(tb.read_table(spark, base, "score_requests"))
-    rows = rg.fetch_by_ids(_distinct(spark, base), ids)
+    rows = tb.unique_listings(rg.fetch_by_ids(tb.listings(spark, base), ids))
     return _trained_and_scored(spark, base, rows)
 
 

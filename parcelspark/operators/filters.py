@@ -162,12 +162,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def training_rows(distinct: DataFrame, names: Iterable[str] = TARGET_ORDER,
+def training_rows(listings: DataFrame, names: Iterable[str] = TARGET_ORDER,
                   min_rows: int = 200, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Training rows per target, keeping only (target, segment) groups with at least
     ``min_rows`` rows. Group sizes come from an aggregate joined back, never a window
-    over a (possibly huge) segment."""
-    labelled = with_target_labels(usable_listings(distinct), names, as_of)
+    over a (possibly huge) segment.
+
+    ``listings`` may hold copies of a document: rows are filtered first and made
+    unique by id afterwards, so only usable rows reach the de-duplicating shuffle."""
+    usable = usable_listings(listings).dropDuplicates(["_id"])
+    labelled = with_target_labels(usable, names, as_of)
     keys = ["target", *SEGMENT]
     big = labelled.groupBy(*keys).count().where(F.col("count") >= min_rows).drop("count")
     return null_safe_join(labelled, big, keys, "left_semi")
