@@ -44,12 +44,9 @@ def duck():
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+    """Comparable form of a value; doubles keep full precision (compared with tolerance)."""
     if hasattr(v, "quantize"):  # Decimal
-        return _norm(float(v))
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -59,21 +56,42 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    def k(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else f"{v:.6g}"
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return repr(v)
+    return repr(tuple(k(v) for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df, cols):
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql, cols):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in cols]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_sort_key)
 
 
 def assert_same(df, con, sql, cols=None):
-    """Same rows (order-insensitive, doubles rounded) over the SQL result's columns."""
+    """Same rows (order-insensitive, doubles within 1e-9 relative) over the SQL result's columns."""
     cols = cols or con.sql(sql).columns
     a, b = rows_of_spark(df, cols), rows_of_duck(con, sql, cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+        assert _close(x, y), f"first difference:\n spark {x}\n sql   {y}"
