@@ -718,3 +718,8 @@ def derive_columns(spark, base, steps=None) -> DataFrame:
 
 def auto_impute(spark, base) -> DataFrame:
     return im.auto_impute(_numeric(spark, base))
+
+
+def price_per_area(spark, base) -> DataFrame:
+    """Closing price per unit of floor area per market."""
+    return bl.price_per_area(_baseline_rows(spark, base))

@@ -334,3 +334,14 @@ def write_baseline_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write partitioned by month and deal; rewriting a month replaces only that month."""
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "deal").parquet(path))
+
+
+def price_per_area(rows: DataFrame) -> DataFrame:
+    """Closing price per unit of floor area per market: count, mean and quartiles of
+    sp / floor area over baseline rows with a plain floor-area number."""
+    ppa = F.try_divide(nan_null("sp"), continuous_value("sqft"))
+    r = rows.select(*MARKET, ppa.alias("ppa")).where(F.col("ppa").isNotNull())
+    return r.groupBy(*MARKET).agg(
+        F.count("ppa").alias("n"), F.avg("ppa").alias("mean"),
+        F.percentile("ppa", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
+        *MARKET, "n", "mean", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
