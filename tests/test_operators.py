@@ -182,3 +182,14 @@ def test_ridge_recovers_planted_weights(spark):
     m = tr.fit_models(tr.gram(df, ["seg"], ["a", "b"]), ["seg"], penalty=1e-9).first()
     assert math.isclose(m["intercept"], 3.0, abs_tol=1e-6)
     assert np.allclose(m["beta"], [2.0, -1.0], atol=1e-6)
+
+
+def test_cv_ridge_from_fold_sums_matches_direct_fit(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 3))
+    y = 1.0 + x @ np.array([0.5, -2.0, 0.0]) + rng.normal(scale=0.1, size=400)
+    rows = [(f"r{i}", 1, *map(float, x[i]), float(y[i])) for i in range(400)]
+    df = spark.createDataFrame(rows, "_id string, seg int, a double, b double, c double, label double")
+    cv = tr.fit_models_cv(tr.gram_by_fold(df, ["seg"], ["a", "b", "c"]), ["seg"]).first()
+    assert cv["n_fit"] == 400 and cv["penalty"] in tr.PENALTY_GRID
+    assert np.allclose(cv["beta"], [0.5, -2.0, 0.0], atol=0.05)
