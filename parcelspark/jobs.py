@@ -11,10 +11,29 @@ from parcelspark.functions import categories as cat
 from parcelspark.functions import dates as dt
 from parcelspark.functions import numbers as num
 from parcelspark.functions.rooms import baths_by_level as _baths, room_sizes as _rooms
+from parcelspark.operators import areas as ar
 from parcelspark.operators import baseline as bl
+from parcelspark.operators import changes as chg
+from parcelspark.operators import derive as dv
+from parcelspark.operators import encode as en
+from parcelspark.operators import estimates as es
 from parcelspark.operators import filters as fl
+from parcelspark.operators import impute as im
+from parcelspark.operators import outliers as ol
+from parcelspark.operators import profile as pf
+from parcelspark.operators import windows as wn
 from parcelspark.operators.prepare import MARKET, with_basics
+from parcelspark.plans import featurize as fz
+from parcelspark.plans import market as mk
+from parcelspark.plans import registry as rg
+from parcelspark.plans import selection as sel
+from parcelspark.plans import training as trn
+from parcelspark.plans import valuation as val
+from parcelspark.schema import LISTING_COLUMNS, PROFILE_COLUMNS
+from parcelspark.session import scratch_path
+from parcelspark.sources import listings as ls
 from parcelspark.sources import tables as tb
+from parcelspark.streaming import feeds as fd
 from parcelspark.targets import round_estimate
 
 AS_OF = dt.DEFAULT_AS_OF
@@ -234,12 +253,6 @@ def normalize_timestamps(spark, base, zone: str = "America/Toronto") -> DataFram
 
 # --- areas and segments ------------------------------------------------------------
 
-from parcelspark.operators import areas as ar  # noqa: E402
-from parcelspark.operators import encode as en  # noqa: E402
-from parcelspark.operators import impute as im  # noqa: E402
-from parcelspark.operators import outliers as ol  # noqa: E402
-from parcelspark.operators import profile as pf  # noqa: E402
-from parcelspark.schema import LISTING_COLUMNS, PROFILE_COLUMNS  # noqa: E402
 
 
 def area_map(spark, base, out: str | None = None) -> DataFrame:
@@ -386,11 +399,6 @@ def outliers_density(spark, base, share: float = 0.01) -> DataFrame:
 
 # --- ingest, estimates and changes ---------------------------------------------------
 
-from parcelspark.operators import changes as chg  # noqa: E402
-from parcelspark.operators import estimates as es  # noqa: E402
-from parcelspark.operators import windows as wn  # noqa: E402
-from parcelspark.plans import registry as rg  # noqa: E402
-from parcelspark.sources import listings as ls  # noqa: E402
 
 
 def ingest_listings(spark, base, out: str | None = None, quarantine: str | None = None) -> DataFrame:
@@ -480,11 +488,6 @@ def feature_importance(spark, base) -> DataFrame:
 
 # --- features, models and scoring ----------------------------------------------------
 
-from parcelspark.plans import featurize as fz  # noqa: E402
-from parcelspark.plans import selection as sel  # noqa: E402
-from parcelspark.plans import training as trn  # noqa: E402
-from parcelspark.plans import valuation as val  # noqa: E402
-from parcelspark.session import scratch_path  # noqa: E402
 
 
 def _state(spark, base):
@@ -656,7 +659,6 @@ def chain_estimates(spark, base, scope_id: int = 1) -> DataFrame:
 
 # --- streams -------------------------------------------------------------------------
 
-from parcelspark.streaming import feeds as fd  # noqa: E402
 
 
 def change_feed(spark, base, root: str | None = None) -> DataFrame:
@@ -684,8 +686,6 @@ def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:
 
 # --- market views and user steps -----------------------------------------------------
 
-from parcelspark.operators import derive as dv  # noqa: E402
-from parcelspark.plans import market as mk  # noqa: E402
 
 
 def market_trends(spark, base) -> DataFrame:
