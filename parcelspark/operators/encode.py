@@ -1,6 +1,7 @@
 """Fitted encoders: label dictionaries, multi-hot tokens through a synonym table,
 rarest-token categories, one-hot preparation, per-segment standardisation and street
-positions. Fitted state is always a small table joined back, never a driver-side dict."""
+positions. Fitted state is a small table joined back by key; the fixed synonym table is
+read once after a size check and inlined as literal maps."""
 
 from __future__ import annotations
 
