@@ -119,7 +119,8 @@ def featurize_listings(distinct: DataFrame, recipe: FeatureRecipe, cluster: bool
     """Clean rows (``drop_missing`` and ``valid_prices``), their features with NULLs
     filled by fitted means, clustered by segment for segment-wise reads."""
     kept = valid_prices(drop_missing(with_basics(distinct))).select(*distinct.columns)
-    f = raw_features(kept, recipe)
+    # Raw features are read by the mean fit, the fill and the range sampler: compute once.
+    f = cut_lineage(raw_features(kept, recipe))
     if not recipe.means:
         recipe.means = fit_means(f, feature_columns(f))
     f = fill_features(f, recipe.means)
