@@ -104,11 +104,14 @@ def pca_features(listings: DataFrame, cols=PCA_COLUMNS, keep: float = 0.95) -> D
 
 
 def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF, test_fraction: float = 0.15,
-                       seed: int = 0) -> tuple[DataFrame, DataFrame]:
+                       seed: int = 0, reg: float = 0.1) -> tuple[DataFrame, DataFrame]:
     """Value sales as market mean price + Σ weight · median ratio · (x − market mean x),
     with the listing month index as a further term. Ratios, means and the least-squares
     weights are fitted on training rows (a seeded hash split of the baseline rows).
 
+    The month term is centred on the training rows' mean month, and the weights are a
+    ridge fit (``reg``) so that noisy ratio terms of small markets are shrunk.
+
     Returns ``(estimates, held_out)``: one estimate per sale listing with a known market,
     and the held-out rows with actual prices for checking."""
     sale_rows = rows.where(F.col("deal") == 0)
@@ -132,12 +135,15 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
     priced = sales.select("_id", *MARKET, nan_null("sp").alias("sp"),
                           month_index("listed", as_of).cast("double").alias("month_idx"))
     data = null_safe_join(priced.join(wide, "_id"), base, MARKET, "inner").fillna(0.0, subset=feats)
-    data = data.withColumn("month_idx", F.coalesce("month_idx", F.lit(0.0)))
+    mean_month = (priced.join(train.select("_id"), "_id", "left_semi")
+                  .agg(F.avg("month_idx")).first()[0]) or 0.0
+    data = data.withColumn("month_idx", F.coalesce(F.col("month_idx") - F.lit(mean_month), F.lit(0.0)))
     inputs = [*feats, "month_idx"]
     vec = VectorAssembler(inputCols=inputs, outputCol="_f").transform(data).withColumn(
         "_y", F.col("sp") - F.col("m_mean"))
     fit_rows = vec.join(train.select("_id"), "_id", "left_semi").where(F.col("sp") > 0)
-    model = LinearRegression(featuresCol="_f", labelCol="_y", fitIntercept=False, regParam=0.0).fit(fit_rows)
+    model = LinearRegression(featuresCol="_f", labelCol="_y", fitIntercept=False, regParam=reg,
+                             elasticNetParam=0.0).fit(fit_rows)
     scored = model.transform(vec).withColumn("estimate", F.col("m_mean") + F.col("prediction"))
     est = scored.select("_id", "estimate")
     held = scored.join(sale_rows.where(test).select("_id"), "_id", "left_semi").select(
