@@ -665,18 +665,32 @@ def change_feed(spark, base, root: str | None = None) -> DataFrame:
     return fd.change_feed(spark, base, root or scratch_path(spark, "change-feed"))
 
 
+def _rescorer(spark, base, root: str) -> fd.Rescorer:
+    """Models trained on the tables (saved under ``root``) and a rescorer writing back
+    to the estimate log under ``root``."""
+    tm = _train(spark, base, val.TrainConfig())
+    rec = val.save_models(tm.models, root)
+    models = val.models_for_scoring(rec, spark.read.parquet(f"{root}/registry"), "latest")
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    return fd.Rescorer(spark, tb.listings(spark, base), models, tm.recipe, lookup, f"{root}/estimate_log")
+
+
 def rescore_stream(spark, base, root: str | None = None, rescore=None) -> DataFrame:
+    """Follow the change stream; ids of relevant changes are rescored and their
+    estimates written back (by default with models trained on the tables)."""
+    root = root or scratch_path(spark, "rescore")
     ids = _distinct(spark, base).select("_id")
-    return fd.rescore_queue(spark, base, root or scratch_path(spark, "rescore"), ids, rescore)
+    return fd.rescore_queue(spark, base, root, ids, rescore or _rescorer(spark, base, root))
 
 
 def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None = None, resume: bool = False,
                          root: str | None = None, rescore=None) -> DataFrame:
+    root = root or scratch_path(spark, "follow")
     scopes = tb.read_table(spark, base, "train_scopes")
     scoped = fl.scope_filter(tb.listings(spark, base), scopes, scope_id).select("_id")
     changes = tb.listing_changes(spark, base)
-    return fd.backfill_then_follow(spark, base, root or scratch_path(spark, "follow"), scoped, changes,
-                                   start_token, resume, rescore)
+    return fd.backfill_then_follow(spark, base, root, scoped, changes, start_token, resume,
+                                   rescore or _rescorer(spark, base, root))
 
 
 def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:

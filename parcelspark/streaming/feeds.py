@@ -185,3 +185,40 @@ def estimate_upsert_stream(spark: SparkSession, base: str, root: str, listing_id
         return spark.createDataFrame([], "_id string, target string, value double, acu double, _mt timestamp")
     current = es.current_estimates(spark.read.parquet(log).drop("batch"), listing_ids)
     return current.select("_id", "target", "value", "acu", "_mt")
+
+
+class Rescorer:
+    """Rescore queued listing ids and write the estimates back.
+
+    Each call fetches the current rows of the ids, scores them with the given models
+    (as in batch scoring) and writes the usable estimates to the estimate log under
+    ``batch=<id>``; a replayed batch overwrites its own partition. The log is the same
+    one the estimate upsert stream maintains, so the current store is its latest write
+    per (id, target)."""
+
+    def __init__(self, spark: SparkSession, listings: DataFrame, models: DataFrame, recipe, lookup: DataFrame,
+                 log_path: str):
+        self.spark, self.listings, self.models = spark, listings, models
+        self.recipe, self.lookup, self.log_path = recipe, lookup, log_path
+
+    def __call__(self, ids: DataFrame, batch_id: int) -> None:
+        from parcelspark.plans import valuation as val
+        from parcelspark.targets import targets
+
+        rows = self.listings.join(ids, "_id", "left_semi").dropDuplicates(["_id"])
+        est = val.score(rows, self.models, self.recipe, self.lookup)
+        stored = F.create_map(*[x for t in targets().values() for x in (F.lit(t.name), F.lit(t.stored))])
+        writes = est.where(F.col("estimate") > 0).select(
+            F.xxhash64(F.lit(batch_id), "_id", "target").alias("write_id"), "_id",
+            F.try_element_at(stored, F.col("target")).alias("target"), F.col("estimate").alias("value"),
+            F.col("acu").cast("double").alias("acu"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.current_timestamp().alias("written_at"))
+        (es.usable_writes(writes).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(self.log_path))
+
+    def current(self) -> DataFrame:
+        """The estimate store: the latest usable write per (id, target)."""
+        if not _exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], "_id string, target string, value double, acu double, _mt timestamp")
+        return es.current_estimates(self.spark.read.parquet(self.log_path).drop("batch"))

@@ -104,3 +104,14 @@ def test_models_beat_the_mean_on_a_planted_signal(spark):
     tm = val.train(df, state, vocab, None, cfg)
     m = tm.models.first()
     assert m["n_test"] == 135 and m["accuracy"] > 5000
+
+
+def test_rescored_ids_are_written_back(spark):
+    """Ids of relevant changes get estimates in the estimate log after the stream runs."""
+    from parcelspark import jobs
+
+    tmp = tempfile.mkdtemp(prefix="rescore-")
+    queue = jobs.rescore_stream(spark, data_dir(), root=tmp)
+    written = spark.read.parquet(os.path.join(tmp, "estimate_log"))
+    assert written.count() > 0
+    assert written.join(queue.select("_id"), "_id", "left_anti").count() == 0
