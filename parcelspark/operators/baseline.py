@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions.numbers import float_from_text, nan_null, plain_int, plain_number
 from parcelspark.operators.filters import null_safe_join
 from parcelspark.operators.prepare import MARKET
+from parcelspark.operators.quantiles import named_quantiles
 
 BASELINE_PERCENTILES = [0.05, 0.32, 0.50, 0.68, 0.95]
 PROFILE_FEATURES = ["bdrms", "br_plus", "bthrms", "kch", "gr", "mfee"]
@@ -176,9 +177,8 @@ def price_ratios(rows: DataFrame, features=CONTINUOUS_FEATURES) -> DataFrame:
     """Ratios fenced at 1.5·IQR taken per feature over all markets (kept strictly
     inside), summarised per market and feature."""
     r = row_price_ratios(rows, features)
-    fences = (r.groupBy("feature")
-              .agg(F.percentile("ratio", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-              .select("feature", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    # one group per feature spans every market: exact quartiles in two passes
+    fences = named_quantiles(r, ["feature"], "ratio", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     kept = (r.join(fences, "feature")
             .where((F.col("ratio") > F.col("q1") - 1.5 * iqr) & (F.col("ratio") < F.col("q3") + 1.5 * iqr)))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from parcelspark.functions.numbers import nan_null
 from parcelspark.operators.filters import has_required_fields, has_valid_prices
+from parcelspark.operators.quantiles import named_quantiles
 from parcelspark.schema import PROFILE_COLUMNS
 
 # Columns whose values are vocabulary words (arrays hold several).
@@ -28,12 +29,17 @@ def numeric_profile(distinct: DataFrame, cols=PROFILE_COLUMNS, approx: int | Non
     """Per column, ignoring NULL and NaN: count, mean, median, min, max, sample std and
     variance, population skewness and excess kurtosis. One aggregation over all columns."""
     long = to_long(distinct, cols, id_col=None)
-    med = F.percentile_approx("x", 0.5, approx) if approx else F.median("x")
-    return long.groupBy("col").agg(
-        F.count("x").alias("count"), F.avg("x").alias("mean"), med.alias("median"),
+    moments = long.groupBy("col").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"), F.stddev_samp("x").alias("std"),
         F.var_samp("x").alias("variance"), F.skewness("x").alias("skewness"),
         F.kurtosis("x").alias("kurtosis"))
+    # each column is one group holding every row, so the exact median is located in two
+    # passes instead of buffering the column's values in one task
+    med = (long.groupBy("col").agg(F.percentile_approx("x", 0.5, approx).alias("median")) if approx
+           else named_quantiles(long, ["col"], "x", {"median": 0.5}))
+    return moments.join(med, "col").select("col", "count", "mean", "median", "min", "max", "std", "variance",
+                                            "skewness", "kurtosis")
 
 
 def describe_by(rows: DataFrame) -> DataFrame:

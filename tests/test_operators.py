@@ -193,3 +193,16 @@ def test_cv_ridge_from_fold_sums_matches_direct_fit(spark):
     cv = tr.fit_models_cv(tr.gram_by_fold(df, ["seg"], ["a", "b", "c"]), ["seg"]).first()
     assert cv["n_fit"] == 400 and cv["penalty"] in tr.PENALTY_GRID
     assert np.allclose(cv["beta"], [0.5, -2.0, 0.0], atol=0.05)
+
+
+def test_bracketed_quantiles_match_percentile(spark):
+    from parcelspark.operators.quantiles import exact_quantiles
+
+    rows = spark.range(0, 5003).select((F.col("id") % 3).alias("g"),
+                                       (F.pmod(F.xxhash64("id"), F.lit(997)) / 7.0).alias("x"))
+    probs = [0.05, 0.25, 0.5, 0.75, 0.95]
+    got = {r["g"]: [r[f"q{i}"] for i in range(5)] for r in exact_quantiles(rows, ["g"], "x", probs, 1000, small=100).collect()}
+    want = {r["g"]: r["q"] for r in rows.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert np.allclose(got[g], want[g], rtol=0, atol=1e-9)
