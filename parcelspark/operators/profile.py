@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelspark.functions.numbers import nan_null
-from parcelspark.operators.filters import has_required_fields, has_valid_prices
+from parcelspark.operators.filters import has_required_fields, has_valid_prices, null_safe_join
 from parcelspark.operators.quantiles import named_quantiles
 from parcelspark.schema import PROFILE_COLUMNS
 
@@ -44,20 +44,27 @@ def numeric_profile(distinct: DataFrame, cols=PROFILE_COLUMNS, approx: int | Non
 
 def describe_by(rows: DataFrame) -> DataFrame:
     """Closing prices described overall, per (deal, type, city) and per (deal, type,
-    city, month), as grouping sets of one aggregation. Expects ``with_basics`` columns."""
+    city, month). Each row is expanded to its three levels (as grouping sets would) and
+    described by one keyed aggregation; quartiles use the two-pass exact method, since
+    the overall level is a single group of every price. Expects ``with_basics`` columns."""
     price = F.when(nan_null("sp") != 0, nan_null("sp"))
     r = rows.where(F.col("deal").isNotNull() & F.col("type").isNotNull()).select(
         "deal", "type", "city", F.date_format("listed", "yyyyMM").alias("month"), price.alias("price"))
-    g = r.groupingSets([[], ["deal", "type", "city"], ["deal", "type", "city", "month"]],
-                       "deal", "type", "city", "month")
-    q = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = g.agg(F.grouping_id().alias("_g"), F.count("price").alias("count"),
-                F.avg("price").alias("mean"), F.stddev_samp("price").alias("std"),
-                F.min("price").alias("min"), q.alias("_q"), F.max("price").alias("max"))
-    level = F.when(F.col("_g") == 15, "all").when(F.col("_g") == 1, "segment").otherwise("month")
-    return out.select(level.alias("level"), "deal", "type", "city", "month", "count", "mean", "std",
-                      "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                      F.col("_q")[2].alias("p75"), "max")
+    none_i, none_s = F.lit(None).cast("int"), F.lit(None).cast("string")
+    levels = r.select(F.inline(F.array(
+        F.struct(F.lit("all").alias("level"), none_i.alias("deal"), none_s.alias("type"), none_s.alias("city"),
+                 none_s.alias("month"), F.col("price")),
+        F.struct(F.lit("segment").alias("level"), F.col("deal"), F.col("type"), F.col("city"),
+                 none_s.alias("month"), F.col("price")),
+        F.struct(F.lit("month").alias("level"), F.col("deal"), F.col("type"), F.col("city"), F.col("month"),
+                 F.col("price")))))
+    keys = ["level", "deal", "type", "city", "month"]
+    moments = levels.groupBy(*keys).agg(
+        F.count("price").alias("count"), F.avg("price").alias("mean"), F.stddev_samp("price").alias("std"),
+        F.min("price").alias("min"), F.max("price").alias("max"))
+    q = named_quantiles(levels, keys, "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return null_safe_join(moments, q, keys, "left").select(
+        *keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def _null_count(df: DataFrame, c: str) -> Column:
