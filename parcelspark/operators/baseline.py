@@ -46,9 +46,20 @@ def _unpack(df: DataFrame, percentiles) -> DataFrame:
 
 def price_stats(rows: DataFrame, keys=MARKET, percentiles=BASELINE_PERCENTILES,
                 approx: int | None = None) -> DataFrame:
-    """Closing-price statistics per group of ``keys``."""
-    agg = rows.groupBy(*keys).agg(*describe(nan_null("sp"), percentiles, approx))
-    return _unpack(agg, percentiles)
+    """Closing-price statistics per group of ``keys``. Exact percentiles come from
+    ``named_quantiles``, so a market holding a large share of all rows is not buffered
+    in one task; ``approx`` switches to ``percentile_approx``."""
+    if approx:
+        agg = rows.groupBy(*keys).agg(*describe(nan_null("sp"), percentiles, approx))
+        return _unpack(agg, percentiles)
+    keys = list(keys)
+    r = rows.select(*keys, nan_null("sp").alias("_sp"))
+    moments = r.groupBy(*keys).agg(F.count("_sp").alias("n"), F.avg("_sp").alias("mean"),
+                                   F.stddev_samp("_sp").alias("std"), F.min("_sp").alias("min"),
+                                   F.max("_sp").alias("max"))
+    q = named_quantiles(r, keys, "_sp", {_pct_name(p): p for p in percentiles})
+    return null_safe_join(moments, q, keys, "left").select(
+        *keys, "n", "mean", "std", "min", "max", *[_pct_name(p) for p in percentiles])
 
 
 def market_baseline(rows: DataFrame, approx: int | None = None) -> DataFrame:
@@ -111,14 +122,19 @@ def value_price_stats(rows: DataFrame, features=DISCRETE_FEATURES) -> DataFrame:
                 F.struct(F.lit(f).alias("feature"), _feature_value(f).alias("value"),
                          _feature_number(f).alias("x")) for f in features])).alias("_f"))
             .select(*MARKET, "sp", "_f.feature", "_f.value", "_f.x"))
-    per_value = (long.where(F.col("value").isNotNull())
-                 .groupBy(*MARKET, "feature", "value")
-                 .agg(F.count("sp").alias("n"), F.avg("sp").alias("mean"),
-                      F.median("sp").alias("median"), F.stddev_samp("sp").alias("std"),
-                      F.min("sp").alias("min"), F.max("sp").alias("max")))
-    market = rows.groupBy(*MARKET).agg(F.avg(sp).alias("m_mean"), F.median(sp).alias("m_median"))
-    feat = long.groupBy(*MARKET, "feature").agg(F.avg("x").alias("f_mean"),
-                                                F.median("x").alias("f_median"))
+    valued = long.where(F.col("value").isNotNull())
+    vkeys = [*MARKET, "feature", "value"]
+    per_value = null_safe_join(
+        valued.groupBy(*vkeys).agg(F.count("sp").alias("n"), F.avg("sp").alias("mean"),
+                                   F.stddev_samp("sp").alias("std"), F.min("sp").alias("min"),
+                                   F.max("sp").alias("max")),
+        named_quantiles(valued, vkeys, "sp", {"median": 0.5}), vkeys, "left")
+    priced = rows.select(*MARKET, sp.alias("_sp"))
+    market = null_safe_join(priced.groupBy(*MARKET).agg(F.avg("_sp").alias("m_mean")),
+                            named_quantiles(priced, MARKET, "_sp", {"m_median": 0.5}), MARKET, "left")
+    fkeys = [*MARKET, "feature"]
+    feat = null_safe_join(long.groupBy(*fkeys).agg(F.avg("x").alias("f_mean")),
+                          named_quantiles(long, fkeys, "x", {"f_median": 0.5}), fkeys, "left")
     out = null_safe_join(null_safe_join(per_value, market, MARKET, "left"),
                          feat, [*MARKET, "feature"], "left")
     is_text = F.col("feature") == "cmty"
