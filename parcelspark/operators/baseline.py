@@ -74,9 +74,13 @@ def market_feature_profile(rows: DataFrame) -> DataFrame:
                    F.struct(F.lit(f).alias("feature"), nan_null(f).alias("x"))
                    for f in PROFILE_FEATURES])).alias("_f"))
                .select(*MARKET, "_f.feature", "_f.x"))
-    pcts = [0.05, 0.5, 0.95]
-    num = _unpack(numeric.groupBy(*MARKET, "feature").agg(*describe(F.col("x"), pcts)), pcts)
-    num = num.withColumnRenamed("n", "count").withColumns({
+    fkeys = [*MARKET, "feature"]
+    num = null_safe_join(
+        numeric.groupBy(*fkeys).agg(F.count("x").alias("count"), F.avg("x").alias("mean"),
+                                    F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
+                                    F.max("x").alias("max")),
+        named_quantiles(numeric, fkeys, "x", {"p05": 0.05, "p50": 0.5, "p95": 0.95}), fkeys, "left")
+    num = num.withColumns({
         "n_unique": F.lit(None).cast("bigint"), "top": F.lit(None).cast("string"),
         "freq": F.lit(None).cast("bigint")})
     per_value = rows.where(F.col("cmty").isNotNull()).groupBy(*MARKET, "cmty").count()
