@@ -669,8 +669,9 @@ def _rescorer(spark, base, root: str) -> fd.Rescorer:
     """Models trained on the tables (saved under ``root``) and a rescorer writing back
     to the estimate log under ``root``."""
     tm = _train(spark, base, val.TrainConfig())
-    rec = val.save_models(tm.models, root)
-    models = val.models_for_scoring(rec, spark.read.parquet(f"{root}/registry"), "latest")
+    val.save_models(tm.models, root)
+    models = val.models_for_scoring(spark.read.parquet(f"{root}/models"), spark.read.parquet(f"{root}/registry"),
+                                    "latest")
     lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
     return fd.Rescorer(spark, tb.listings(spark, base), models, tm.recipe, lookup, f"{root}/estimate_log")
 

@@ -23,6 +23,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     bounded); larger groups use the bracket-and-count method."""
     v = F.col(value)
     sizes = df.groupBy(*keys).agg(F.count(v).alias("_n"))
+    # When no group is large the direct aggregation is exact and bounded: plan only it.
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= small:
+        return df.groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q")).select(
+            *keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     small_rows = null_safe_join(df, sizes.where(F.col("_n") <= small).select(*keys), keys, "left_semi")
     direct = small_rows.groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q")).select(
         *keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
