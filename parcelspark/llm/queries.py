@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm import language, packing, quality, shards, tokenfiles, toxicity, vptree
+from parcelspark.llm import decontaminate, jaccard, language, packing, quality, sanitize, shards, tokenfiles, toxicity, vptree
 from parcelspark.llm.labelled import fold
 from parcelspark.session import scratch_path
 
@@ -34,6 +34,11 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return vptree.nearest(_table(spark, base, "embeddings"), every=100, k=10)
 
 
+def shingle_links(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.link_documents(_table(spark, base, "documents"), width=3, percent=90)
+
+
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; one document in five is held out of the training."""
     docs, held = _table(spark, base, "documents"), fold(5) == 0
@@ -68,3 +73,26 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     models = language.train_languages(docs.filter(~held))
     return (language.identify_language(docs, models)
             .select("doc_id", held.alias("held_out"), "lang_pred", "score", "cost"))
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie inside passages of the benchmark, and the items they come from."""
+    report = decontaminate.overlap_report(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return report.select("doc_id", "n_words", F.col("n_hit").cast("long").alias("n_hit"),
+                         F.size("item_ids").cast("long").alias("n_items"),
+                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: counts per kind, all spans, and a digest of the spans found by pattern."""
+    spans, base_kinds = F.col("spans"), sanitize.KINDS[:4]
+    names = F.array(*map(F.lit, sanitize.KINDS))
+
+    def joined(found: Column) -> Column:
+        return F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])))
+
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(base_kinds)]
+    return (sanitize.find_personal_data(_table(spark, base, "documents"))
+            .select("doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
+                    joined(spans).alias("spans")))

@@ -96,11 +96,11 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
 
     A text of fewer words gives its whole sequence as one shingle, one without words none.
     """
-    odd = [np.uint64(2 * i + 1) * np.uint64(0xD6E8FEB86659FD93 >> 1 | 1) for i in range(width)]
+    places = [np.uint64((2 * i + 1) * _BASE % (1 << 64)) for i in range(width)]
     for _, h, at in word_hashes(texts):
         grams = np.zeros(max(0, len(h) - width + 1), dtype=np.uint64)
         for i in range(width):
-            grams += mix(h[i: i + len(grams)] + odd[i])
+            grams += mix(h[i: i + len(grams)] + places[i])
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             if b - a >= width:
                 yield np.unique(grams[a: b - width + 1])
