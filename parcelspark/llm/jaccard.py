@@ -21,8 +21,8 @@ from parcelspark.llm.graphs import components
 from parcelspark.llm.storage import store
 from parcelspark.llm.words import mix, shingle_sets
 
-#: Shared shingles asked for by the first filter.
-SHARED = 20
+#: Shared shingles asked for by the first filter: so many, and one more for every so many of the set.
+SHARED, SHARED_PER = 12, 20
 #: A list of at most so many document ids is broadcast; a larger one is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
@@ -72,15 +72,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         return (percent * n + 99) // 100 if isinstance(n, int) else F.ceil(percent * n / 100).cast("int")
 
     docs = docs.select("doc_id", "text")
-    rows = store(_sets(docs, width, lambda n: min(n, n - needed(n) + SHARED)), "shingles")
+    rows = store(_sets(docs, width, lambda n: min(n, n - needed(n) + SHARED + n // SHARED_PER)), "shingles")
     groups = store(rows.filter("n > 0").groupBy("key", "n")
                    .agg(F.min("doc_id").alias("least"), F.min_by("shingles", "doc_id").alias("shingles")), "shingle-sets")
 
-    # Of the smallest hashes, linked sets have SHARED in common, or all that they need.
+    # Linked sets have as many of their kept, smallest hashes in common as the smaller set was
+    # given beyond n - needed(n), or all that they need. A partner has needed(n) shingles at least.
     single = groups.select("least", "n", F.explode("shingles").alias("shingle"))
     twice = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("shingle")
     near = (single.join(twice, "shingle").groupBy("least", "n").agg(F.count(F.lit(1)).alias("shared"))
-            .filter(F.col("shared") >= F.least(F.lit(SHARED), needed(F.col("n")))))
+            .filter(F.col("shared") >= F.least(F.floor(needed(F.col("n")) / SHARED_PER) + SHARED, needed(F.col("n")))))
     near = store(near.select(F.col("least").alias("doc_id")), "near-ids")
     chosen = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
     sets = store(_sets(docs.join(chosen, "doc_id"), width, lambda n: n).drop("key"), "near-sets")
