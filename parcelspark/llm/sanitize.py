@@ -30,8 +30,8 @@ CONTEXT = 8
 LEAST_MEETINGS = 3
 #: Part of a value's information that a word may tell.
 DISCLOSURE = 0.8
-#: Term lists of at most so many rows are broadcast; larger ones are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
+#: Tables of at most so many documents with a few terms each are broadcast; larger ones are joined by shuffling.
+BROADCAST_ROWS = 100_000
 _GAPS = r"[^\p{L}\p{N}]+"
 
 
@@ -70,15 +70,23 @@ _CHECKS = {
 }
 
 
+def _near(text: Column, span: Column) -> Column:
+    """The words within 200 characters of a span, CONTEXT on each side at most."""
+    words = lambda part: F.filter(F.split(part, _GAPS), lambda w: w != "")
+    before = F.substring(text, F.greatest(span["start"] - 199, F.lit(1)), F.least(span["start"], F.lit(200)))
+    return F.concat(F.slice(F.reverse(words(before)), 1, CONTEXT), F.slice(words(F.substring(text, span["stop"] + 1, F.lit(200))), 1, CONTEXT))
+
+
 def find_values(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of the documents that hold e-mail, IP, card or phone numbers."""
+    """Documents that hold e-mail, IP, card or phone numbers: ``doc_id``, ``spans`` and the words ``near`` each."""
     text, columns = F.col("text"), []
     for kind, pattern in PATTERNS.items():
         check, spans = _CHECKS[kind], _spans(text, pattern, KINDS.index(kind))
         if check:
             spans = F.filter(spans, lambda s: check(s["value"]))
         columns.append(F.when(text.rlike(SIGNS[kind]), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,stop:int,value:string>>")))
-    return docs.select("doc_id", F.array_sort(F.concat(*columns)).alias("spans")).filter(F.size("spans") > 0)
+    return (docs.select("doc_id", "text", F.array_sort(F.concat(*columns)).alias("spans")).filter(F.size("spans") > 0)
+            .select("doc_id", "spans", F.transform("spans", lambda s: _near(text, s)).alias("near")))
 
 
 def disclosing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
@@ -89,25 +97,20 @@ def disclosing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
     value count as met, and meetings in the same surroundings count once, so copies of one
     text prove nothing. Term counts cover every document.
     """
-    met = (docs.select("doc_id", "text").join(values, "doc_id").select("doc_id", "text", F.explode("spans").alias("s")))
-    before = F.filter(F.split(F.substring(F.col("text"), F.greatest(F.col("s.start") - 199, F.lit(1)), F.least(F.col("s.start"), F.lit(200))), _GAPS), lambda w: w != "")
-    after = F.filter(F.split(F.substring(F.col("text"), F.col("s.stop") + 1, F.lit(200)), _GAPS), lambda w: w != "")
-    near = F.concat(F.slice(F.reverse(before), 1, CONTEXT), F.slice(after, 1, CONTEXT))
-    met = store(met.select("doc_id", F.col("s.value").alias("value"), near.alias("near")), "value-company")
+    met = (values.select("doc_id", F.explode(F.arrays_zip("spans.value", "near")).alias("m"))
+           .select("doc_id", F.col("m.value").alias("value"), F.col("m.near").alias("near")))
     pairs = (met.select("doc_id", "value", F.xxhash64("near").alias("place"), F.explode(F.array_distinct("near")).alias("term"))
              .filter(F.length("term") > 2).groupBy("value", "term")
              .agg(F.approx_count_distinct("place").alias("places"), F.approx_count_distinct("doc_id").alias("both"))
              .filter(F.col("places") >= LEAST_MEETINGS))
     pairs = store(pairs, "value-terms")
-    terms = pairs.select("term").distinct()
-    terms = F.broadcast(terms) if pairs.count() <= BROADCAST_ROWS else terms
-    with_term = (docs.select(F.explode(F.array_distinct(F.split("text", _GAPS))).alias("term")).join(terms, "term")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    with_term = (docs.select(F.explode(F.array_distinct(F.transform(F.split("text", _GAPS), lambda w: F.xxhash64(w)))).alias("key"))
+                 .groupBy("key").agg(F.count(F.lit(1)).alias("with_term")))
     with_value = met.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     texts = F.lit(float(docs.count()))
     known = F.log(texts / F.col("with_value"))
     told = F.log(texts * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    return (pairs.join(with_term, "term").join(with_value, "value")
+    return (pairs.withColumn("key", F.xxhash64("term")).join(with_term, "key").join(with_value, "value")
             .filter((known > 0) & (told >= DISCLOSURE * known)).select("value", "term"))
 
 
@@ -119,12 +122,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     values = store(find_values(docs), "personal-values")
     terms = disclosing_terms(docs, values)
-    told = (values.select("doc_id", F.explode("spans.value").alias("value")).join(terms, "value")
-            .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    told = store(values.select("doc_id", F.explode("spans.value").alias("value")).join(terms, "value")
+                 .groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "told-terms")
+    told = F.broadcast(told) if told.count() <= BROADCAST_ROWS else told
     words = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.concat_ws("|", "terms"), F.lit(r")(?![\p{L}\p{N}])"))
     more = docs.join(told, "doc_id").select("doc_id", _spans(F.col("text"), words, KINDS.index("term")).alias("more"))
     none = F.array().cast("array<struct<start:int,kind:int,stop:int,value:string>>")
-    return (docs.select("doc_id").join(values, "doc_id", "left").join(more, "doc_id", "left")
+    return (docs.select("doc_id").join(values.drop("near"), "doc_id", "left").join(more, "doc_id", "left")
             .select("doc_id", F.array_sort(F.concat(F.coalesce("spans", none), F.coalesce("more", none))).alias("spans")))
 
 
