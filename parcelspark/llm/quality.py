@@ -78,7 +78,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS
         yield pd.DataFrame({"weights": [weights.tobytes()]})
 
     sample = labelled_sample(docs, labels, "quality", max_rows)
-    return np.frombuffer(sample.coalesce(1).mapInPandas(fit, "weights binary").first()["weights"], dtype=np.float32)
+    fitted = sample.coalesce(1).mapInPandas(fit, "weights binary").first()
+    return np.frombuffer(fitted["weights"], dtype=np.float32) if fitted else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

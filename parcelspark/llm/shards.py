@@ -19,6 +19,8 @@ from parcelspark.llm.storage import number_rows, store
 #: Groups of equal texts above this part of a shard are split; smaller ones stay together.
 LARGEST_PART = 1 / 4
 _SIZES = ["bytes", "words", "rows"]
+#: Bytes count most, since they decide how long a shard takes to read.
+WEIGHTS = np.array([1.0, 0.2, 0.2])
 
 
 def _fullest_dot(loads: np.ndarray, size: np.ndarray) -> int:
@@ -40,6 +42,7 @@ def pack_shards(docs: DataFrame, shards: int = 16, cells: int = 256) -> DataFram
         (F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long").alias("words")), "shard-rows")
     total = rows.agg(F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")).first()
     scale = np.array([1.0 / max(total[c] or 1, 1) for c in _SIZES])
+    weighed = scale * WEIGHTS
 
     key = ["text_key", "size", "text_crc32"]
     groups = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.sum("words").alias("words"))
@@ -58,7 +61,7 @@ def pack_shards(docs: DataFrame, shards: int = 16, cells: int = 256) -> DataFram
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cell, loads = None, np.zeros((shards, 3))
         for frame in frames:
-            sizes = frame[_SIZES].to_numpy(float) * scale
+            sizes = frame[_SIZES].to_numpy(float) * weighed
             bins = np.empty(len(frame), dtype=np.int32)
             for i, (own, size) in enumerate(zip(frame["cell"].tolist(), sizes)):
                 if own != cell:
@@ -75,7 +78,7 @@ def pack_shards(docs: DataFrame, shards: int = 16, cells: int = 256) -> DataFram
     bins = packed.groupBy("cell", "bin").agg(*[F.sum(c).alias(c) for c in _SIZES]).toPandas()
     bins = bins.sort_values(["bytes", "cell", "bin"], ascending=[False, True, True])
     loads, placed = np.zeros((shards, 3)), []
-    for cell, own, size in zip(bins["cell"].tolist(), bins["bin"].tolist(), bins[_SIZES].to_numpy(float) * scale):
+    for cell, own, size in zip(bins["cell"].tolist(), bins["bin"].tolist(), bins[_SIZES].to_numpy(float) * weighed):
         shard = _fullest_dot(loads, size)
         loads[shard] += size
         placed.append((cell, own, shard))

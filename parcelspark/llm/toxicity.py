@@ -202,16 +202,24 @@ def fit_svm(texts: Sequence[str], labels: np.ndarray, n_landmarks: int = LANDMAR
             break
         w = new
     margin = x @ w
-    a, b = 1.0, 0.0
-    for _ in range(50):  # Newton steps of the logistic output
-        p = 1 / (1 + np.exp(-np.clip(a * margin + b, -30, 30)))
-        g = np.array([((p - labels) * margin).sum() + 1e-2 * a, (p - labels).sum()])
-        h = p * (1 - p)
-        hess = np.array([[(h * margin ** 2).sum() + 1e-2, (h * margin).sum()], [(h * margin).sum(), h.sum()]]) + 1e-6 * np.eye(2)
-        step = np.linalg.solve(hess, g)
-        a, b = a - step[0], b - step[1]
-        if np.abs(step).max() < 1e-6:
+    toxic = labels.sum()  # smoothed targets keep the output finite when the labels separate fully
+    target = np.where(labels > 0, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+
+    def loss(ab: np.ndarray) -> float:
+        z = ab[0] * margin + ab[1]
+        return float((np.logaddexp(0, z) - target * z).sum())
+
+    ab = np.array([1.0, 0.0])
+    for _ in range(100):  # Newton steps of the logistic output, halved until they help
+        p = 1 / (1 + np.exp(-np.clip(ab[0] * margin + ab[1], -30, 30)))
+        h, both = p * (1 - p), np.vstack([margin, np.ones(len(margin))])
+        step = np.linalg.solve((both * h) @ both.T + 1e-6 * np.eye(2), both @ (p - target))
+        while np.abs(step).max() > 1e-7 and loss(ab - step) > loss(ab):
+            step = step / 2
+        ab = ab - step
+        if np.abs(step).max() <= 1e-7:
             break
+    a, b = ab
     return ToxicityModel(found, nystroem @ w[:-1], float(w[-1]), float(a), float(b))
 
 
@@ -231,6 +239,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     m = sample.coalesce(1).mapInPandas(
         fit, "landmarks array<string>, weights array<double>, bias double, slope double, offset double").first()
+    if m is None:  # no labelled rows at all
+        return fit_svm([], np.array([]))
     return ToxicityModel(m["landmarks"], np.array(m["weights"]), m["bias"], m["slope"], m["offset"])
 
 
