@@ -4,8 +4,9 @@ The Jaccard distance is a metric, so a document's distance to a pivot bounds its
 every other document. Unrelated texts are all at a distance near 1, though, and no pivot can
 tell them apart; two exact filters therefore first keep only documents whose shingles recur
 elsewhere. These fall into regions that share a rare shingle; each region gets its most
-central document as pivot, and only members within the triangle-inequality window of each
-other, and not linked through the pivot already, are compared again.
+central document as pivot. Members that the pivot has not linked are divided again by their
+differences from it, and only those within the triangle-inequality window of each other are
+compared.
 """
 
 from __future__ import annotations
@@ -58,6 +59,45 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("either", F.size("_a") + F.size("_b") - F.col("both")).drop("_a", "_b"))
 
 
+def _pairs_beside_pivots(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets with one pivot that may link although they are in different parts.
+
+    Linked sets of n and m shingles differ in c (n + m) at most, c = (100 - percent) / (100 +
+    percent). Sets that differ from the pivot by E and F differ from each other by |E| + |F| - 2
+    |E and F|. One of two sets in different parts is not linked with the pivot, which bounds its
+    F from below: more than (|E| + c (p - n)) / 2 differences must be the same, for a pivot of p
+    shingles. Each set therefore looks for partners under its rarest differences only, and those
+    are mostly its own edits, which no other set has.
+    """
+    c = (100 - percent) / (100 + percent)
+    pivot = sets.select(F.col("doc_id").alias("pivot"), F.col("n").alias("p"), F.col("shingles").alias("_p"))
+    apart = (rest.join(sets.select("doc_id", F.col("shingles").alias("_s")), "doc_id").join(pivot, "pivot")
+             .withColumn("differences", F.concat(F.array_except("_s", "_p"), F.array_except("_p", "_s"))).drop("_s", "_p")
+             .withColumn("e", F.size("differences")))
+    over = F.col("e") - c * (F.col("n") + F.col("p"))
+    # Rounding must not turn an exact bound into a stricter one.
+    apart = store(apart.withColumn("outside", over > 1e-9)
+                  .withColumn("few", F.col("e") - F.floor((F.col("e") + c * (F.col("p") - F.col("n"))) / 2 - 1e-9))
+                  .withColumn("many", F.when(F.col("outside"), F.col("e") - F.floor(over / 2 - 1e-9)).otherwise(F.col("few"))),
+                  "pivot-differences")
+    single = apart.select("pivot", "doc_id", F.explode("differences").alias("shingle"))
+    again = single.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("seen")).filter("seen > 1")
+    found = (single.join(again, ["pivot", "shingle"]).groupBy("pivot", "doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("again")))
+    alone = F.col("e") - F.size("again")  # differences that no other set has are the rarest
+    entries = store(apart.drop("differences").join(found, ["pivot", "doc_id"])
+                    .select("pivot", "doc_id", "n", "e", "part", "outside", (F.col("few") - alone).alias("few"),
+                            F.posexplode(F.slice("again", F.lit(1), F.greatest(F.col("many") - alone, F.lit(0)).cast("int"))).alias("at", "r"))
+                    .select("pivot", "doc_id", "n", "e", "part", "outside", (F.col("at") < F.col("few")).alias("rare"), "r.shingle"),
+                    "rare-differences")
+    x, y = entries.filter("rare").alias("x"), entries.filter("outside").alias("y")
+    return (x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
+                   & (~F.col("x.outside") | (F.col("y.rare") & (F.col("x.doc_id") < F.col("y.doc_id"))))
+                   & (F.abs(F.col("x.e") - F.col("y.e")) <= c * (F.col("x.n") + F.col("y.n")) + 1e-9)
+                   & (F.least("x.n", "y.n") * 100 >= percent * F.greatest("x.n", "y.n")))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+
+
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -105,18 +145,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # What the pivots have not joined: members of one region but of different components.
     parts = components(links)
     placed = (members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .join(to_pivot.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), (1 - F.col("both") / F.col("either")).alias("far")),
-                    ["doc_id", "pivot"], "left")
-              .select("region", "doc_id", "n", F.coalesce("component", "doc_id").alias("part"), F.coalesce("far", F.lit(0.0)).alias("far"),
-                      (F.col("doc_id") == F.col("pivot")).alias("is_pivot")))
+              .withColumn("part", F.coalesce("component", "doc_id")))
     split = placed.groupBy("region").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi").select("region")
-    rest = store(placed.filter("not is_pivot").join(split, "region"), "region-rest")
-    x, y = rest.alias("x"), rest.alias("y")
-    window = 1 - percent / 100 + 1e-9
-    pairs = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.part") < F.col("y.part"))
-                    & (F.abs(F.col("x.far") - F.col("y.far")) <= window)
-                    & (F.least("x.n", "y.n") * 100 >= percent * F.greatest("x.n", "y.n")))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    rest = placed.filter("doc_id <> pivot").join(split, "region").select("pivot", "doc_id", "n", "part").distinct()
+    pairs = _pairs_beside_pivots(store(rest, "region-rest"), sets, percent)
     links = links.union(_measure(pairs, sets).filter(linked).select("a", "b"))
 
     parts = components(links).withColumnRenamed("node", "least")
