@@ -116,16 +116,16 @@ def fill_features(features: DataFrame, means: dict[str, float]) -> DataFrame:
 
 
 def featurize_listings(distinct: DataFrame, recipe: FeatureRecipe, cluster: bool = True) -> DataFrame:
-    """Clean rows (``drop_missing`` and ``valid_prices``), their features with NULLs
+    """Clean rows (``drop_missing`` and ``valid_prices``) with areas from the lookup, their features with NULLs
     filled by fitted means, clustered by segment for segment-wise reads."""
     kept = valid_prices(drop_missing(with_basics(distinct))).select(*distinct.columns)
     # Raw features are read by the mean fit, the fill and the range sampler: compute once.
-    f = cut_lineage(raw_features(kept, recipe))
+    f = cut_lineage(raw_features(kept, recipe, fill_area_from_lookup=True))
     if not recipe.means:
         recipe.means = fit_means(f, feature_columns(f))
     f = fill_features(f, recipe.means)
     if cluster:
-        f = f.repartitionByRange(*SEGMENT).sortWithinPartitions(*SEGMENT, "_id")
+        f = f.repartitionByRange(*SEGMENT, "_id").sortWithinPartitions(*SEGMENT, "_id")
     return f
 
 

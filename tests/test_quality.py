@@ -78,3 +78,9 @@ def test_additive_valuation_beats_market_mean(spark):
     r = held.agg(F.avg(F.pow(F.col("sp") - F.col("estimate"), 2)).alias("m"),
                  F.avg(F.pow(F.col("sp") - F.col("m_mean"), 2)).alias("b"), F.count("*").alias("n")).first()
     assert r["n"] > 0 and r["m"] < r["b"]
+
+
+def test_features_have_an_area_and_one_row_per_listing(spark):
+    f = jobs.featurize_listings(spark, data_dir("sf0.001")).select("_id", "area").collect()
+    assert f and len({r["_id"] for r in f}) == len(f)
+    assert all(r["area"] and r["area"].strip() for r in f)
