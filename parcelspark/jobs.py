@@ -26,11 +26,12 @@ from parcelspark.operators.prepare import MARKET, with_basics
 from parcelspark.plans import featurize as fz
 from parcelspark.plans import market as mk
 from parcelspark.plans import registry as rg
+from parcelspark.plans import scoring as sc
 from parcelspark.plans import selection as sel
 from parcelspark.plans import training as trn
 from parcelspark.plans import valuation as val
 from parcelspark.schema import LISTING_COLUMNS, PROFILE_COLUMNS
-from parcelspark.session import scratch_path
+from parcelspark.session import cut_lineage, path_exists, scratch_path, written
 from parcelspark.sources import listings as ls
 from parcelspark.sources import tables as tb
 from parcelspark.streaming import feeds as fd
@@ -92,10 +93,13 @@ def baseline_intervals(spark, base, z: float = 1.96) -> DataFrame:
 
 
 def baseline_snapshot(spark, base, out: str | None = None) -> DataFrame:
+    """Write this month's baselines (default: under the checkpoint root) and return them as
+    written; other months in ``out`` stay."""
+    out = out or scratch_path(spark, "baselines")
     snap = bl.baseline_snapshot(_baseline_rows(spark, base))
-    if out:
-        bl.write_baseline_snapshot(snap, out)
-    return snap
+    bl.write_baseline_snapshot(snap, out)
+    month = snap.select("month").first()
+    return spark.read.schema(snap.schema).parquet(out).where(F.col("month") == (month[0] if month else None)).select(*snap.columns)
 
 
 def synthesize_unseen(spark, base, feature: str = "bdrms") -> DataFrame:
@@ -256,10 +260,8 @@ def normalize_timestamps(spark, base, zone: str = "America/Toronto") -> DataFram
 
 
 def area_map(spark, base, out: str | None = None) -> DataFrame:
-    lookup = ar.area_map(_distinct(spark, base))
-    if out:
-        ar.write_area_lookup(lookup, out)
-    return lookup
+    """Learn the area of every city and write the lookup (default: under the checkpoint root)."""
+    return written(ar.area_map(_distinct(spark, base)), out or scratch_path(spark, "areas"))
 
 
 def eligible_cities(spark, base, min_count: int = 1000) -> DataFrame:
@@ -293,10 +295,7 @@ def describe_by(spark, base) -> DataFrame:
 
 def quality_report(spark, base, out: str | None = None) -> DataFrame:
     vocab = tb.read_table(spark, base, "token_vocab")
-    report = pf.quality_report(_basics(spark, base), vocab, LISTING_COLUMNS)
-    if out:
-        report.write.mode("overwrite").parquet(out)
-    return report
+    return written(pf.quality_report(_basics(spark, base), vocab, LISTING_COLUMNS), out or scratch_path(spark, "quality"))
 
 
 def distinct_values(spark, base, col: str = "heat") -> DataFrame:
@@ -311,19 +310,18 @@ def label_dictionary(spark, base) -> DataFrame:
 
 def label_encode(spark, base, out: str | None = None) -> DataFrame:
     d = _basics(spark, base)
-    state = tb.read_table(spark, base, "label_state")
-    extended = en.extend_dictionary(state, d)
-    if out:
-        en.write_label_state(extended, out)
-    return en.label_encode(d, extended)
+    extended = en.extend_dictionary(tb.read_table(spark, base, "label_state"), d)
+    return en.label_encode(d, en.write_label_state(extended, out or scratch_path(spark, "labels")))
 
 
 def refit_label_state(spark, base, cols=("pstyl", "zone"), out: str | None = None) -> DataFrame:
+    """Refit the dictionaries of ``cols``. In ``out`` (default: a copy of the saved state under
+    the checkpoint root) only those columns' partitions are replaced."""
     state = tb.read_table(spark, base, "label_state")
-    refit = en.refit_label_state(state, _basics(spark, base), cols)
-    if out:
-        en.write_label_state(refit.where(F.col("col").isin(*cols)), out)
-    return refit
+    if out is None:
+        out = scratch_path(spark, "labels")
+        en.write_label_state(state, out)
+    return en.write_label_state(en.label_dictionary(_basics(spark, base), list(cols)), out)
 
 
 def street_position(spark, base) -> DataFrame:
@@ -402,10 +400,12 @@ def outliers_density(spark, base, share: float = 0.01) -> DataFrame:
 
 
 def ingest_listings(spark, base, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Write the clean listing table and the quarantined rows (default: under the checkpoint
+    root) and return the clean table."""
+    out = out or scratch_path(spark, "listings")
     clean, bad = ls.ingest(tb.listings(spark, base))
-    if out:
-        ls.write_clean(clean, bad, out, quarantine or f"{out.rstrip('/')}_quarantine")
-    return clean
+    written(bad, quarantine or f"{out.rstrip('/')}_quarantine")
+    return written(clean, out)
 
 
 def _current(spark, base) -> DataFrame:
@@ -413,8 +413,12 @@ def _current(spark, base) -> DataFrame:
     return es.current_estimates(tb.estimate_writes(spark, base), ids)
 
 
-def write_back_estimates(spark, base) -> DataFrame:
-    return _current(spark, base).select("_id", "target", "value", "acu", "_mt")
+def write_back_estimates(spark, base, out: str | None = None) -> DataFrame:
+    """Upsert the log of estimate writes into the estimate table ``out`` (default: a fresh one
+    under the checkpoint root) and return the table."""
+    store = es.EstimateStore(spark, out or scratch_path(spark, "estimates"))
+    store.upsert(tb.estimate_writes(spark, base).join(_distinct(spark, base).select("_id"), "_id", "left_semi"))
+    return store.read()
 
 
 def merge_estimates(spark, base) -> DataFrame:
@@ -456,11 +460,10 @@ def append_inserts(spark, base) -> DataFrame:
 
 
 def apply_listing_changes(spark, base, out: str | None = None) -> DataFrame:
+    """Replay the change log and write the new version of the listing table (default: under the
+    checkpoint root)."""
     ch = tb.unique_changes(tb.listing_changes(spark, base))
-    current = chg.apply_changes(_distinct(spark, base), ch)
-    if out:
-        current.write.mode("overwrite").parquet(out)
-    return current
+    return written(chg.apply_changes(_distinct(spark, base), ch), out or scratch_path(spark, "listings"))
 
 
 def fill_timestamps(spark, base) -> DataFrame:
@@ -577,84 +580,94 @@ def output_bounds(spark, base, min_rows: int = 200) -> DataFrame:
     return trn.output_bounds(rows, keys, hard_lo, hard_hi)
 
 
-def _train(spark, base, cfg: val.TrainConfig):
+def _train(spark, base, cfg: val.TrainConfig, root: str) -> DataFrame:
     label_state, vocab, scopes = _state(spark, base)
-    return val.train(_distinct(spark, base), label_state, vocab, scopes, cfg)
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    return val.save_models(val.train(_distinct(spark, base), label_state, vocab, scopes, cfg, lookup), root)
 
 
 def train_valuation_models(spark, base, cfg: val.TrainConfig | None = None, out: str | None = None) -> DataFrame:
-    """Train every target on every scoped leaf segment, save models and registry records
-    (under ``out``, default a fresh folder in the checkpoint root) and return the records."""
-    cfg = cfg or val.TrainConfig()
-    root = out or scratch_path(spark, "valuation")
-    tm = _train(spark, base, cfg)
-    val.save_models(tm.models, root)
-    return spark.read.parquet(f"{root}/models").select(
-        "name", "segment", "n_train", "n_test", "accuracy", "x_cols", "ts")
+    """Train every target on every scoped leaf segment and add the models and their records to
+    the folder ``out`` (default: a fresh one in the checkpoint root); returns the new records."""
+    saved = _train(spark, base, cfg or val.TrainConfig(), out or scratch_path(spark, "valuation"))
+    return saved.select("name", "segment", "n_train", "n_test", "accuracy", "x_cols", "ts")
 
 
 def train_segments(spark, base, target: str = "value", cfg: val.TrainConfig | None = None,
                    out: str | None = None) -> DataFrame:
-    cfg = cfg or val.TrainConfig(names=(target,))
-    root = out or scratch_path(spark, f"segments-{target}")
-    tm = _train(spark, base, cfg)
-    val.save_models(tm.models, root)
-    return spark.read.parquet(f"{root}/models").select(
-        F.col("name").alias("target"), "deal", "type", "prov", "area", "city", "n_train", "n_test", "accuracy")
+    saved = _train(spark, base, cfg or val.TrainConfig(names=(target,)), out or scratch_path(spark, f"segments-{target}"))
+    return saved.select(F.col("name").alias("target"), "deal", "type", "prov", "area", "city", "n_train", "n_test", "accuracy")
 
 
 def _table(spark, base, cfg):
     label_state, vocab, scopes = _state(spark, base)
-    return val.training_table(_distinct(spark, base), label_state, vocab, scopes, cfg)
+    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
+    return val.training_table(_distinct(spark, base), label_state, vocab, scopes, cfg, lookup)
 
 
 def cross_validate(spark, base, target: str = "value", folds: int = 10) -> DataFrame:
-    cfg = val.TrainConfig(names=(target,))
+    cfg = val.TrainConfig(names=(target,), span_days=0)
     out = val.cross_validate(_table(spark, base, cfg), target, cfg, folds)
     return out.select("target", "deal", "type", "prov", "area", "city", F.col("fold").cast("int"),
                       F.col("n").cast("bigint"), "r2")
 
 
 def tune_window(spark, base, target: str = "value") -> DataFrame:
-    cfg = val.TrainConfig(names=(target,))
+    cfg = val.TrainConfig(names=(target,), span_days=2922)
     return val.tune_window(_table(spark, base, cfg), target, cfg)
 
 
 def tune_params(spark, base, target: str = "value", grid=(0.001, 0.01, 0.1, 1.0, 10.0)) -> DataFrame:
-    cfg = val.TrainConfig(names=(target,))
+    cfg = val.TrainConfig(names=(target,), span_days=0)
     return val.tune_params(_table(spark, base, cfg), target, cfg, grid)
 
 
-def _trained_and_scored(spark, base, rows: DataFrame, chain: bool = True):
-    tm = _train(spark, base, val.TrainConfig())
-    root = scratch_path(spark, "scoring")
-    rec = val.save_models(tm.models, root)
-    registry = spark.read.parquet(f"{root}/registry")
-    models = val.models_for_scoring(spark.read.parquet(f"{root}/models"), registry, "latest")
-    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
-    del rec
-    return val.score(rows, models, tm.recipe, lookup, chain=chain)
+def _scorer(spark, base, models: str | None = None, policy: str = "latest") -> sc.Scorer:
+    """The saved models of the folder ``models`` (default: those registered in ``base``)."""
+    folder = models or base
 
+    def saved(name: str) -> DataFrame | None:
+        return tb.read_table(spark, folder, name) if path_exists(spark, tb.table_path(folder, name)) else None
 
-def score_listing_requests(spark, base) -> DataFrame:
-    """Score requested listings with the latest registered models (trained by this job
-    into the checkpoint root, since registered models are files of the training run)."""
+    return sc.load_scorer(tb.read_table(spark, folder, "model_registry"), saved("model_trees"), saved("model_weights"),
+                          tb.read_table(spark, base, "label_state"), tb.read_table(spark, base, "token_vocab"),
+                          tb.small_table(tb.read_table(spark, base, "area_lookup")), policy)
+
+
+def score_listing_requests(spark, base, models: str | None = None, policy: str = "latest") -> DataFrame:
+    """Score the requested listings with saved models."""
     ids = rg.requested_ids(tb.read_table(spark, base, "score_requests"))
     rows = tb.unique_listings(rg.fetch_by_ids(tb.listings(spark, base), ids))
-    return _trained_and_scored(spark, base, rows)
+    return sc.score(rows, _scorer(spark, base, models, policy))
 
 
-def predict_segments(spark, base, scope_id: int = 1) -> DataFrame:
-    scopes = tb.read_table(spark, base, "train_scopes")
-    rows = fl.scope_filter(tb.listings(spark, base), scopes, scope_id)
-    return _trained_and_scored(spark, base, rows)
+def predict_segments(spark, base, scope_id: int = 1, models: str | None = None, policy: str = "latest") -> DataFrame:
+    """Score every listing of a training scope with saved models."""
+    rows = fl.scope_filter(tb.listings(spark, base), tb.read_table(spark, base, "train_scopes"), scope_id)
+    return sc.score(rows, _scorer(spark, base, models, policy))
 
 
-def chain_estimates(spark, base, scope_id: int = 1) -> DataFrame:
-    scopes = tb.read_table(spark, base, "train_scopes")
-    rows = fl.scope_filter(tb.listings(spark, base), scopes, scope_id)
-    est = _trained_and_scored(spark, base, rows)
-    return val.chained_values(rows, est.where(F.col("target").isin("bltYr", "sqft")))
+def chain_estimates(spark, base, scope_id: int = 1, models: str | None = None, policy: str = "latest") -> DataFrame:
+    """Built year and floor area of every listing of a scope: observed, else estimated."""
+    rows = fl.scope_filter(tb.listings(spark, base), tb.read_table(spark, base, "train_scopes"), scope_id)
+    return sc.chained(rows, _scorer(spark, base, models, policy))[0]
+
+
+def refresh_estimates(spark, base, models: str | None = None, policy: str = "latest", out: str | None = None) -> DataFrame:
+    """Replay the change log, score the listings that a relevant change names from their current
+    rows, and upsert the estimates.
+
+    The current listings and the estimate table are written under ``out`` (default: a fresh
+    folder in the checkpoint root). Estimates or accuracies of 0 are not usable and dropped."""
+    root = out or scratch_path(spark, "refresh")
+    changes = tb.unique_changes(tb.listing_changes(spark, base))
+    current = written(chg.apply_changes(_distinct(spark, base), changes), f"{root}/listings.parquet")
+    due = (chg.relevant_changes(changes).groupBy(F.col("documentKey._id").alias("_id"))
+           .agg(F.max("token").alias("last_token")))
+    scored = sc.score(current.join(due, "_id", "left_semi"), _scorer(spark, base, models, policy))
+    fresh = cut_lineage(scored.where((F.col("estimate") != 0) & (F.col("acu") != 0)).join(due, "_id"))
+    es.EstimateStore(spark, f"{root}/estimates").upsert(es.as_writes(fresh, 0))
+    return fresh.select("_id", "target", "estimate", "acu", "last_token")
 
 
 # --- streams -------------------------------------------------------------------------
@@ -665,33 +678,24 @@ def change_feed(spark, base, root: str | None = None) -> DataFrame:
     return fd.change_feed(spark, base, root or scratch_path(spark, "change-feed"))
 
 
-def _rescorer(spark, base, root: str) -> fd.Rescorer:
-    """Models trained on the tables (saved under ``root``) and a rescorer writing back
-    to the estimate log under ``root``."""
-    tm = _train(spark, base, val.TrainConfig())
-    val.save_models(tm.models, root)
-    models = val.models_for_scoring(spark.read.parquet(f"{root}/models"), spark.read.parquet(f"{root}/registry"),
-                                    "latest")
-    lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
-    return fd.Rescorer(spark, tb.listings(spark, base), models, tm.recipe, lookup, f"{root}/estimate_log")
+def _rescorer(spark, base, root: str, models: str | None) -> fd.Rescorer:
+    return fd.Rescorer(tb.listings(spark, base), _scorer(spark, base, models), es.EstimateStore(spark, f"{root}/estimates"))
 
 
-def rescore_stream(spark, base, root: str | None = None, rescore=None) -> DataFrame:
-    """Follow the change stream; ids of relevant changes are rescored and their
-    estimates written back (by default with models trained on the tables)."""
+def rescore_stream(spark, base, root: str | None = None, models: str | None = None) -> DataFrame:
+    """Follow the change stream; listings with relevant changes are rescored as they are after
+    the change and their estimates upserted under ``root``."""
     root = root or scratch_path(spark, "rescore")
-    ids = _distinct(spark, base).select("_id")
-    return fd.rescore_queue(spark, base, root, ids, rescore or _rescorer(spark, base, root))
+    return fd.rescore_queue(spark, base, root, _distinct(spark, base).select("_id"), _rescorer(spark, base, root, models))
 
 
 def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None = None, resume: bool = False,
-                         root: str | None = None, rescore=None) -> DataFrame:
+                         root: str | None = None, models: str | None = None) -> DataFrame:
+    """Score every listing of a scope, then follow the change stream from where it stood before."""
     root = root or scratch_path(spark, "follow")
-    scopes = tb.read_table(spark, base, "train_scopes")
-    scoped = fl.scope_filter(tb.listings(spark, base), scopes, scope_id).select("_id")
-    changes = tb.listing_changes(spark, base)
-    return fd.backfill_then_follow(spark, base, root, scoped, changes, start_token, resume,
-                                   rescore or _rescorer(spark, base, root))
+    scoped = fl.scope_filter(tb.listings(spark, base), tb.read_table(spark, base, "train_scopes"), scope_id).select("_id")
+    return fd.backfill_then_follow(spark, base, root, scoped, tb.listing_changes(spark, base), start_token, resume,
+                                   _rescorer(spark, base, root, models))
 
 
 def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:

@@ -25,11 +25,6 @@ def area_map(distinct: DataFrame) -> DataFrame:
         F.max("count").alias("count"))
 
 
-def write_area_lookup(lookup: DataFrame, path: str) -> None:
-    """Write the lookup as a replaceable table (the whole table is rewritten)."""
-    lookup.write.mode("overwrite").parquet(path)
-
-
 def eligible_cities(lookup: DataFrame, min_count: int = 1000) -> DataFrame:
     """Cities with more than ``min_count`` listings, ranked largest first (ties by prov,
     city). The ranking window runs over the city table, which is one row per city."""

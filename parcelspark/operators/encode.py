@@ -59,18 +59,12 @@ def label_encode(distinct_basics: DataFrame, dictionary: DataFrame, cols=LABEL_C
                      ["col", "label"], "left").select("_id", "col", "code")
 
 
-def write_label_state(state: DataFrame, path: str) -> None:
-    """Write label dictionaries partitioned by column; only the columns present in
-    ``state`` are replaced (dynamic partition overwrite)."""
+def write_label_state(state: DataFrame, path: str) -> DataFrame:
+    """Write label dictionaries partitioned by column and return all that ``path`` then holds;
+    only the columns present in ``state`` are replaced."""
     (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("col").parquet(path))
-
-
-def refit_label_state(state: DataFrame, distinct_basics: DataFrame, cols=("pstyl", "zone")) -> DataFrame:
-    """Replace the saved dictionaries of ``cols`` by a fresh fit; keep all others."""
-    cols = list(cols)
-    kept = state.where(~F.col("col").isin(*cols))
-    return kept.select("col", "label", "i", "cnt").unionByName(label_dictionary(distinct_basics, cols))
+    return state.sparkSession.read.schema(state.schema).parquet(path).select(*state.columns)
 
 
 def street_position(codes: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ combines map-side, so a listing with very many writes is not a hot task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.numbers import nan_null
 from parcelspark.operators.filters import null_safe_join
-from parcelspark.targets import STORED_TARGETS, round_estimate
+from parcelspark.session import cut_lineage, path_exists
+from parcelspark.targets import STORED_TARGETS, round_estimate, targets
 
 ORDER = ["written_at", "write_id"]
+STORE_SCHEMA = "_id string, target string, value double, acu double, _mt timestamp, write_id bigint, bucket int"
 
 
 def usable(c: str) -> Column:
@@ -55,6 +57,43 @@ def upsert_estimates(store: DataFrame | None, writes: DataFrame) -> DataFrame:
     return latest_per_key(new)
 
 
+def as_writes(estimates: DataFrame, batch_id: int) -> DataFrame:
+    """Estimates (``_id``, ``target``, ``estimate``, ``acu``) as writes of the estimate store."""
+    stored = F.create_map(*[x for t in targets().values() for x in (F.lit(t.name), F.lit(t.stored))])
+    return estimates.select(
+        F.xxhash64(F.lit(batch_id), "_id", "target").alias("write_id"), "_id",
+        F.try_element_at(stored, F.col("target")).alias("target"), F.col("estimate").alias("value"),
+        F.col("acu").cast("double").alias("acu"), F.current_timestamp().alias("written_at"))
+
+
+class EstimateStore:
+    """The estimate table by listing and target, kept as Parquet in buckets of ids.
+
+    ``upsert`` rewrites only the buckets that a batch touches. An estimate gives way only to
+    a later one, so a replayed or late batch changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path, buckets
+
+    def upsert(self, writes: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int")
+        new = cut_lineage(usable_writes(writes))
+        touched = [r[0] for r in new.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        old = self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path) else None
+        if old is not None:
+            old = old.where(F.col("bucket").isin(*touched))
+        (upsert_estimates(old, new).withColumn("bucket", bucket).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        """Current estimates: ``_id``, ``target``, ``value``, ``acu``, ``_mt``."""
+        store = (self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path)
+                 else self.spark.createDataFrame([], STORE_SCHEMA))
+        return store.select("_id", "target", "value", "acu", "_mt")
+
+
 def merge_estimates(listing_ids: DataFrame, current: DataFrame, targets=STORED_TARGETS) -> DataFrame:
     """One row per listing with ``<target>`` and ``<target>_acu`` columns (NULL if none)."""
     wide = (current.where(F.col("target").isin(*targets)).groupBy("_id").pivot("target", list(targets))
@@ -153,6 +192,6 @@ def estimate_pairs(listings: DataFrame, current: DataFrame, targets=("value_m1",
     return sales.join(est, "_id")
 
 
-__all__ = ["current_estimates", "estimate_coverage", "estimate_drift", "estimate_pairs",
+__all__ = ["EstimateStore", "as_writes", "current_estimates", "estimate_coverage", "estimate_drift", "estimate_pairs",
            "latest_per_key", "merge_estimates", "null_safe_join", "overpriced_listings",
            "score_models", "stale_estimates", "top_k_per_group", "upsert_estimates", "usable_writes"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions import categories as cat
@@ -49,8 +49,20 @@ def fit_recipe(train_rows: DataFrame, label_state: DataFrame, vocab: DataFrame,
     return FeatureRecipe(dictionary=dictionary, vocab=en.Vocabulary(vocab), lookup=lookup, as_of=as_of)
 
 
-def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_lookup: bool = False) -> DataFrame:
-    """Feature columns before filling. Keeps ``_id`` and the segment keys.
+def built_year() -> Column:
+    """The first plain integer of the two built-year fields."""
+    return F.coalesce(num.plain_int("bltYr"), num.plain_int("rmBltYr")).cast("double")
+
+
+def floor_area() -> Column:
+    """The first plain number of the two floor-area fields."""
+    return F.coalesce(num.plain_number("sqft"), num.plain_number("rmSqft"))
+
+
+def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_lookup: bool = False,
+                 coded: list[str] = CODED) -> DataFrame:
+    """Feature columns before filling, with codes for the ``coded`` text fields. Keeps
+    ``_id`` and the segment keys.
 
     Expressions that several features read (room and bath structs, token arrays) are
     computed once in a first projection and only referenced by the second, so the
@@ -61,7 +73,6 @@ def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_look
     vocab = recipe.vocab
     vocab_cols = [c for c in vocab.columns if c in d.columns]
     off = F.coalesce(F.col("delisted"), F.lit(dt.as_date(recipe.as_of)))
-    sqft_n = F.coalesce(num.plain_number("sqft"), num.resolve_range("sqft"))
     first = {
         "_id": F.col("_id"), **{k: F.col(k) for k in SEGMENT}, "sp": num.nan_null("sp"),
         **{f"{c}_n": num.nan_null(c) for c in NUMERIC},
@@ -69,9 +80,9 @@ def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_look
         "taxyr_n": dt.repair_tax_year("taxyr", "listed", recipe.as_of).cast("double"),
         "st_num_n": num.int_from_text("st_num").cast("double"),
         "depth_n": num.float_from_text("depth"), "flt_n": num.float_from_text("flt"),
-        "sqft_n": sqft_n,
+        "sqft_n": floor_area(),
         "rmSqft_n": F.coalesce(num.plain_number("rmSqft"), num.resolve_range("sqft")),
-        "bltYr_n": F.coalesce(num.plain_int("bltYr"), num.plain_int("rmBltYr")).cast("double"),
+        "bltYr_n": built_year(),
         "onD_year_n": F.year("listed").cast("double"), "onD_season_n": dt.season("listed").cast("double"),
         "onD_month_n": dt.month_index("listed", recipe.as_of).cast("double"),
         "onD_week_n": F.weekofyear("listed").cast("double"),
@@ -81,21 +92,24 @@ def raw_features(distinct: DataFrame, recipe: FeatureRecipe, fill_area_from_look
         **{f"{c}_b": cat.flag(c, tok).cast("double") for c, tok in cat.FLAG_TOKENS.items()},
         "_rooms": room_sizes("rms"), "_baths": baths_by_level("bths"),
         **{f"_tok_{c}": vocab.carried(d, c) for c in vocab_cols},
-        **{f"_lbl_{c}": F.coalesce(F.col(c), F.lit(en.UNKNOWN_LABEL)) for c in CODED},
+        **{f"_lbl_{c}": F.coalesce(F.col(c), F.lit(en.UNKNOWN_LABEL)) for c in coded},
     }
     staged = d.select(*[v.alias(k) for k, v in first.items()])
     plain = [k for k in first if not k.startswith(("_rooms", "_baths", "_tok_"))]
     second = [F.col(k) for k in plain]
-    second += [F.col("_rooms")[f].alias(f"rms_{f}_n") for f in ("p_size", "p_area", "t_size", "t_area")]
+    second += [F.col("_rooms")[f].alias(f"rms_{name}_n") for f, name in
+               (("p_size", "p_size"), ("p_area", "p_area"), ("t_size", "size"), ("t_area", "area"))]
     second += [F.col("_baths")[f"baths_{k}"].cast("double").alias(f"bths_baths_l{k}_n") for k in range(4)]
     second += [F.col("_baths")[f"pieces_{k}"].cast("double").alias(f"bths_pieces_l{k}_n") for k in range(4)]
     second += [F.array_contains(f"_tok_{c}", t).cast("double").alias(f"{c}_{t}_b")
                for c in vocab_cols for t in vocab.tokens[c]]
     out = staged.select(*second)
-    for c in CODED:
+    for c in coded:
         dic = recipe.dictionary.where(F.col("col") == c).select(
             F.col("label").alias(f"_lbl_{c}"), F.col("i").cast("double").alias(f"{c}_c"))
         out = out.join(dic, f"_lbl_{c}", "left").drop(f"_lbl_{c}")
+    if "st" not in coded:
+        return out
     return out.withColumn("st_pos_n", F.try_add(F.try_multiply(F.col("st_c"), F.lit(100000.0)), F.col("st_num_n")))
 
 
@@ -135,7 +149,7 @@ BUILT_YEAR_FIELDS = ["lat", "lng", "gatp", "zip", "st", "st_num", "st_pos", "bth
 FLOOR_AREA_FIELDS = BUILT_YEAR_FIELDS + ["bdrms", "tbdrms", "br_plus", "kch", "kch_plus", "depth", "flt",
                                          "constr", "feat"]
 RENT_FIELDS = [f for f in FLOOR_AREA_FIELDS if f != "zip"] + [
-    "onD", "cmty", "zone", "gr", "tgr", "balcony", "ac", "den_fr", "ens_lndry", "fce", "sqft", "bltYr"]
+    "onD", "cmty", "zone", "gr", "tgr", "balcony", "ac", "den_fr", "ens_lndry", "fce", "sqft", "rmSqft", "bltYr"]
 VALUE_FIELDS = RENT_FIELDS + ["tax", "taxyr"]
 SOLD_PRICE_FIELDS = VALUE_FIELDS + ["lp"]
 TARGET_FIELDS = {"bltYr": BUILT_YEAR_FIELDS, "sqft": FLOOR_AREA_FIELDS, "rent": RENT_FIELDS,

@@ -104,13 +104,11 @@ def pca_features(listings: DataFrame, cols=PCA_COLUMNS, keep: float = 0.95) -> D
 
 
 def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF, test_fraction: float = 0.15,
-                       seed: int = 0, reg: float = 0.1) -> tuple[DataFrame, DataFrame]:
+                       seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Value sales as market mean price + Σ weight · median ratio · (x − market mean x),
-    with the listing month index as a further term. Ratios, means and the least-squares
-    weights are fitted on training rows (a seeded hash split of the baseline rows).
-
-    The month term is centred on the training rows' mean month, and the weights are a
-    ridge fit (``reg``) so that noisy ratio terms of small markets are shrunk.
+    with the listing month index, centred on its mean, as a further term. Market means and
+    ratios come from all sale baseline rows, so every market among them is valued; the weights
+    are a least-squares fit on training rows (a seeded hash split of the baseline rows).
 
     Returns ``(estimates, held_out)``: one estimate per sale listing with a known market,
     and the held-out rows with actual prices for checking."""
@@ -118,10 +116,10 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
     h = F.xxhash64(F.col("_id"), F.lit(seed))
     test = F.pmod(h, F.lit(1000)) < int(test_fraction * 1000)
     train = sale_rows.where(~test)
-    ratios = bl.price_ratios(train)
-    base = bl.market_baseline(train).where(F.col("deal") == 0).select(*MARKET, F.col("mean").alias("m_mean"))
+    ratios = bl.price_ratios(sale_rows)
+    base = sale_rows.groupBy(*MARKET).agg(F.avg(nan_null("sp")).alias("m_mean"))
     feats = bl.CONTINUOUS_FEATURES
-    x_means = (train.select(*MARKET, F.inline(F.array(*[
+    x_means = (sale_rows.select(*MARKET, F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), bl.continuous_value(f).alias("x")) for f in feats])))
         .groupBy(*MARKET, "feature").agg(F.avg("x").alias("x_mean")))
     sales = listings.where((F.col("deal") == 0) & F.col("type").isNotNull())
@@ -142,8 +140,7 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
     vec = VectorAssembler(inputCols=inputs, outputCol="_f").transform(data).withColumn(
         "_y", F.col("sp") - F.col("m_mean"))
     fit_rows = vec.join(train.select("_id"), "_id", "left_semi").where(F.col("sp") > 0)
-    model = LinearRegression(featuresCol="_f", labelCol="_y", fitIntercept=False, regParam=reg,
-                             elasticNetParam=0.0).fit(fit_rows)
+    model = LinearRegression(featuresCol="_f", labelCol="_y", fitIntercept=False).fit(fit_rows)
     scored = model.transform(vec).withColumn("estimate", F.col("m_mean") + F.col("prediction"))
     est = scored.select("_id", "estimate")
     held = scored.join(sale_rows.where(test).select("_id"), "_id", "left_semi").select(

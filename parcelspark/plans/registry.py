@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.numbers import strip_ws
@@ -10,24 +10,26 @@ from parcelspark.functions.numbers import strip_ws
 REGISTRY_KEYS = ["name", "model_name", "segment"]
 
 
+def _order(policy: str) -> Column:
+    orders = {"latest": ["ts", "model_id"], "best": ["accuracy", "ts", "model_id"]}
+    if policy not in orders:
+        raise ValueError("policy must be 'latest' or 'best'")
+    return F.struct(*orders[policy])
+
+
 def select_models(registry: DataFrame, policy: str = "latest") -> DataFrame:
     """One record per (name, model_name, segment): the latest (largest ts, ties to the
     larger model_id) or the best (largest accuracy, then ts, then model_id)."""
-    if policy == "latest":
-        order = F.struct("ts", "model_id")
-    elif policy == "best":
-        order = F.struct("accuracy", "ts", "model_id")
-    else:
-        raise ValueError("policy must be 'latest' or 'best'")
     rec = F.struct("model_id", "accuracy", "ts", "path")
-    return (registry.groupBy(*REGISTRY_KEYS).agg(F.max_by(rec, order).alias("_r"))
+    return (registry.groupBy(*REGISTRY_KEYS).agg(F.max_by(rec, _order(policy)).alias("_r"))
             .select(*REGISTRY_KEYS, "_r.model_id", "_r.accuracy", "_r.ts", "_r.path"))
 
 
-def select_model_records(registry: DataFrame, policy: str = "latest") -> DataFrame:
-    """Full registry rows of the chosen models."""
-    chosen = select_models(registry, policy).select("model_id")
-    return registry.join(chosen, "model_id", "left_semi")
+def serving_models(registry: DataFrame, policy: str = "latest") -> DataFrame:
+    """The registry row of the one model that serves each (name, segment), chosen as in
+    ``select_models`` among all kinds of model."""
+    return (registry.groupBy("name", "segment")
+            .agg(F.max_by(F.struct(*registry.columns), _order(policy)).alias("_r")).select("_r.*"))
 
 
 def feature_importance(registry: DataFrame) -> DataFrame:

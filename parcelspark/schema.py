@@ -66,6 +66,16 @@ MODEL_REGISTRY = T.StructType([
     _f("feature_importance", T.MapType(S, D)), _f("ts", TS), _f("path", S),
 ])
 
+MODEL_TREES = T.StructType([
+    _f("model_id", L), _f("tree", I), _f("node", I), _f("feature", S), _f("threshold", D),
+    _f("left", I), _f("right", I), _f("value", D),
+])
+
+# Linear parts of trained models and the bounds of their labels.
+MODEL_WEIGHTS = T.StructType([
+    _f("model_id", L), _f("intercept", D), _f("weights", T.MapType(S, D)), _f("lo", D), _f("hi", D),
+])
+
 TRAIN_SCOPES = T.StructType([
     _f("scope_id", L), _f("datePoint", DT), _f("propType", S), _f("prov", S), _f("area", S),
     _f("city", S), _f("sale", B), _f("span_days", I),
@@ -80,6 +90,8 @@ TABLES = {
     "token_vocab": TOKEN_VOCAB,
     "label_state": LABEL_STATE,
     "model_registry": MODEL_REGISTRY,
+    "model_trees": MODEL_TREES,
+    "model_weights": MODEL_WEIGHTS,
     "train_scopes": TRAIN_SCOPES,
 }
 

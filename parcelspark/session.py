@@ -47,16 +47,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/parcelspark/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's RDD checkpoint folder at the shared checkpoint root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path``, replacing it, and return the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in reliable checkpoint storage and return the re-read frame."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the checkpoint root and return the table, so that later
+    steps start from files, read only the columns they use and know the table's size."""
+    return written(df, scratch_path(df.sparkSession, "step"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage failures are errors, not absence."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def session_zone(spark: SparkSession) -> str:

@@ -35,8 +35,3 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reason", F.when(F.col("_id").isNull(), F.lit("null _id")).otherwise(F.lit("blank _id")))
     clean = normalise_missing(raw.where(~no_id)).dropDuplicates(["_id"])
     return clean, quarantined
-
-
-def write_clean(clean: DataFrame, quarantined: DataFrame, path: str, quarantine_path: str) -> None:
-    clean.write.mode("overwrite").parquet(path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)

@@ -11,15 +11,20 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelspark.operators import changes as chg
 from parcelspark.operators import estimates as es
+from parcelspark.plans import scoring as sc
 from parcelspark.schema import TABLES
+from parcelspark.session import path_exists
 from parcelspark.sources.tables import table_path
 
 TOKEN_BUCKET = 1_000_000
+#: Takes listing ids, the number of their batch and all changes so far (None: use the rows as they are).
+Rescore = Callable[[DataFrame, int, DataFrame | None], None]
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,14 +39,6 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 class TokenStore:
     """Distinct change events by token, stored as Parquet partitioned by token bucket.
 
@@ -49,23 +46,27 @@ class TokenStore:
     stored, reading only the buckets the batch touches; the batch's new rows are
     appended under ``batch=<id>`` so a replayed batch overwrites itself."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path = spark, path
+        self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("bucket", T.LongType())])
+
+    def _stored(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new events and return them."""
         b = batch.dropDuplicates(["token"]).withColumn("bucket", F.floor(F.col("token") / TOKEN_BUCKET))
-        if _exists(self.spark, self.path):
-            buckets = [r["bucket"] for r in b.select("bucket").distinct().collect()]
-            old = (self.spark.read.parquet(self.path).where(F.col("bucket").isin(*buckets))
-                   .where(F.col("batch") != batch_id).select("token"))
-            b = b.join(old, "token", "left_anti")
-        b = b.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        buckets = [r["bucket"] for r in b.select("bucket").distinct().collect()]
+        old = self._stored().where(F.col("bucket").isin(*buckets) & (F.col("batch") != batch_id)).select("token")
+        (b.join(old, "token", "left_anti").withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "bucket").parquet(self.path))
-        return b
+        return self._stored().where(F.col("batch") == batch_id).drop("batch", "bucket")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self._stored().drop("batch", "bucket")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -78,147 +79,120 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 def change_feed(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flattened change events, one row per distinct token, maintained by a stream."""
-    store = TokenStore(spark, f"{root}/feed")
+    flat = chg.flatten_changes(spark.createDataFrame([], TABLES["listing_changes"]))
+    store = TokenStore(spark, f"{root}/feed", flat.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.add(chg.flatten_changes(batch), batch_id)
 
     run_available(read_stream(spark, base, "listing_changes", max_files_per_trigger), handle, f"{root}/_ck_feed")
-    if not _exists(spark, store.path):
-        return spark.createDataFrame([], "token bigint, ts timestamp, op string, _id string, keys array<string>, "
-                                         "has_doc boolean")
-    return store.read().select("token", "ts", "op", "_id", "keys", "has_doc")
+    return store.read()
 
 
-def rescore_queue(spark: SparkSession, base: str, root: str, listing_ids: DataFrame,
-                  rescore: Callable[[DataFrame, int], None] | None = None, min_token: int | None = None,
-                  max_files_per_trigger: int | None = None, extra_ops=()) -> DataFrame:
-    """Follow the change stream; each micro-batch queues the ids of its relevant events
-    that exist in ``listing_ids`` (and, with ``rescore``, hands them to it to rescore and
-    write back). Returns per id the first and last relevant token and the number of
-    distinct relevant events over the whole stream."""
-    store = TokenStore(spark, f"{root}/relevant")
+def rescore_queue(spark: SparkSession, base: str, root: str, listing_ids: DataFrame, rescore: Rescore | None = None,
+                  min_token: int | None = None, max_files_per_trigger: int | None = None, extra_ops=(),
+                  after_batch: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Follow the change stream. Every event is logged once; each micro-batch queues the ids
+    of its new relevant events that exist in ``listing_ids`` and, with ``rescore``, hands them
+    over with all changes so far. Returns per id the first and last relevant token and the
+    number of distinct relevant events over the whole stream."""
+    log = TokenStore(spark, f"{root}/changes", TABLES["listing_changes"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rel = chg.relevant_changes(batch, extra_ops=extra_ops)
+    def due(changes: DataFrame) -> DataFrame:
+        rel = chg.relevant_changes(changes, extra_ops=extra_ops)
         if min_token is not None:
             rel = rel.where(F.col("token") >= min_token)
-        rel = rel.select("token", F.col("documentKey._id").alias("_id")).join(listing_ids, "_id", "left_semi")
-        new = store.add(rel, batch_id)
+        return rel.select("token", F.col("documentKey._id").alias("_id")).join(listing_ids, "_id", "left_semi")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = log.add(batch, batch_id)
         if rescore is not None:
-            rescore(new.select("_id").distinct(), batch_id)
+            rescore(due(new).select("_id").distinct(), batch_id, log.read())
+        if after_batch is not None:
+            after_batch(batch)
 
     run_available(read_stream(spark, base, "listing_changes", max_files_per_trigger), handle, f"{root}/_ck_rescore")
-    if not _exists(spark, store.path):
-        return spark.createDataFrame([], "_id string, first_token bigint, last_token bigint, n_events bigint")
-    return (store.read().groupBy("_id")
+    return (due(log.read()).groupBy("_id")
             .agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"),
                  F.count("*").alias("n_events")))
 
 
 class Position:
-    """A saved stream position (a token), written as a one-row table."""
+    """Saved stream positions: the token a job started from and the next one it expects.
+    Positions are appended, so a stop while saving leaves the one before."""
+
+    SCHEMA = "start bigint, next bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def save(self, token: int) -> None:
-        self.spark.createDataFrame([(int(token),)], "token bigint").write.mode("overwrite").parquet(self.path)
+    def save(self, start: int, following: int) -> None:
+        self.spark.createDataFrame([(int(start), int(following))], self.SCHEMA).write.mode("append").parquet(self.path)
 
-    def load(self) -> int | None:
-        if not _exists(self.spark, self.path):
+    def load(self) -> Row | None:
+        if not path_exists(self.spark, self.path):
             return None
-        row = self.spark.read.parquet(self.path).first()
-        return None if row is None else row["token"]
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).orderBy(F.desc("next")).first()
 
 
 def backfill_then_follow(spark: SparkSession, base: str, root: str, scoped_ids: DataFrame, changes: DataFrame,
-                         start_token: int | None = None, resume: bool = False,
-                         rescore: Callable[[DataFrame, int], None] | None = None,
+                         start_token: int | None = None, resume: bool = False, rescore: Rescore | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Note the stream position, rescore every id in scope, then follow the stream from
-    that position, rescoring changed ids in scope. With ``resume`` the backfill is
-    skipped and a saved position is required (an error otherwise).
+    that position, rescoring changed ids in scope and saving the position after each batch.
+    With ``resume`` the backfill is skipped and a saved position is required (an error
+    otherwise); the stream goes on after its last finished batch.
 
     Returns one row per id with ``source`` 'backfill', 'change' or 'both'."""
     position = Position(spark, f"{root}/position")
+    ids = scoped_ids.select("_id").distinct()
     if resume:
-        start = position.load()
-        if start is None:
+        saved = position.load()
+        if saved is None:
             raise RuntimeError("resume requested but no saved stream position exists")
-        backfill = None
+        start = saved["start"]
     else:
-        start = start_token if start_token is not None else changes.agg(F.min("token")).first()[0]
-        position.save(start if start is not None else 0)
-        backfill = scoped_ids.select("_id").distinct()
+        start = start_token if start_token is not None else changes.agg(F.min("token")).first()[0] or 0
+        position.save(start, start)
         if rescore is not None:
-            rescore(backfill, -1)
-    followed = rescore_queue(spark, base, root, scoped_ids.select("_id").distinct(), rescore,
-                             min_token=start, max_files_per_trigger=max_files_per_trigger)
-    last = followed.agg(F.max("last_token")).first()[0]
-    if last is not None:
-        position.save(last + 1)
+            rescore(ids, -1, None)
+
+    def save_position(batch: DataFrame) -> None:
+        last = batch.agg(F.max("token")).first()[0]
+        if last is not None:
+            position.save(start, last + 1)
+
+    followed = rescore_queue(spark, base, root, ids, rescore, min_token=start, max_files_per_trigger=max_files_per_trigger,
+                             after_batch=save_position)
     change_ids = followed.select("_id", F.lit(True).alias("_c"))
-    if backfill is None:
+    if resume:
         return change_ids.select("_id", F.lit("change").alias("source"))
-    j = backfill.withColumn("_b", F.lit(True)).join(change_ids, "_id", "full")
+    j = ids.withColumn("_b", F.lit(True)).join(change_ids, "_id", "full")
     src = F.when(F.col("_b") & F.col("_c"), "both").when(F.col("_b"), "backfill").otherwise("change")
     return j.select("_id", src.alias("source"))
 
 
 def estimate_upsert_stream(spark: SparkSession, base: str, root: str, listing_ids: DataFrame | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the estimate store current from a stream of writes.
-
-    Each micro-batch appends its usable writes to the store's log under ``batch=<id>``
-    (a replay overwrites the same partition), and the current store is the latest
-    write per (id, target) over the log: an older write arriving late never replaces a
-    newer one, and replays change nothing."""
-    log = f"{root}/estimate_log"
+    """Keep the estimate table current from a stream of writes: each micro-batch upserts its
+    usable writes, and a late or replayed write never replaces a newer estimate."""
+    store = es.EstimateStore(spark, f"{root}/estimates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (es.usable_writes(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log))
+        store.upsert(batch if listing_ids is None else batch.join(listing_ids, "_id", "left_semi"))
 
     run_available(read_stream(spark, base, "estimate_writes", max_files_per_trigger), handle, f"{root}/_ck_est")
-    if not _exists(spark, log):
-        return spark.createDataFrame([], "_id string, target string, value double, acu double, _mt timestamp")
-    current = es.current_estimates(spark.read.parquet(log).drop("batch"), listing_ids)
-    return current.select("_id", "target", "value", "acu", "_mt")
+    return store.read()
 
 
 class Rescorer:
-    """Rescore queued listing ids and write the estimates back.
-
-    Each call fetches the current rows of the ids, scores them with the given models
-    (as in batch scoring) and writes the usable estimates to the estimate log under
-    ``batch=<id>``; a replayed batch overwrites its own partition. The log is the same
-    one the estimate upsert stream maintains, so the current store is its latest write
-    per (id, target)."""
-
-    def __init__(self, spark: SparkSession, listings: DataFrame, models: DataFrame, recipe, lookup: DataFrame,
-                 log_path: str):
-        self.spark, self.listings, self.models = spark, listings, models
-        self.recipe, self.lookup, self.log_path = recipe, lookup, log_path
+    """Score queued listings as they are after all changes so far and upsert the estimates."""
 
-    def __call__(self, ids: DataFrame, batch_id: int) -> None:
-        from parcelspark.plans import valuation as val
-        from parcelspark.targets import targets
+    def __init__(self, listings: DataFrame, scorer: sc.Scorer, store: es.EstimateStore):
+        self.listings, self.scorer, self.store = listings, scorer, store
 
+    def __call__(self, ids: DataFrame, batch_id: int, changes: DataFrame | None) -> None:
         rows = self.listings.join(ids, "_id", "left_semi").dropDuplicates(["_id"])
-        est = val.score(rows, self.models, self.recipe, self.lookup)
-        stored = F.create_map(*[x for t in targets().values() for x in (F.lit(t.name), F.lit(t.stored))])
-        writes = est.where(F.col("estimate") > 0).select(
-            F.xxhash64(F.lit(batch_id), "_id", "target").alias("write_id"), "_id",
-            F.try_element_at(stored, F.col("target")).alias("target"), F.col("estimate").alias("value"),
-            F.col("acu").cast("double").alias("acu"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.current_timestamp().alias("written_at"))
-        (es.usable_writes(writes).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(self.log_path))
-
-    def current(self) -> DataFrame:
-        """The estimate store: the latest usable write per (id, target)."""
-        if not _exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], "_id string, target string, value double, acu double, _mt timestamp")
-        return es.current_estimates(self.spark.read.parquet(self.log_path).drop("batch"))
+        if changes is not None:
+            rows = chg.apply_changes(rows, changes.join(ids, changes["documentKey._id"] == ids["_id"], "left_semi"))
+        self.store.upsert(es.as_writes(sc.score(rows, self.scorer), batch_id))
