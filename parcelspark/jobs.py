@@ -589,13 +589,16 @@ def _train(spark, base, cfg: val.TrainConfig, root: str) -> DataFrame:
 def train_valuation_models(spark, base, cfg: val.TrainConfig | None = None, out: str | None = None) -> DataFrame:
     """Train every target on every scoped leaf segment and add the models and their records to
     the folder ``out`` (default: a fresh one in the checkpoint root); returns the new records."""
-    saved = _train(spark, base, cfg or val.TrainConfig(), out or scratch_path(spark, "valuation"))
+    saved = _train(spark, base, cfg or val.TrainConfig(min_rows=10), out or scratch_path(spark, "valuation"))
     return saved.select("name", "segment", "n_train", "n_test", "accuracy", "x_cols", "ts")
 
 
 def train_segments(spark, base, target: str = "value", cfg: val.TrainConfig | None = None,
                    out: str | None = None) -> DataFrame:
-    saved = _train(spark, base, cfg or val.TrainConfig(names=(target,)), out or scratch_path(spark, f"segments-{target}"))
+    """Train one target on every scoped leaf segment and save the models as above. The default
+    window of eight years suits small tables; pass ``cfg`` for a shorter one."""
+    cfg = cfg or val.TrainConfig(names=(target,), span_days=2922)
+    saved = _train(spark, base, cfg, out or scratch_path(spark, f"segments-{target}"))
     return saved.select(F.col("name").alias("target"), "deal", "type", "prov", "area", "city", "n_train", "n_test", "accuracy")
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import changes as chg
 from parcelspark.operators import estimates as es
+from parcelspark.plans import scoring as sc
 from parcelspark.plans import valuation as val
+from parcelspark.schema import TABLES
+from parcelspark.session import cut_lineage
 from parcelspark.sources import tables as tb
 from parcelspark.streaming import feeds as fd
 from tests.conftest import data_dir
@@ -101,9 +104,67 @@ def test_models_beat_the_mean_on_a_planted_signal(spark):
     state = spark.createDataFrame([], "col string, label string, i int, cnt bigint")
     vocab = spark.createDataFrame([("heat", "-", "other")], "col string, raw string, token string")
     cfg = val.TrainConfig(names=("value",), min_rows=50, min_city_count=10, span_days=2922)
-    tm = val.train(df, state, vocab, None, cfg)
-    m = tm.models.first()
+    models = cut_lineage(val.train(df, state, vocab, None, cfg))
+    m = models.first()
     assert m["n_test"] == 135 and m["accuracy"] > 5000
+    assert len(m["x_cols"]) > 40 and abs(sum(m["importance"]) - 1) < 1e-9
+
+    # a second run into the same folder adds models and leaves the first ones usable
+    root = tempfile.mkdtemp(prefix="models-")
+    ids = [val.save_models(models, root).first()["model_id"] for _ in range(2)]
+    registry, weights = (tb.read_table(spark, root, n) for n in ("model_registry", "model_weights"))
+    assert sorted(r["model_id"] for r in registry.collect()) == sorted(set(ids))
+    lookup = spark.createDataFrame([], "prov string, city string, area string, count bigint")
+    for policy in ("latest", "best"):
+        scorer = sc.load_scorer(registry, None, weights, state, vocab, lookup, policy)
+        est = {r["_id"]: r["estimate"] for r in sc.score(df, scorer).collect()}
+        assert len(est) == 900
+        off = sum(abs(est[r["_id"]] - r["sp"]) for r in rows) / len(rows)
+        assert off < 40000
+    alone = sc.score(df.where("_id = 'P0007'"), scorer).first()
+    assert alone["estimate"] == est["P0007"]
+
+
+def _tree_scorer(spark):
+    """Two trees for the value of detached homes in Plantville: 300,000, and by floor area
+    0 or 50,000 or an absurd amount. The models are made up for the test."""
+    key = {"segment": "D.ON.Central.Plantville.S", "accuracy": 9000, "ts": None, "path": ""}
+    registry = spark.createDataFrame(
+        [{"model_id": 1, "name": "value", "model_name": "gbt", "x_cols": ["sqft_n"], "x_means": {"sqft_n": 1500.0}, **key}],
+        TABLES["model_registry"])
+    trees = spark.createDataFrame(
+        [(1, 0, 0, "", 0.0, -1, -1, 300000.0), (1, 1, 0, "sqft_n", 1000.0, 1, 2, 0.0), (1, 1, 1, "", 0.0, -1, -1, 0.0),
+         (1, 1, 2, "sqft_n", 5000.0, 3, 4, 0.0), (1, 1, 3, "", 0.0, -1, -1, 50400.0), (1, 1, 4, "", 0.0, -1, -1, 9e9)],
+        TABLES["model_trees"])
+    return sc.load_scorer(registry, trees, None, spark.createDataFrame([], TABLES["label_state"]),
+                          spark.createDataFrame([("heat", "-", "other")], TABLES["token_vocab"]),
+                          spark.createDataFrame([("ON", "Plantville", "Central", 9)], TABLES["area_lookup"]))
+
+
+def _home(i: str, **fields) -> dict:
+    return {"_id": i, "onD": 20230101, "prov": "ON", "city": "Plantville", "ptype": "r", "ptype2": ["Detached"],
+            "saletp": ["Sale"], "lp": 300000.0, **fields}
+
+
+def test_tree_models_score_by_hand_worked_paths(spark):
+    homes = [_home("a", sqft="1000"), _home("b", sqft="1001"), _home("c"), _home("d", sqft="9000"),
+             _home("e", sqft="900", saletp=["Lease"]), _home("f", sqft="900", city="Elsewhere")]
+    got = {r["_id"]: (r["target"], r["estimate"], r["acu"]) for r in sc.score(listings(spark, homes), _tree_scorer(spark)).collect()}
+    # c has no floor area and takes the model's mean; d is out of range; e and f have no model
+    assert got == {"a": ("value", 300000.0, 9000), "b": ("value", 350000.0, 9000), "c": ("value", 350000.0, 9000),
+                   "d": ("value", 0.0, 9000)}
+
+
+def test_changed_listing_is_scored_as_it_is_now(spark):
+    store = es.EstimateStore(spark, tempfile.mkdtemp(prefix="est-") + "/estimates")
+    rescore = fd.Rescorer(listings(spark, [_home("a", sqft="900"), _home("b", sqft="900")]), _tree_scorer(spark), store)
+    ids = spark.createDataFrame([("a",)], "_id string")
+    rescore(ids, 0, None)
+    assert [(r["_id"], r["value"]) for r in store.read().collect()] == [("a", 300000.0)]
+    change = spark.createDataFrame([(5, None, "update", ("a",), ({"sqft": "2000"}, []), None)], TABLES["listing_changes"])
+    for _ in range(2):
+        rescore(ids, 1, change)
+        assert [(r["_id"], r["value"]) for r in store.read().collect()] == [("a", 350000.0)]
 
 
 def test_rescored_ids_are_written_back(spark):
@@ -112,6 +173,6 @@ def test_rescored_ids_are_written_back(spark):
 
     tmp = tempfile.mkdtemp(prefix="rescore-")
     queue = jobs.rescore_stream(spark, data_dir(), root=tmp)
-    written = spark.read.parquet(os.path.join(tmp, "estimate_log"))
+    written = spark.read.parquet(os.path.join(tmp, "estimates"))
     assert written.count() > 0
     assert written.join(queue.select("_id"), "_id", "left_anti").count() == 0
