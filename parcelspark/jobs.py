@@ -588,8 +588,9 @@ def _train(spark, base, cfg: val.TrainConfig, root: str) -> DataFrame:
 
 def train_valuation_models(spark, base, cfg: val.TrainConfig | None = None, out: str | None = None) -> DataFrame:
     """Train every target on every scoped leaf segment and add the models and their records to
-    the folder ``out`` (default: a fresh one in the checkpoint root); returns the new records."""
-    saved = _train(spark, base, cfg or val.TrainConfig(min_rows=10), out or scratch_path(spark, "valuation"))
+    the folder ``out`` (default: a fresh one in the checkpoint root); returns the new records.
+    The default window of eight years suits small tables; ``TrainConfig()`` takes one year."""
+    saved = _train(spark, base, cfg or val.TrainConfig(span_days=2922), out or scratch_path(spark, "valuation"))
     return saved.select("name", "segment", "n_train", "n_test", "accuracy", "x_cols", "ts")
 
 
