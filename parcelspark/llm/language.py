@@ -1,25 +1,33 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-One four-letter model per language, all in one sorted array of hashed n-grams per order. A
-text belongs to the language in which its letters cost the least bits on average.
+One four-letter model per language, all in sorted arrays of n-grams per order. The models
+hold every n-gram of the texts; large ones are divided into parts by the letters that an
+n-gram's last letter follows. A text belongs to the language in which its letters cost the
+least bits on average.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.llm.storage import store
+
 ORDER = 4
-#: The most frequent n-grams that a language's model keeps; rarer ones are served by shorter n-grams.
-MODEL_GRAMS = 250_000
+#: Log probabilities of four-letter n-grams in one part of the models, about.
+PART_VALUES = 20_000_000
 #: Letters evaluated together.
 BLOCK_CHARS = 1 << 19
 _BLANK = 32
+#: One more than the greatest number of two letters.
+_PAIRS = 1 << 32
 
 
 def _letter_table() -> np.ndarray:
@@ -95,22 +103,26 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return found.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-class LanguageModels:
-    """Log probabilities per order: sorted n-gram codes and a row of values by language for each."""
+class ModelPart:
+    """Log probabilities per order: sorted n-gram codes and a row of values by language for each.
+
+    A part serves the n-grams whose last letter follows a pair of letters numbered from
+    ``first`` to below ``stop``, the later letter counting more. Their shorter contexts end in
+    the same letter, so a part needs of the shorter n-grams only those after its own letters.
+    """
 
-    def __init__(self, langs: list[str], counts: list[tuple[np.ndarray, np.ndarray]], discount: float = 0.75):
-        self.langs = langs
+    def __init__(self, langs: list[str], letters: list, pairs: list, grams: list, first: int = 0, stop: int = _PAIRS,
+                 discount: float = 0.75):
+        """Codes and counts by language: ``grams`` of four letters; ``pairs`` and ``letters`` by different letters before."""
+        self.langs, self.first, self.stop = langs, first, stop
         self.keys: list[np.ndarray] = []   # by order: sorted codes seen in any language
         self.logs: list[np.ndarray] = []   # their log probabilities in each language
         self.heads: list[np.ndarray] = []  # sorted codes of the contexts of each order
         self.backs: list[np.ndarray] = []  # log weight that a context leaves to the shorter one
         self.floor = -np.log(3000.0)       # a letter never seen
-        top = [(k.view(np.uint64), n.astype(float)) for k, n in counts]
-        levels = [top]
-        for order in range(ORDER - 1, 0, -1):  # lower orders count the different letters before an n-gram
-            mask = np.uint64((1 << 16 * order) - 1)
-            levels.append([np.unique(k & mask, return_counts=True) for k, _ in levels[-1]])
-        for order, level in enumerate(reversed(levels), 1):
+        triples = [np.unique(k & np.uint64((1 << 48) - 1), return_counts=True) for k, _ in grams]
+        levels = [letters, pairs, triples, grams]
+        for order, level in enumerate(levels, 1):
             shift = np.uint64(16)
             keys = np.unique(np.concatenate([k for k, _ in level])) if langs else np.zeros(0, np.uint64)
             heads = np.unique(keys >> shift)
@@ -153,29 +165,68 @@ class LanguageModels:
         return out
 
     def costs(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean cost in nats of a letter of each text in each language, and the number of letters."""
+        """Cost in nats of this part's letters of each text in each language, and the number of all its letters."""
         cost, sizes = [], []
         for gram, at in codes(texts):
-            logs = self.log_probabilities(gram)
+            if self.stop - self.first == _PAIRS:
+                logs = self.log_probabilities(gram)
+            else:
+                pair = (gram & np.uint64(0xFFFF0000)) | (gram >> np.uint64(32) & np.uint64(0xFFFF))
+                own = (pair >= self.first) & (pair < self.stop)
+                logs = np.zeros((len(gram), len(self.langs)), np.float32)
+                logs[own] = self.log_probabilities(gram[own])
             logs[at[:-1]] = 0
             sums = np.vstack([np.zeros(len(self.langs)), np.cumsum(logs, axis=0, dtype=np.float64)])
-            n = np.diff(at) - 1
-            cost.append(-(sums[at[1:]] - sums[at[:-1]]) / np.maximum(n, 1)[:, None])
-            sizes.append(n)
+            cost.append(sums[at[:-1]] - sums[at[1:]])
+            sizes.append(np.diff(at) - 1)
         return np.concatenate(cost), np.concatenate(sizes)
 
 
-def train_languages(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> LanguageModels:
-    """Fit one model per non-null ``lang`` on all whole texts of ``docs``.
+@dataclass
+class LanguageModels:
+    langs: list[str]
+    parts: list[Broadcast]  # of ModelPart
+
 
-    Counts cover all documents; the driver gets at most ``model_grams`` n-grams a language.
+def _by_language(rows: DataFrame, langs: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted codes and their counts for each language."""
+    groups = dict(list(rows.select("lang", "gram", "n").toArrow().to_pandas().groupby("lang")))
+    out = []
+    for lang in langs:
+        keys, n = (groups[lang][c].to_numpy(np.int64) if lang in groups else np.zeros(0, np.int64) for c in ("gram", "n"))
+        order = np.argsort(keys.view(np.uint64))
+        out.append((keys.view(np.uint64)[order], n[order]))
+    return out
+
+
+def train_languages(docs: DataFrame, part_values: int = PART_VALUES) -> LanguageModels:
+    """Fit one model per non-null ``lang`` on all n-grams of all whole texts of ``docs``.
+
+    Counts are made and kept as tables. The driver reads them in parts of about ``part_values``
+    log probabilities, and holds one part at a time, however many n-grams there are.
     """
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = (count_grams(docs).withColumn("_rank", F.row_number().over(frequent))
-            .filter(F.col("_rank") <= model_grams).select("lang", "gram", "n").toPandas())
-    groups = {lang: g.sort_values("gram") for lang, g in kept.groupby("lang")}
-    langs = sorted(groups)
-    return LanguageModels(langs, [(groups[x]["gram"].to_numpy(np.int64), groups[x]["n"].to_numpy()) for x in langs])
+    def shorter(rows: DataFrame, order: int) -> DataFrame:
+        """Last letters of n-grams, with the number of different letters before."""
+        last = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1)).alias("gram")
+        return rows.groupBy("lang", last).agg(F.count(F.lit(1)).alias("n"))
+
+    def letter(back: int) -> Column:
+        return F.shiftright("gram", 16 * back).bitwiseAND(F.lit(0xFFFF))
+
+    grams = store(count_grams(docs), "language-grams")
+    pairs = store(shorter(shorter(grams, 3), 2), "language-pairs")
+    sizes = {r["lang"]: r["count"] for r in grams.groupBy("lang").count().collect()}
+    langs = sorted(sizes)
+    letters = _by_language(shorter(pairs, 1), langs)
+    context, n = F.shiftleft(letter(1), 16).bitwiseOR(letter(2)), -(-sum(sizes.values()) * len(langs) // part_values)
+    cuts = grams.agg(F.percentile_approx(context, [i / n for i in range(1, n)])).first()[0] if n > 1 else []
+    edges, parts = sorted({0, *cuts, _PAIRS}), []
+    for first, stop in zip(edges, edges[1:]):
+        own = grams.filter((context >= first) & (context < stop))
+        near = pairs.filter(letter(1).between(first >> 16, stop - 1 >> 16))
+        part = ModelPart(langs, letters, _by_language(near, langs), _by_language(own, langs), first, stop)
+        parts.append(docs.sparkSession.sparkContext.broadcast(part))
+    return LanguageModels(langs, parts)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, reject_cost: float | None = None) -> DataFrame:
@@ -184,33 +235,34 @@ def identify_language(docs: DataFrame, models: LanguageModels, reject_cost: floa
     The score is the posterior of the chosen language, judged as if a text had at most 40
     letters, so that long texts do not all score 1. Null texts, texts without letters and,
     with ``reject_cost``, texts that cost more in every language are ``und`` with score 0.
+    ``doc_id`` must be unique.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        langs = np.array([*own.langs, "und"], dtype=object)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                texts = part.column(1).to_pylist()
-                cost, n = own.costs(texts)
-                none = np.array([not any(map(str.isalpha, t or "")) for t in texts])
-                if own.langs:
-                    best = cost.argmin(axis=1)
-                    least = cost[np.arange(len(cost)), best]
-                    score = 1 / np.exp((least[:, None] - cost) * np.minimum(n, 40)[:, None]).sum(axis=1)
-                else:
-                    best, least, score, none = *np.zeros((3, len(texts))), np.ones(len(texts), bool)
-                if reject_cost is not None:
-                    none |= least > reject_cost
-                best = np.where(none, len(own.langs), best).astype(int)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(langs[best], pa.string()), pa.array(np.where(none, 0.0, score)),
-                     pa.array(least.astype(float))], names=["doc_id", "lang_pred", "score", "cost"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(identify, "doc_id long, lang_pred string, score double, cost double"))
+    def part_costs(part: Broadcast) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 1000):
+                    rows = batch.slice(at, 1000)
+                    texts = rows.column(1).to_pylist()
+                    cost, n = part.value.costs(texts)
+                    ends = np.arange(len(texts) + 1, dtype=np.int32) * cost.shape[1]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(cost.ravel())), pa.array(n.astype(np.int64)),
+                         pa.array([any(map(str.isalpha, t or "")) for t in texts])], names=["doc_id", "costs", "n", "spelt"])
+
+        return (docs.select(F.col("doc_id").cast("long"), "text")
+                .mapInArrow(add_up, "doc_id long, costs array<double>, n long, spelt boolean"))
+
+    found = reduce(DataFrame.unionAll, map(part_costs, models.parts))
+    if len(models.parts) > 1:
+        sums = F.array(*[F.sum(F.get("costs", F.lit(i))) for i in range(len(models.langs))])
+        found = found.groupBy("doc_id").agg(sums.alias("costs"), F.max("n").alias("n"), F.max("spelt").alias("spelt"))
+    langs, cost = F.array(*map(F.lit, models.langs)).cast("array<string>"), F.col("cost")
+    found = (found.withColumn("costs", F.transform("costs", lambda c: c / F.greatest("n", F.lit(1))))
+             .withColumn("cost", F.coalesce(F.array_min("costs"), F.lit(0.0))))
+    known = F.col("spelt") & (F.size("costs") > 0) & (F.lit(True) if reject_cost is None else cost <= reject_cost)
+    odds = F.aggregate("costs", F.lit(0.0), lambda a, c: a + F.exp((cost - c) * F.least("n", F.lit(40))))
+    return found.select("doc_id", F.when(known, F.get(langs, F.array_position("costs", cost).cast("int") - 1)).otherwise("und").alias("lang_pred"),
+                        F.when(known, 1 / odds).otherwise(0.0).alias("score"), "cost")
 
 
 def rejection_cost(docs: DataFrame, models: LanguageModels, share: float = 0.999) -> float:

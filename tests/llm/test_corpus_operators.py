@@ -5,10 +5,12 @@ All texts, insults, addresses and card numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +151,40 @@ def test_language_models_learn_letters(spark):
     assert far.first()["lang_pred"] == "und"
 
 
+def kneser_ney_cost(text, query):
+    """Nats a letter of a query in the model of one text, from counts of all its n-grams."""
+    grams = lambda t: ["".join(g) for g in zip("   " + t, "  " + t + " ", " " + t + " ", t + " ")]
+    levels = {4: Counter(grams(text))}
+    for order in (3, 2, 1):
+        levels[order] = Counter(g[1:] for g in levels[order + 1])
+    total, kinds = Counter(), Counter()
+    for order, level in levels.items():
+        for g, n in level.items():
+            total[order, g[:-1]] += n
+            kinds[order, g[:-1]] += 1
+
+    def share(g):
+        if not g:
+            return 1 / 3000
+        all_ = total[len(g), g[:-1]]
+        return (max(levels[len(g)][g] - 0.75, 0) + 0.75 * kinds[len(g), g[:-1]] * share(g[1:])) / all_ if all_ else share(g[1:])
+
+    return -sum(math.log(share(g)) for g in grams(query)) / (len(query) + 1)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_language_models_hold_every_n_gram(spark, parts):
+    r = random.Random(20)
+    text = "".join(chr(0x4E00 + r.randrange(3000)) if r.random() < 0.9 else " " for _ in range(400_000))
+    text = re.sub(" +", " ", text).strip()
+    docs = spark.createDataFrame([(1, text, "zh"), (2, "maple and oak", "en")], "doc_id long, text string, lang string")
+    models = language.train_languages(docs, **({"part_values": 120_000} if parts > 1 else {}))
+    assert len(models.parts) >= parts
+    for query in (text[200_000:200_300].strip(), text[5:90].strip() + text[300:350].strip()):
+        got = language.identify_language(spark.createDataFrame([(1, query)], "doc_id long, text string"), models).first()
+        assert got["lang_pred"] == "zh" and got["cost"] == pytest.approx(kneser_ney_cost(text, query), rel=1e-4)
+
+
 def brute_overlap(texts, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     out = {}
