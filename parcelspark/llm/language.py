@@ -267,5 +267,9 @@ def identify_language(docs: DataFrame, models: LanguageModels, reject_cost: floa
 
 def rejection_cost(docs: DataFrame, models: LanguageModels, share: float = 0.999) -> float:
     """Cost that ``share`` of the texts with letters in a known language stay below."""
-    rows = identify_language(docs.filter("lang is not null"), models).filter("lang_pred <> 'und'")
-    return float(rows.agg(F.percentile_approx("cost", share)).first()[0] or 0.0)
+    return cost_limit(identify_language(docs.filter("lang is not null"), models), share)
+
+
+def cost_limit(found: DataFrame, share: float = 0.999) -> float:
+    """Cost that ``share`` of the identified texts stay below."""
+    return float(found.filter("lang_pred <> 'und'").agg(F.percentile_approx("cost", share)).first()[0] or 0.0)

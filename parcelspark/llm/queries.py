@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm import decontaminate, jaccard, language, packing, quality, sanitize, shards, tokenfiles, toxicity, vptree
 from parcelspark.llm.labelled import fold
+from parcelspark.llm.storage import store
 from parcelspark.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -68,11 +69,18 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
-    """Language of every document; one document in four is held out of the models."""
+    """Language of every document; one document in four is held out of the models.
+
+    ``lang_pred`` is the nearest learned language. ``rejected`` marks texts that fit it worse
+    than nearly all texts the models have learned from, and texts without letters.
+    """
     docs, held = _table(spark, base, "documents"), fold(4) == 2
     models = language.train_languages(docs.filter(~held))
-    return (language.identify_language(docs, models)
-            .select("doc_id", held.alias("held_out"), "lang_pred", "score", "cost"))
+    found = store(language.identify_language(docs, models), "languages")
+    learned = docs.filter(~held & F.col("lang").isNotNull()).select("doc_id")
+    limit = language.cost_limit(found.join(learned, "doc_id", "left_semi"))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "cost",
+                        ((F.col("lang_pred") == "und") | (F.col("cost") > limit)).alias("rejected"))
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from parcelspark.llm import (decontaminate, jaccard, language, packing, quality, sanitize, shards, tokenfiles, toxicity,
+from parcelspark.llm import (decontaminate, jaccard, language, packing, quality, queries, sanitize, shards, tokenfiles, toxicity,
                              vptree)
 from parcelspark.llm.graphs import components
 from parcelspark.session import scratch_path
@@ -185,6 +185,18 @@ def test_language_models_hold_every_n_gram(spark, parts):
         assert got["lang_pred"] == "zh" and got["cost"] == pytest.approx(kneser_ney_cost(text, query), rel=1e-4)
 
 
+def test_texts_outside_the_learned_languages_are_marked(spark):
+    r = random.Random(21)
+    make = lambda parts: " ".join("".join(r.choice(parts) for _ in range(3)) for _ in range(30))
+    rows = [(i, make(["ka", "ro", "mi"]) if i % 2 else make(["sch", "ung", "ä"]), ["de", "ja"][i % 2]) for i in range(80)]
+    rows += [(i, make(["xq", "wv", "jz"]), None) for i in range(80, 90)]
+    base = scratch_path(spark, "test-languages")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{base}/documents.parquet")
+    got = {x["doc_id"]: x for x in queries.document_languages(spark, base).collect()}
+    assert all(got[i]["rejected"] and got[i]["lang_pred"] in ("de", "ja") for i in range(80, 90))
+    assert sum(got[i]["rejected"] for i in range(80)) <= 8
+
+
 def brute_overlap(texts, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     out = {}
