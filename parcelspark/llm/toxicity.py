@@ -3,7 +3,9 @@
 The kernel of two words sums over their common subsequences of three letters, each
 weighted down for every letter it skips, so "idiot", "i-d-i-o-t" and "idioxt" stay close. A
 text is described by its best kernel value with each of a few landmark words, which the
-labelled texts supply, mapped by the Nyström method into the kernel's feature space.
+labelled texts supply, mapped by the Nyström method into the kernel's feature space. In short
+words one more letter breaks most subsequences of three, so words that hold all letters of a
+landmark in order also count by the one subsequence of the landmark's full length.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ LANDMARKS = 96
 DECAY = 0.8
 #: A subsequence of three letters spans at most so many.
 SPAN = 6
-#: Kernel values below this are those of unrelated words and count as 0.
+#: Values of the three-letter kernel below this are those of unrelated words and count as 0.
 FLOOR = 0.65
+#: Letters that a word may have besides all those of a landmark, in order.
+MORE_LETTERS = 3
+#: Weight of each of these; all letters agree, so it is lost more slowly than in subsequences of three.
+MORE_DECAY = 0.9
 #: Weight of the squared norm in the support vector machine.
 RIDGE = 1.0
 #: Longer words are cut into overlapping windows of this length.
@@ -87,6 +93,11 @@ def subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return both >> 15, both & 0x7FFF, np.bincount(where, np.concatenate(weights), len(both))
 
 
+def _letter_sets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of letters of each word, and the set of its letters as bits."""
+    return np.count_nonzero(codes, axis=1), np.bitwise_or.reduce(np.int64(1) << codes.astype(np.int64), axis=1)
+
+
 class Landmarks:
     """Landmark words with their normalised subsequence weights."""
 
@@ -96,6 +107,24 @@ class Landmarks:
         row, code, weight = subsequences(words)
         self.table[code, row] = weight / np.sqrt(np.bincount(row, weight ** 2, len(words)))[row]
         self.most = self.table.max(axis=1, initial=0)
+        self.codes = _codes(words)
+        self.sizes, self.kinds = _letter_sets(self.codes)
+
+    def whole(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word, landmark, value) where a word has all letters of a landmark in order and a few more.
+
+        Landmarks of three letters are left to the three-letter kernel.
+        """
+        codes = _codes(words)
+        sizes, kinds = _letter_sets(codes)
+        more = sizes[:, None] - self.sizes
+        row, mark = np.nonzero((more > 0) & (more <= MORE_LETTERS) & (self.sizes > 3) & (kinds[:, None] & self.kinds == self.kinds))
+        met = np.zeros(len(row), dtype=np.int64)
+        for at in range(codes.shape[1] - SPAN):
+            met += (codes[row, at] == self.codes[mark, met]) & (met < self.sizes[mark])
+        full = met == self.sizes[mark]
+        row, mark = row[full], mark[full]
+        return row, mark, MORE_DECAY ** more[row, mark]
 
     def near(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words close to any landmark, and their kernel with each landmark.
@@ -107,7 +136,10 @@ class Landmarks:
         for code, w in _triples(words):
             most += w * self.most[code].sum(axis=1)
             least_norm += w * w * np.count_nonzero(code, axis=1)
-        few = np.flatnonzero(most >= FLOOR * np.sqrt(least_norm))
+        whole, mark, value = self.whole(words)
+        close = most >= FLOOR * np.sqrt(least_norm)
+        close[whole] = True
+        few = np.flatnonzero(close)
         if not len(few):
             return few, np.zeros((0, len(self.words)), np.float32)
         row, code, weight = subsequences([words[i] for i in few])
@@ -115,6 +147,8 @@ class Landmarks:
         np.add.at(out, row, self.table[code] * weight[:, None])
         out /= np.sqrt(np.bincount(row, weight ** 2, len(few)))[:, None]
         out[out < FLOOR] = 0
+        at = np.searchsorted(few, whole), mark
+        out[at] = np.maximum(out[at], value)
         return few, out.astype(np.float32)
 
 

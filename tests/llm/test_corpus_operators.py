@@ -125,6 +125,16 @@ def test_toxicity_tolerates_gaps_and_inserted_letters():
     assert 0 <= alone.scores(["text"])[0] <= 1
 
 
+def test_toxicity_tolerates_inserted_letters_in_short_insults():
+    plain = sentences(400, 12, 22)
+    texts = [t + " you " + ["scum", "loser", "idiot"][i % 3] if i % 4 == 0 else t + " you" for i, t in enumerate(plain)]
+    model = toxicity.fit_svm(texts, np.array([float(i % 4 == 0) for i in range(400)]))
+    bad = ["scuxm", "sxcum", "sxcuxm", "loxser", "lxoxser", "idixot", "ixdixot", "youidiot"]
+    good = ["document", "focus", "scuba", "observe", "period", "audio", "idiom"]
+    assert (model.scores([f"maple {w} oak" for w in bad]) >= 0.5).all()
+    assert (model.scores([f"maple {w} oak" for w in good]) < 0.5).all()
+
+
 def test_quality_model_separates_symbols_from_prose(spark):
     texts = sentences(120, 15, 7)
     texts = [t.replace(" ", "%% ") if i % 2 else t for i, t in enumerate(texts)]
