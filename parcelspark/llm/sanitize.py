@@ -24,9 +24,7 @@ PATTERNS = {
 }
 #: A cheap sign without which a pattern cannot match.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: Words on each side of a value that are its company.
-CONTEXT = 8
-#: Different surroundings in which a word must have met a value before it is judged.
+#: Different texts in which a word must have met a value before it is judged.
 LEAST_MEETINGS = 3
 #: Part of a value's information that a word may tell.
 DISCLOSURE = 0.8
@@ -70,15 +68,26 @@ _CHECKS = {
 }
 
 
-def _near(text: Column, span: Column) -> Column:
-    """The words within 200 characters of a span, CONTEXT on each side at most."""
-    words = lambda part: F.filter(F.split(part, _GAPS), lambda w: w != "")
-    before = F.substring(text, F.greatest(span["start"] - 199, F.lit(1)), F.least(span["start"], F.lit(200)))
-    return F.concat(F.slice(F.reverse(words(before)), 1, CONTEXT), F.slice(words(F.substring(text, span["stop"] + 1, F.lit(200))), 1, CONTEXT))
+def hide(text: Column, spans: Column, label: str | None = None) -> Column:
+    """The text with each span replaced by ``label`` or its kind in brackets; overlapping spans merge into the first."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    labels = F.array(*[F.lit(f"[{k.upper()}]" if label is None else label) for k in KINDS])
+
+    def cut(state: Column, span: Column) -> Column:
+        fresh = span["start"] >= state["at"]
+        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
+                        F.when(fresh, F.concat(state["out"], between, F.get(labels, span["kind"]))).otherwise(state["out"]).alias("out"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(
+        spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
 
 
 def find_values(docs: DataFrame) -> DataFrame:
-    """Documents that hold e-mail, IP, card or phone numbers: ``doc_id``, ``spans`` and the words ``near`` each."""
+    """Documents that hold e-mail, IP, card or phone numbers: ``doc_id`` and ``spans``.
+
+    ``words`` are the different words outside of these; ``copy`` is the same for equal texts.
+    """
     text, columns = F.col("text"), []
     for kind, pattern in PATTERNS.items():
         check, spans = _CHECKS[kind], _spans(text, pattern, KINDS.index(kind))
@@ -86,31 +95,32 @@ def find_values(docs: DataFrame) -> DataFrame:
             spans = F.filter(spans, lambda s: check(s["value"]))
         columns.append(F.when(text.rlike(SIGNS[kind]), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,stop:int,value:string>>")))
     return (docs.select("doc_id", "text", F.array_sort(F.concat(*columns)).alias("spans")).filter(F.size("spans") > 0)
-            .select("doc_id", "spans", F.transform("spans", lambda s: _near(text, s)).alias("near")))
+            .select("doc_id", "spans", F.xxhash64(text).alias("copy"), F.array_distinct(F.split(hide(text, F.col("spans"), " "), _GAPS)).alias("words")))
 
 
 def disclosing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs (``value``, ``term``) in which the term tells too much about the value.
 
     With N texts, a value in n(v) of them, a term in n(t) and both in n(v, t), the term tells
-    log(N n(v,t) / (n(v) n(t))) of the log(N / n(v)) that there is to know. Only words near the
-    value count as met, and meetings in the same surroundings count once, so copies of one
-    text prove nothing. Term counts cover every document.
+    log(N n(v,t) / (n(v) n(t))) of the log(N / n(v)) that there is to know. All words of a text
+    count as met, wherever they stand. Copies of one text prove nothing, so a pair must meet
+    in several different texts; values that are in fewer are left out before words are paired.
     """
-    met = (values.select("doc_id", F.explode(F.arrays_zip("spans.value", "near")).alias("m"))
-           .select("doc_id", F.col("m.value").alias("value"), F.col("m.near").alias("near")))
-    pairs = (met.select("doc_id", "value", F.xxhash64("near").alias("place"), F.explode(F.array_distinct("near")).alias("term"))
-             .filter(F.length("term") > 2).groupBy("value", "term")
-             .agg(F.approx_count_distinct("place").alias("places"), F.approx_count_distinct("doc_id").alias("both"))
-             .filter(F.col("places") >= LEAST_MEETINGS))
+    met = values.select("copy", "words", F.explode(F.array_distinct("spans.value")).alias("value"))
+    known_values = store(met.groupBy("value", "copy").agg(F.count(F.lit(1)).alias("n"))
+                         .groupBy("value").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("with_value"))
+                         .filter(F.col("texts") >= LEAST_MEETINGS).drop("texts"), "value-counts")
+    pairs = (met.join(known_values.select("value"), "value").select("value", "copy", F.explode("words").alias("term"))
+             .filter("term <> ''").groupBy("value", "term", "copy").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"))
+             .filter(F.col("texts") >= LEAST_MEETINGS))
     pairs = store(pairs, "value-terms")
     with_term = (docs.select(F.explode(F.array_distinct(F.transform(F.split("text", _GAPS), lambda w: F.xxhash64(w)))).alias("key"))
                  .groupBy("key").agg(F.count(F.lit(1)).alias("with_term")))
-    with_value = met.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     texts = F.lit(float(docs.count()))
     known = F.log(texts / F.col("with_value"))
     told = F.log(texts * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    return (pairs.withColumn("key", F.xxhash64("term")).join(with_term, "key").join(with_value, "value")
+    return (pairs.withColumn("key", F.xxhash64("term")).join(with_term, "key").join(known_values, "value")
             .filter((known > 0) & (told >= DISCLOSURE * known)).select("value", "term"))
 
 
@@ -128,25 +138,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     words = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.concat_ws("|", "terms"), F.lit(r")(?![\p{L}\p{N}])"))
     more = docs.join(told, "doc_id").select("doc_id", _spans(F.col("text"), words, KINDS.index("term")).alias("more"))
     none = F.array().cast("array<struct<start:int,kind:int,stop:int,value:string>>")
-    return (docs.select("doc_id").join(values.drop("near"), "doc_id", "left").join(more, "doc_id", "left")
+    return (docs.select("doc_id").join(values.select("doc_id", "spans"), "doc_id", "left").join(more, "doc_id", "left")
             .select("doc_id", F.array_sort(F.concat(F.coalesce("spans", none), F.coalesce("more", none))).alias("spans")))
 
 
-def hide(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans merge into the first."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], between, F.get(labels, span["kind"]))).otherwise(state["out"]).alias("out"))
-
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
-
-
 def sanitize(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; other columns and rows stay."""
     found = find_personal_data(docs).filter(F.size("spans") > 0).withColumnRenamed("spans", "_spans")

@@ -260,6 +260,18 @@ def test_words_that_disclose_a_value_are_hidden(spark):
     assert all(not spans[i] for i in range(12, 412))
 
 
+def test_names_far_from_a_value_and_in_a_repeated_footer_are_hidden(spark):
+    footer = "Sincerely yours Quibbleton of the old oak and pine office by the elm and fir lane, or write to q@mail.test any day"
+    texts = [f"{t} {footer}" for t in sentences(12, 20, 23)]                                     # one footer, different texts
+    texts += [f"王伟 {t} w@mail.test" for t in sentences(12, 60, 24)]                            # a short name far away
+    texts += ["Snodgrass maple s@mail.test"] * 12                                                # copies of one text
+    spans = {r["doc_id"]: {s["value"] for s in r["spans"]} for r in sanitize.find_personal_data(table(spark, texts + sentences(400, 12, 25))).collect()}
+    assert all("Quibbleton" in spans[i] for i in range(12))
+    assert all(spans[i] == {"王伟", "w@mail.test"} for i in range(12, 24))
+    assert all(spans[i] == {"s@mail.test"} for i in range(24, 36))
+    assert all(not spans[i] for i in range(36, 436))
+
+
 def test_word_table_gives_the_tokenizers_ids(tokenizer):
     from parcelspark.llm.bpe import TextEncoder
 
