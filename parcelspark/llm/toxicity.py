@@ -101,8 +101,10 @@ def _letter_sets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Landmarks:
     """Landmark words with their normalised subsequence weights."""
 
-    def __init__(self, words: Sequence[str]):
+    def __init__(self, words: Sequence[str], strict: Sequence[str] = ()):
+        """Only the three-letter kernel counts for ``strict`` landmarks."""
         self.words = list(words)
+        self.loose = np.array([len(w) > 3 and w not in strict for w in words], dtype=bool)
         self.table = np.zeros((1 << 15, len(words)), dtype=np.float32)
         row, code, weight = subsequences(words)
         self.table[code, row] = weight / np.sqrt(np.bincount(row, weight ** 2, len(words)))[row]
@@ -118,7 +120,7 @@ class Landmarks:
         codes = _codes(words)
         sizes, kinds = _letter_sets(codes)
         more = sizes[:, None] - self.sizes
-        row, mark = np.nonzero((more > 0) & (more <= MORE_LETTERS) & (self.sizes > 3) & (kinds[:, None] & self.kinds == self.kinds))
+        row, mark = np.nonzero((more > 0) & (more <= MORE_LETTERS) & self.loose & (kinds[:, None] & self.kinds == self.kinds))
         met = np.zeros(len(row), dtype=np.int64)
         for at in range(codes.shape[1] - SPAN):
             met += (codes[row, at] == self.codes[mark, met]) & (met < self.sizes[mark])
@@ -159,10 +161,11 @@ class ToxicityModel:
     bias: float
     slope: float
     offset: float
+    strict: Sequence[str] = ()  # landmarks whose letters clean texts' words hold in order, too
 
     def __post_init__(self) -> None:
         self._known: dict[str, np.ndarray | None] = {}
-        self._near = Landmarks(self.landmarks) if self.landmarks else None
+        self._near = Landmarks(self.landmarks, self.strict) if self.landmarks else None
 
     def features(self, texts: Sequence[str | None]) -> np.ndarray:
         """Best, then second best kernel value of each text's distinct words with each landmark.
@@ -216,10 +219,25 @@ def choose_landmarks(texts: Sequence[str], labels: np.ndarray, n: int) -> list[s
     return sorted((w for w in scores if scores[w] >= least), key=lambda w: (-scores[w], w))[:n]
 
 
+def strict_landmarks(texts: Sequence[str], labels: np.ndarray, found: Sequence[str]) -> list[str]:
+    """Landmarks whose letters stand in order, with a few more, in words of at least three clean texts."""
+    counts = Counter()
+    for text, label in zip(texts, labels):
+        if not label:
+            counts.update({c for w in text_words(text) if 3 < len(c := letters(w)) <= WINDOW})
+    words, uses, near = list(counts), np.zeros(len(found)), Landmarks(found)
+    for at in range(0, len(words), 20_000):
+        row, mark, _ = near.whole(words[at: at + 20_000])
+        np.add.at(uses, mark, [counts[words[at + i]] for i in row])
+    return [w for w, n in zip(found, uses) if n >= 3]
+
+
 def fit_svm(texts: Sequence[str], labels: np.ndarray, n_landmarks: int = LANDMARKS) -> ToxicityModel:
     """Choose landmarks, map their kernel values by Nyström and fit a squared-hinge SVM with a logistic output."""
     found = choose_landmarks(texts, labels, n_landmarks)
-    model = ToxicityModel(found, np.zeros(2 * len(found)), 0.0, 0.0, float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))) if len(labels) else 0.0)
+    strict = strict_landmarks(texts, labels, found) if found else []
+    model = ToxicityModel(found, np.zeros(2 * len(found)), 0.0, 0.0,
+                          float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))) if len(labels) else 0.0, strict)
     if not found or labels.min() == labels.max():
         return model
     gram = np.zeros((len(found), len(found)))
@@ -254,7 +272,7 @@ def fit_svm(texts: Sequence[str], labels: np.ndarray, n_landmarks: int = LANDMAR
         if np.abs(step).max() <= 1e-7:
             break
     a, b = ab
-    return ToxicityModel(found, nystroem @ w[:-1], float(w[-1]), float(a), float(b))
+    return ToxicityModel(found, nystroem @ w[:-1], float(w[-1]), float(a), float(b), strict)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> ToxicityModel:
@@ -268,14 +286,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
         rows = pd.concat(parts).sort_values("doc_id") if parts else pd.DataFrame({"text": [], "label": []})
         m = fit_svm(rows["text"].tolist(), rows["label"].to_numpy(float))
         yield pd.DataFrame({"landmarks": [m.landmarks], "weights": [m.weights.tolist()], "bias": [m.bias],
-                            "slope": [m.slope], "offset": [m.offset]})
+                            "slope": [m.slope], "offset": [m.offset], "strict": [list(m.strict)]})
 
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     m = sample.coalesce(1).mapInPandas(
-        fit, "landmarks array<string>, weights array<double>, bias double, slope double, offset double").first()
+        fit, "landmarks array<string>, weights array<double>, bias double, slope double, offset double, strict array<string>").first()
     if m is None:  # no labelled rows at all
         return fit_svm([], np.array([]))
-    return ToxicityModel(m["landmarks"], np.array(m["weights"]), m["bias"], m["slope"], m["offset"])
+    return ToxicityModel(m["landmarks"], np.array(m["weights"]), m["bias"], m["slope"], m["offset"], m["strict"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
