@@ -78,7 +78,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS
         yield pd.DataFrame({"weights": [weights.tobytes()]})
 
     sample = labelled_sample(docs, labels, "quality", max_rows)
-    fitted = sample.coalesce(1).mapInPandas(fit, "weights binary").first()
+    fitted = sample.repartition(1).mapInPandas(fit, "weights binary").first()
     return np.frombuffer(fitted["weights"], dtype=np.float32) if fitted else np.zeros((1 << BITS) + 1, np.float32)
 
 

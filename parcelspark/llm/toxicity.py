@@ -289,7 +289,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
                             "slope": [m.slope], "offset": [m.offset], "strict": [list(m.strict)]})
 
     sample = labelled_sample(docs, labels, "toxic", max_rows)
-    m = sample.coalesce(1).mapInPandas(
+    m = sample.repartition(1).mapInPandas(
         fit, "landmarks array<string>, weights array<double>, bias double, slope double, offset double, strict array<string>").first()
     if m is None:  # no labelled rows at all
         return fit_svm([], np.array([]))

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from parcelspark.llm import (decontaminate, jaccard, language, packing, quality, queries, sanitize, shards, tokenfiles, toxicity,
@@ -147,6 +148,21 @@ def test_quality_model_separates_symbols_from_prose(spark):
     assert {r["score"] for r in quality.score_quality(docs, blank).collect()} == {0.5}
 
 
+def test_training_reads_the_documents_in_many_tasks(spark):
+    def read(frames):  # the texts tell which task read them
+        insult = TaskContext.get().partitionId() < 2
+        for f in frames:
+            yield f.assign(text="you numbskull" if insult else "alder birch").rename(columns={"id": "doc_id"})
+
+    docs = spark.range(0, 80, numPartitions=4).mapInPandas(read, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40), int(i < 40)) for i in range(80)], "doc_id long, quality int, toxic int")
+    new = table(spark, ["you numbskull", "alder birch"])
+    for scored in (quality.score_quality(new, quality.train_quality(docs, labels)),
+                   toxicity.score_toxicity(new, toxicity.train_toxicity(docs, labels))):
+        insult, plain = [r["score"] for r in scored.orderBy("doc_id").collect()]
+        assert insult > 0.5 > plain
+
+
 def test_language_models_learn_letters(spark):
     r = random.Random(8)
     make = lambda parts: " ".join("".join(r.choice(parts) for _ in range(3)) for _ in range(30))
