@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm import decontaminate, jaccard, language, packing, quality, sanitize, shards, tokenfiles, toxicity, vptree
+from parcelspark.llm import decontaminate, jaccard, language, packing, quality, sanitize, secrets, shards, tokenfiles, toxicity, vptree
 from parcelspark.llm.labelled import fold
 from parcelspark.llm.storage import store
 from parcelspark.session import scratch_path
@@ -92,15 +93,23 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
                          (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def _span_report(found: DataFrame, kinds: Sequence[str], counted: int) -> DataFrame:
+    """Count the spans of the first ``counted`` kinds, digest these, and list all as kind:start:stop."""
+    spans, names = F.col("spans"), F.array(*map(F.lit, kinds))
+
+    def joined(some: Column) -> Column:
+        return F.concat_ws(",", F.transform(some, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])))
+
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds[:counted])]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s["kind"] < counted)), 256).alias("base_sha256"),
+                        joined(spans).alias("spans"))
+
+
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data of every document: counts per kind, all spans, and a digest of the spans found by pattern."""
-    spans, base_kinds = F.col("spans"), sanitize.KINDS[:4]
-    names = F.array(*map(F.lit, sanitize.KINDS))
+    return _span_report(sanitize.find_personal_data(_table(spark, base, "documents")), sanitize.KINDS, 4)
 
-    def joined(found: Column) -> Column:
-        return F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])))
 
-    counts = [F.size(F.filter(spans, lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(base_kinds)]
-    return (sanitize.find_personal_data(_table(spark, base, "documents"))
-            .select("doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
-                    joined(spans).alias("spans")))
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Passwords, keys and tokens of every document: counts of the general kinds, their digest, and all spans."""
+    return _span_report(secrets.find_secrets(_table(spark, base, "documents")), [r.kind for r in secrets.RULES], 3)
