@@ -583,7 +583,7 @@ def output_bounds(spark, base, min_rows: int = 200) -> DataFrame:
 def _train(spark, base, cfg: val.TrainConfig, root: str) -> DataFrame:
     label_state, vocab, scopes = _state(spark, base)
     lookup = tb.small_table(tb.read_table(spark, base, "area_lookup"))
-    return val.save_models(val.train(_distinct(spark, base), label_state, vocab, scopes, cfg, lookup), root)
+    return val.save_models(*val.train(_distinct(spark, base), label_state, vocab, scopes, cfg, lookup), root)
 
 
 def train_valuation_models(spark, base, cfg: val.TrainConfig | None = None, out: str | None = None) -> DataFrame:
@@ -621,7 +621,7 @@ def tune_window(spark, base, target: str = "value") -> DataFrame:
     return val.tune_window(_table(spark, base, cfg), target, cfg)
 
 
-def tune_params(spark, base, target: str = "value", grid=(0.001, 0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+def tune_params(spark, base, target: str = "value", grid=val.GRID) -> DataFrame:
     cfg = val.TrainConfig(names=(target,), span_days=0)
     return val.tune_params(_table(spark, base, cfg), target, cfg, grid)
 

@@ -104,19 +104,19 @@ def test_models_beat_the_mean_on_a_planted_signal(spark):
     state = spark.createDataFrame([], "col string, label string, i int, cnt bigint")
     vocab = spark.createDataFrame([("heat", "-", "other")], "col string, raw string, token string")
     cfg = val.TrainConfig(names=("value",), min_rows=50, min_city_count=10, span_days=2922)
-    models = cut_lineage(val.train(df, state, vocab, None, cfg))
+    models, trees = map(cut_lineage, val.train(df, state, vocab, None, cfg))
     m = models.first()
     assert m["n_test"] == 135 and m["accuracy"] > 5000
     assert len(m["x_cols"]) > 40 and abs(sum(m["importance"]) - 1) < 1e-9
 
     # a second run into the same folder adds models and leaves the first ones usable
     root = tempfile.mkdtemp(prefix="models-")
-    ids = [val.save_models(models, root).first()["model_id"] for _ in range(2)]
-    registry, weights = (tb.read_table(spark, root, n) for n in ("model_registry", "model_weights"))
+    ids = [val.save_models(models, trees, root).first()["model_id"] for _ in range(2)]
+    registry, weights, nodes = (tb.read_table(spark, root, n) for n in ("model_registry", "model_weights", "model_trees"))
     assert sorted(r["model_id"] for r in registry.collect()) == sorted(set(ids))
     lookup = spark.createDataFrame([], "prov string, city string, area string, count bigint")
     for policy in ("latest", "best"):
-        scorer = sc.load_scorer(registry, None, weights, state, vocab, lookup, policy)
+        scorer = sc.load_scorer(registry, nodes, weights, state, vocab, lookup, policy)
         est = {r["_id"]: r["estimate"] for r in sc.score(df, scorer).collect()}
         assert len(est) == 900
         off = sum(abs(est[r["_id"]] - r["sp"]) for r in rows) / len(rows)
