@@ -61,12 +61,13 @@ def load_scorer(registry: DataFrame, trees: DataFrame | None, weights: DataFrame
         models = models.withColumn("trees", F.lit(None).cast(
             "array<array<struct<node:int,f:int,threshold:double,left:int,right:int,value:double>>>"))
     if weights is not None:
-        models = models.join(weights.select("model_id", "intercept", "weights"), "model_id", "left").withColumn(
+        models = models.join(weights.select("model_id", "intercept", "weights", "lo", "hi"), "model_id", "left").withColumn(
             "beta", F.when(F.col("weights").isNotNull(), in_order("weights")))
     else:
-        models = models.withColumns({"intercept": F.lit(None).cast("double"), "beta": F.lit(None).cast("array<double>")})
+        models = models.withColumns({**{c: F.lit(None).cast("double") for c in ("intercept", "lo", "hi")},
+                                     "beta": F.lit(None).cast("array<double>")})
     models = models.where(F.col("trees").isNotNull() | F.col("beta").isNotNull()).select(
-        F.col("name").alias("target"), "segment", F.col("accuracy").alias("acu"), "means", "intercept", "beta", "trees")
+        F.col("name").alias("target"), "segment", F.col("accuracy").alias("acu"), "means", "intercept", "beta", "trees", "lo", "hi")
     # Written once, the models' size is known: small ones are broadcast, large ones shuffled.
     recipe = fz.FeatureRecipe(dictionary=label_state.dropDuplicates(["col", "label"]), vocab=Vocabulary(vocab),
                               lookup=lookup, as_of=as_of)
@@ -88,7 +89,7 @@ def _leaf_value(nodes: Column, x: Column) -> Column:
 
 def predict() -> Column:
     """The estimate of a row that holds its features ``x`` and its model's columns; missing
-    features take the model's training means."""
+    features take the model's training means. It stays within the model's bounds, if it has any."""
 
     def total(x: Column) -> Column:
         linear = F.col("intercept") + F.aggregate(F.zip_with(x, "beta", lambda v, b: v * b), F.lit(0.0), lambda a, v: a + v)
@@ -97,7 +98,7 @@ def predict() -> Column:
 
     # The one-element array binds the filled vector, so it is built once per row.
     filled = F.zip_with("x", "means", lambda v, m: F.coalesce(v, m))
-    return F.transform(F.array(filled), total)[0]
+    return F.least(F.greatest(F.transform(F.array(filled), total)[0], "lo"), "hi")
 
 
 def feature_rows(distinct: DataFrame, scorer: Scorer) -> DataFrame:
