@@ -202,10 +202,11 @@ def price_ratios(rows: DataFrame, features=CONTINUOUS_FEATURES) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     kept = (r.join(fences, "feature")
             .where((F.col("ratio") > F.col("q1") - 1.5 * iqr) & (F.col("ratio") < F.col("q3") + 1.5 * iqr)))
-    return (kept.groupBy("prov", "city", "type", "feature")
-            .agg(F.count("ratio").alias("count"), F.avg("ratio").alias("mean"),
-                 F.median("ratio").alias("median"), F.min("ratio").alias("min"),
-                 F.max("ratio").alias("max"), F.stddev_samp("ratio").alias("std")))
+    keys = ["prov", "city", "type", "feature"]
+    moments = kept.groupBy(*keys).agg(F.count("ratio").alias("count"), F.avg("ratio").alias("mean"), F.min("ratio").alias("min"),
+                                      F.max("ratio").alias("max"), F.stddev_samp("ratio").alias("std"))
+    return null_safe_join(moments, named_quantiles(kept, keys, "ratio", {"median": 0.5}), keys, "inner").select(
+        *keys, "count", "mean", "median", "min", "max", "std")
 
 
 def baseline_summary(rows: DataFrame) -> DataFrame:
@@ -225,13 +226,12 @@ def _market_value(stats: DataFrame, feature: str) -> DataFrame:
 def synthesize_unseen(listing_values: DataFrame, stats: DataFrame, feature: str = "bdrms") -> DataFrame:
     """Statistics for values seen in a market's listings but absent from its baseline,
     from observed neighbours: 2f(v−1) − f(v−2) for integers v ≥ 2, 2f(1) − f(2) for 0,
-    the mean of both neighbours for k + 0.5; 0 otherwise or when a neighbour is absent.
+    the mean of both neighbours for k + 0.5; 0 otherwise or when a neighbour is absent, as in
+    markets without any statistics.
 
     ``listing_values`` has the market columns and ``v`` (double)."""
     known = _market_value(stats, feature)
-    have = known.select(*MARKET).distinct()
-    vals = null_safe_join(listing_values.where(F.col("v").isNotNull()).select(*MARKET, "v").distinct(),
-                          have, MARKET, "left_semi")
+    vals = listing_values.where(F.col("v").isNotNull()).select(*MARKET, "v").distinct()
     unseen = null_safe_join(vals, known.select(*MARKET, "v"), [*MARKET, "v"], "left_anti")
     is_int = F.col("v") == F.floor("v")
     is_half = (F.col("v") - F.floor("v")) == 0.5
@@ -361,7 +361,6 @@ def price_per_area(rows: DataFrame) -> DataFrame:
     sp / floor area over baseline rows with a plain floor-area number."""
     ppa = F.try_divide(nan_null("sp"), continuous_value("sqft"))
     r = rows.select(*MARKET, ppa.alias("ppa")).where(F.col("ppa").isNotNull())
-    return r.groupBy(*MARKET).agg(
-        F.count("ppa").alias("n"), F.avg("ppa").alias("mean"),
-        F.percentile("ppa", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
-        *MARKET, "n", "mean", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+    moments = r.groupBy(*MARKET).agg(F.count("ppa").alias("n"), F.avg("ppa").alias("mean"))
+    quartiles = named_quantiles(r, MARKET, "ppa", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return null_safe_join(moments, quartiles, MARKET, "inner").select(*MARKET, "n", "mean", "p25", "p50", "p75")

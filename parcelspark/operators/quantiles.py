@@ -1,77 +1,32 @@
-"""Exact, linearly interpolated quantiles for groups too large to buffer in one task.
+"""Exact, linearly interpolated quantiles per group in bounded memory.
 
-``percentile`` keeps every distinct value of a group in one aggregation buffer, which
-fails when a single group is a whole column of a huge table. Here the value at each
-needed rank is located in two passes: an approximate quantile (bounded rank error)
-brackets the rank, an exact count of values below the bracket fixes the offset, and only
-the distinct values inside the narrow bracket are ranked, with their multiplicities."""
+``percentile`` keeps every distinct value of a group in one aggregation buffer. Here rows are first
+counted per value, where they lie; then the counts run up in order of value, which streams (and
+spills) instead of being held, and each quantile is the value at which its rank is passed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelspark.operators.filters import null_safe_join
 
-
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = 100_000, small: int = 1_000_000) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """Per group of ``keys``: one column ``q{i}`` per probability, equal to the linearly
-    interpolated quantile of the non-null values (NULL for an empty group).
-
-    Groups of at most ``small`` values use ``percentile`` directly (their buffers are
-    bounded); larger groups use the bracket-and-count method."""
-    v = F.col(value)
-    sizes = df.groupBy(*keys).agg(F.count(v).alias("_n"))
-    # When no group is large the direct aggregation is exact and bounded: plan only it.
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= small:
-        return df.groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q")).select(
-            *keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    small_rows = null_safe_join(df, sizes.where(F.col("_n") <= small).select(*keys), keys, "left_semi")
-    direct = small_rows.groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q")).select(
-        *keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    large_rows = null_safe_join(df, sizes.where(F.col("_n") > small).select(*keys), keys, "left_semi")
-    # a bracket of +-delta in probability holds both order statistics around p(n-1):
-    # 3/accuracy covers the approximation's rank error, 2/small the rank definitions
-    bracketed = _bracketed(large_rows, keys, value, probs, accuracy, 3.0 / accuracy + 2.0 / max(small, 1))
-    return null_safe_join(sizes.select(*keys), direct.unionByName(bracketed), keys, "left")
+    interpolated quantile of the non-null values (NULL for a group without any)."""
+    counts = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(value).alias("_m"))
+    whole = Window.partitionBy(*keys)
+    ranked = counts.select(*keys, "_v", F.sum("_m").over(whole).alias("_n"),
+                           F.sum("_m").over(whole.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"))
 
+    def quantile(p: float):
+        rank = F.lit(p) * (F.max("_n") - 1)
+        below, above = (F.min(F.when(F.col("_upto") > r(F.lit(p) * (F.col("_n") - 1)), F.col("_v"))) for r in (F.floor, F.ceil))
+        return below + (rank - F.floor(rank)) * (above - below)
 
-def _bracketed(df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int,
-               delta: float) -> DataFrame:
-    v = F.col(value)
-    edges = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    approx = df.groupBy(*keys).agg(F.count(v).alias("_n"), F.percentile_approx(v, edges, accuracy).alias("_a"))
-    need = []
-    for i, p in enumerate(probs):
-        lo_i, hi_i = edges.index(min(1.0, max(0.0, p - delta))), edges.index(min(1.0, max(0.0, p + delta)))
-        rank = F.lit(p) * (F.col("_n") - 1)
-        for side, r in (("f", F.floor(rank)), ("c", F.ceil(rank))):
-            need.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), r.cast("long").alias("k"),
-                                 F.col("_a")[lo_i].alias("lo"), F.col("_a")[hi_i].alias("hi"),
-                                 rank.alias("rank")))
-    targets = approx.where(F.col("_n") > 0).select(*keys, "_n", F.inline(F.array(*need)))
-    vals = null_safe_join(df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()), targets, keys, "inner")
-    below = vals.groupBy(*keys, "i", "side").agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
-    band = (vals.where(F.col("_v").between(F.col("lo"), F.col("hi")))
-            .groupBy(*keys, "i", "side", "_v").agg(F.count("*").alias("_m")))
-    w = Window.partitionBy(*keys, "i", "side").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumn("_cum", F.sum("_m").over(w))
-    j = null_safe_join(null_safe_join(band, below, [*keys, "i", "side"], "inner"), targets, [*keys, "i", "side"],
-                       "inner")
-    hit = (j.where(F.col("_below") + F.col("_cum") > F.col("k"))
-           .groupBy(*keys, "i", "side").agg(F.min("_v").alias("_x"), F.first("rank").alias("rank")))
-    piv = hit.groupBy(*keys, "i").agg(
-        F.max(F.when(F.col("side") == "f", F.col("_x"))).alias("_xf"),
-        F.max(F.when(F.col("side") == "c", F.col("_x"))).alias("_xc"), F.first("rank").alias("rank"))
-    q = F.col("_xf") + (F.col("rank") - F.floor("rank")) * (F.col("_xc") - F.col("_xf"))
-    return piv.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+    return ranked.groupBy(*keys).agg(*[quantile(p).alias(f"q{i}") for i, p in enumerate(probs)])
 
 
-def named_quantiles(df: DataFrame, keys: list[str], value: str, named: dict[str, float],
-                    accuracy: int = 100_000, small: int = 1_000_000) -> DataFrame:
+def named_quantiles(df: DataFrame, keys: list[str], value: str, named: dict[str, float]) -> DataFrame:
     """``exact_quantiles`` with the result columns named by ``named`` (name → prob)."""
-    names = list(named)
-    q = exact_quantiles(df, keys, value, [named[n] for n in names], accuracy, small)
-    return q.select(*keys, *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)])
+    q = exact_quantiles(df, keys, value, list(named.values()))
+    return q.select(*keys, *[F.col(f"q{i}").alias(n) for i, n in enumerate(named)])

@@ -13,6 +13,7 @@ from parcelspark.functions.numbers import blank_null, nan_null
 from parcelspark.operators import baseline as bl
 from parcelspark.operators.filters import null_safe_join
 from parcelspark.operators.prepare import MARKET
+from parcelspark.operators.quantiles import named_quantiles
 
 # Words dropped from remarks before term weighting.
 STOP_WORDS = ["a", "an", "and", "at", "by", "for", "in", "is", "of", "on", "or", "the", "to", "with"]
@@ -23,8 +24,8 @@ def market_trends(listings: DataFrame) -> DataFrame:
     asking and sold prices, median days on market, mean sold-to-ask ratio, and the
     change in new listings from the previous calendar month.
 
-    Each listing contributes up to three dated events; all measures come from one
-    aggregation, and the previous month is an equi-join on the month key."""
+    Each listing contributes up to three dated events; all counts come from one aggregation,
+    all medians from another, and the previous month is an equi-join on the month key."""
     keys = ["deal", "type", "city"]
     rows = listings.where(F.col("deal").isNotNull() & F.col("type").isNotNull())
     ask = F.when(F.col("deal") == 0, nan_null("lp")).otherwise(nan_null("lpr"))
@@ -41,10 +42,13 @@ def market_trends(listings: DataFrame) -> DataFrame:
     g = ev.groupBy(*keys, "month").agg(
         F.count_if(is_new).alias("new"), F.count_if(is_sold).alias("sold"),
         F.count_if(F.col("kind") == "expired").alias("expired"),
-        F.median(F.when(is_new, F.col("ask"))).alias("ask_p50"),
-        F.median(F.when(is_sold & (F.col("sp") > 0), F.col("sp"))).alias("sold_p50"),
-        F.median(F.when(is_sold, F.col("dom")).cast("double")).alias("dom_p50"),
         F.avg(F.when(is_sold & (F.col("deal") == 0) & (F.col("lp") > 0), F.col("sp") / F.col("lp"))).alias("ratio"))
+    measured = {"ask_p50": F.when(is_new, F.col("ask")), "sold_p50": F.when(is_sold & (F.col("sp") > 0), F.col("sp")),
+                "dom_p50": F.when(is_sold, F.col("dom")).cast("double")}
+    values = ev.select(*keys, "month", F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("x")) for m, v in measured.items()])))
+    medians = named_quantiles(values.where(F.col("x").isNotNull()), [*keys, "month", "measure"], "x", {"p50": 0.5})
+    medians = medians.groupBy(*keys, "month").pivot("measure", list(measured)).agg(F.first("p50"))
+    g = null_safe_join(g, medians, [*keys, "month"], "left")
     prev = g.select(*keys, F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
                     .alias("month"), F.col("new").alias("_prev_new"))
     out = null_safe_join(g, prev, [*keys, "month"], "left")

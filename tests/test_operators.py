@@ -201,8 +201,22 @@ def test_bracketed_quantiles_match_percentile(spark):
     rows = spark.range(0, 5003).select((F.col("id") % 3).alias("g"),
                                        (F.pmod(F.xxhash64("id"), F.lit(997)) / 7.0).alias("x"))
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    got = {r["g"]: [r[f"q{i}"] for i in range(5)] for r in exact_quantiles(rows, ["g"], "x", probs, 1000, small=100).collect()}
+    got = {r["g"]: [r[f"q{i}"] for i in range(5)] for r in exact_quantiles(rows, ["g"], "x", probs).collect()}
     want = {r["g"]: r["q"] for r in rows.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
     assert got.keys() == want.keys()
     for g in want:
         assert np.allclose(got[g], want[g], rtol=0, atol=1e-9)
+
+
+def test_unseen_values_of_markets_with_and_without_statistics(spark):
+    """Town knows prices of one and two bedrooms; nothing was sold in Hamlet. The prices are made up for the test."""
+    from parcelspark.operators.baseline import synthesize_unseen
+
+    market = "deal int, prov string, city string, type string"
+    stats = spark.createDataFrame([(0, "ON", "Town", None, "bdrms", "1.0", 500.0, 400.0), (0, "ON", "Town", None, "bdrms", "2.0", 700.0, 500.0)],
+                                  f"{market}, feature string, value string, mean double, median double")
+    seen = [("Town", v) for v in (0.0, 1.0, 1.5, 2.0, 3.0, 5.0)] + [("Hamlet", 2.0), ("Hamlet", 2.0), ("Hamlet", None)]
+    values = spark.createDataFrame([(0, "ON", city, None, v) for city, v in seen], f"{market}, v double")
+    got = {(r["city"], r["value"]): (r["mean"], r["median"]) for r in synthesize_unseen(values, stats).collect()}
+    assert got == {("Town", 0.0): (300.0, 300.0), ("Town", 1.5): (600.0, 450.0), ("Town", 3.0): (900.0, 600.0),
+                   ("Town", 5.0): (0.0, 0.0), ("Hamlet", 2.0): (0.0, 0.0)}
