@@ -18,6 +18,7 @@ from parcelspark.operators import derive as dv
 from parcelspark.operators import encode as en
 from parcelspark.operators import estimates as es
 from parcelspark.operators import filters as fl
+from parcelspark.operators import history as hs
 from parcelspark.operators import impute as im
 from parcelspark.operators import outliers as ol
 from parcelspark.operators import profile as pf
@@ -466,6 +467,21 @@ def apply_listing_changes(spark, base, out: str | None = None) -> DataFrame:
     return written(chg.apply_changes(_distinct(spark, base), ch), out or scratch_path(spark, "listings"))
 
 
+def accuracy_at_sale(spark, base) -> DataFrame:
+    """How close the estimates known at the time were to what listings sold for."""
+    return hs.accuracy_at_sale(_basics(spark, base), tb.estimate_writes(spark, base))
+
+
+def asking_price_history(spark, base) -> DataFrame:
+    """Every listing's asking price and rent over time, one row per period with the same price."""
+    return hs.asking_price_history(_distinct(spark, base), tb.unique_changes(tb.listing_changes(spark, base)))
+
+
+def relisting_history(spark, base) -> DataFrame:
+    """Relisted homes with their earlier listing, the days between and the change in asking price."""
+    return hs.relisting_history(_basics(spark, base))
+
+
 def fill_timestamps(spark, base) -> DataFrame:
     ch = tb.unique_changes(tb.listing_changes(spark, base)).select(
         "token", F.col("documentKey._id").alias("_id"), "clusterTime")

@@ -41,6 +41,20 @@ def chunked_fill(df: DataFrame, keys: list[str], chunk: str, order: list[str], v
     return j.withColumns(cols).drop("_ff", "_bf", "_cin", "_cout", "_off", "_rn")
 
 
+def chunked_previous(df: DataFrame, keys: list[str], chunk: str, order: list[str], value: Column) -> DataFrame:
+    """Add ``_pos`` (1-based row number per key in ``order``) and ``_before`` (``value`` of the row
+    before, NULL for a key's first row). ``value`` must not be NULL; keys must not be NULL."""
+    part = [*keys, chunk]
+    within = Window.partitionBy(*part).orderBy(*order)
+    out = df.withColumns({"_own": value, "_rn": F.row_number().over(within)}).withColumn("_lag", F.lag("_own").over(within))
+    summary = df.groupBy(*part).agg(F.max_by(value, F.struct(*order)).alias("_last"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk)
+    summary = summary.select(*part, F.lag("_last").over(earlier).alias("_in"),
+                             F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (out.join(summary, part).withColumns({"_pos": F.col("_off") + F.col("_rn"), "_before": F.coalesce("_lag", "_in")})
+            .drop("_own", "_rn", "_lag", "_in", "_off"))
+
+
 def fill_timestamps(events: DataFrame, chunk_tokens: int = 1 << 20) -> DataFrame:
     """Per listing, in token order: a missing event time takes the latest earlier one,
     else the earliest later one; then whole epoch seconds. ``events`` has ``token``,
