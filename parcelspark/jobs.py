@@ -27,6 +27,7 @@ from parcelspark.operators.prepare import MARKET, with_basics
 from parcelspark.plans import featurize as fz
 from parcelspark.plans import market as mk
 from parcelspark.plans import registry as rg
+from parcelspark.plans import sales as sa
 from parcelspark.plans import scoring as sc
 from parcelspark.plans import selection as sel
 from parcelspark.plans import training as trn
@@ -762,3 +763,13 @@ def auto_impute(spark, base) -> DataFrame:
 def price_per_area(spark, base) -> DataFrame:
     """Closing price per unit of floor area per market."""
     return bl.price_per_area(_baseline_rows(spark, base))
+
+
+def price_index(spark, base) -> DataFrame:
+    """Monthly sale prices per market, adjusted for the mix of homes sold."""
+    return sa.price_index(_baseline_rows(spark, base))
+
+
+def salability(spark, base, as_of=AS_OF) -> DataFrame:
+    """How likely listings are to sell within 30, 60 and 90 days at their asking price."""
+    return sa.salability(tb.unique_listings(fl.usable_listings(tb.listings(spark, base))), as_of)
