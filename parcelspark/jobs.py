@@ -24,6 +24,7 @@ from parcelspark.operators import outliers as ol
 from parcelspark.operators import profile as pf
 from parcelspark.operators import windows as wn
 from parcelspark.operators.prepare import MARKET, with_basics
+from parcelspark.plans import comparables as cp
 from parcelspark.plans import featurize as fz
 from parcelspark.plans import market as mk
 from parcelspark.plans import registry as rg
@@ -772,4 +773,19 @@ def price_index(spark, base) -> DataFrame:
 
 def salability(spark, base, as_of=AS_OF) -> DataFrame:
     """How likely listings are to sell within 30, 60 and 90 days at their asking price."""
-    return sa.salability(tb.unique_listings(fl.usable_listings(tb.listings(spark, base))), as_of)
+    return sa.salability(_usable(spark, base), as_of)
+
+
+def _usable(spark, base) -> DataFrame:
+    return tb.unique_listings(fl.usable_listings(tb.listings(spark, base)))
+
+
+def comparables(spark, base) -> DataFrame:
+    """The sold and active listings of the same market that are most like each listing."""
+    return cp.comparables(_usable(spark, base))
+
+
+def comparable_trends(spark, base, as_of=AS_OF) -> DataFrame:
+    """What each listing is worth by the price trends of its comparables."""
+    usable = _usable(spark, base)
+    return cp.comparable_trends(cp.comparables(usable), usable, as_of)
