@@ -27,6 +27,7 @@ from parcelspark.operators.prepare import MARKET, with_basics
 from parcelspark.plans import comparables as cp
 from parcelspark.plans import featurize as fz
 from parcelspark.plans import market as mk
+from parcelspark.plans import recipe as rc
 from parcelspark.plans import registry as rg
 from parcelspark.plans import sales as sa
 from parcelspark.plans import scoring as sc
@@ -335,13 +336,11 @@ def street_position(spark, base) -> DataFrame:
 
 
 def multi_hot(spark, base) -> DataFrame:
-    vocab = en.Vocabulary(tb.read_table(spark, base, "token_vocab"))
-    return en.multi_hot(_distinct(spark, base), vocab)
+    return en.multi_hot(_distinct(spark, base), tb.read_table(spark, base, "token_vocab"))
 
 
 def token_category(spark, base) -> DataFrame:
-    vocab = en.Vocabulary(tb.read_table(spark, base, "token_vocab"))
-    return en.token_category(_distinct(spark, base), vocab)
+    return en.token_category(_distinct(spark, base), tb.read_table(spark, base, "token_vocab"))
 
 
 def one_hot(spark, base, col: str = "pstyl") -> DataFrame:
@@ -524,6 +523,17 @@ def featurize_listings(spark, base) -> DataFrame:
     return fz.featurize_listings(d, recipe)
 
 
+def apply_saved_recipe(spark, base, root: str | None = None, version: str = "1") -> DataFrame:
+    """Fit the feature recipe on the listings, save it as ``version`` under ``root`` (default: a fresh folder in
+    the checkpoint root), and code the listings as they are after all changes with what was saved.
+    A version that exists is applied as it is."""
+    root = root or scratch_path(spark, "recipe")
+    recipe = rc.SavedRecipe(spark, root, version)
+    if not recipe.saved():
+        recipe.fit(_basics(spark, base), tb.read_table(spark, base, "token_vocab"))
+    return recipe.apply(with_basics(apply_listing_changes(spark, base)))
+
+
 def select_features(spark, base, target: str = "value") -> DataFrame:
     """The feature columns a target's model uses, expanded from its source fields."""
     d = _distinct(spark, base)
@@ -757,6 +767,17 @@ def derive_columns(spark, base, steps=None) -> DataFrame:
     return out.select(*keep)
 
 
+def fitted_steps(spark, base, steps=None, root: str | None = None) -> DataFrame:
+    """Run ordered column steps over the listings, some of them first fitted on all rows. The fitted values
+    are saved under ``root`` (default: a fresh folder in the checkpoint root) and applied as read back."""
+    steps = steps or dv.LISTING_STEPS
+    path = f"{root or scratch_path(spark, 'steps')}/fitted"
+    listings = _distinct(spark, base)
+    dv.save_fit(spark, dv.fit_steps(listings, steps), path)
+    out = dv.apply_steps(listings, steps, dv.load_fit(spark, path))
+    return out.select("_id", *[c for s in steps for c in s.gives if c in out.columns and c not in listings.columns])
+
+
 def auto_impute(spark, base) -> DataFrame:
     return im.auto_impute(_numeric(spark, base))
 

@@ -1,11 +1,10 @@
 """Fitted encoders: label dictionaries, multi-hot tokens through a synonym table,
 rarest-token categories, one-hot preparation, per-segment standardisation and street
-positions. Fitted state is a small table joined back by key; the fixed synonym table is
-read once after a size check and inlined as literal maps."""
+positions. Fitted state and the synonym table are joined by key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +12,8 @@ from parcelspark.functions.numbers import int_from_text, nan_null, strip_ws
 from parcelspark.operators.filters import null_safe_join
 from parcelspark.operators.prepare import SEGMENT
 from parcelspark.operators.profile import to_long
+from parcelspark.operators.windows import chunked_previous
+from parcelspark.session import cut_lineage
 
 LABEL_COLUMNS = ["lst", "prov", "area", "city", "cmty", "st", "zip", "rltr", "type", "pstyl",
                  "ptp", "zone"]
@@ -24,31 +25,35 @@ def labels_long(distinct_basics: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
     return to_long(distinct_basics, cols, value="label", as_number=False)
 
 
+def frequency_codes(counts: DataFrame) -> DataFrame:
+    """Codes from 0 by descending ``cnt`` per ``col`` (ties by label, binary order). A column with very
+    many labels is ranked in stretches of equal counts and first letters, not in one task."""
+    stretch = F.struct((-F.col("cnt")).alias("cnt"), F.substring("label", 1, 2).alias("first"))
+    ranked = chunked_previous(counts.withColumns({"_stretch": stretch, "_least": -F.col("cnt")}), ["col"], "_stretch", ["_least", "label"], F.lit(True))
+    return ranked.select("col", "label", (F.col("_pos") - 1).cast("int").alias("i"), "cnt")
+
+
 def label_dictionary(distinct_basics: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
     """Codes from 0 by descending frequency per column (ties by label, binary order);
-    NULLs are not counted. The ranking window is per column over its distinct labels."""
-    counts = (labels_long(distinct_basics, cols).where(F.col("label").isNotNull())
-              .groupBy("col", "label").agg(F.count("*").alias("cnt")))
-    w = Window.partitionBy("col").orderBy(F.desc("cnt"), "label")
-    return counts.select("col", "label", (F.row_number().over(w) - 1).cast("int").alias("i"), "cnt")
+    NULLs are not counted."""
+    return frequency_codes(labels_long(distinct_basics, cols).where(F.col("label").isNotNull())
+                           .groupBy("col", "label").agg(F.count("*").alias("cnt")))
+
+
+def extend_codes(state: DataFrame, seen: DataFrame) -> DataFrame:
+    """The saved codes plus new ones for the labels of ``seen`` (``col``, ``label``, ``cnt``) without any:
+    max(i) + 1, + 2, … in ascending label order. Saved codes never change; a column without any starts at 0."""
+    new = seen.join(state.select("col", "label"), ["col", "label"], "left_anti").withColumn("_first", F.substring("label", 1, 3))
+    top = state.groupBy("col").agg(F.max("i").alias("_top"))
+    codes = (chunked_previous(new, ["col"], "_first", ["label"], F.lit(True)).join(top, "col", "left")
+             .select("col", "label", (F.coalesce("_top", F.lit(-1)) + F.col("_pos")).cast("int").alias("i"), "cnt"))
+    return state.select("col", "label", "i", "cnt").unionByName(codes)
 
 
 def extend_dictionary(state: DataFrame, distinct_basics: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
-    """The saved dictionary plus new codes for unseen labels (NULL read as 'unknown'):
-    max(i) + 1, + 2, … in ascending label order. Saved codes never change; a column
-    without a saved dictionary starts at 0."""
-    long = labels_long(distinct_basics, cols).withColumn(
-        "label", F.coalesce("label", F.lit(UNKNOWN_LABEL)))
-    seen = long.groupBy("col", "label").agg(F.count("*").alias("cnt"))
-    saved = state.where(F.col("col").isin(*cols)) if cols else state
-    new = seen.join(saved.select("col", "label"), ["col", "label"], "left_anti")
-    top = saved.groupBy("col").agg(F.max("i").alias("_top"))
-    w = Window.partitionBy("col").orderBy("label")
-    new_codes = (new.join(top, "col", "left")
-                 .select("col", "label",
-                         (F.coalesce("_top", F.lit(-1)) + F.row_number().over(w)).cast("int").alias("i"),
-                         "cnt"))
-    return state.select("col", "label", "i", "cnt").unionByName(new_codes)
+    """The saved dictionary plus new codes for unseen labels (NULL read as 'unknown')."""
+    long = labels_long(distinct_basics, cols).withColumn("label", F.coalesce("label", F.lit(UNKNOWN_LABEL)))
+    return extend_codes(state, long.groupBy("col", "label").agg(F.count("*").alias("cnt")))
 
 
 def label_encode(distinct_basics: DataFrame, dictionary: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
@@ -78,19 +83,11 @@ def street_position(codes: DataFrame, distinct: DataFrame) -> DataFrame:
 
 # --- multi-hot vocabulary --------------------------------------------------------
 
-MAX_VOCAB_ROWS = 100_000
-
-
 class Vocabulary:
-    """A synonym table ``(col, raw, token)`` read as a parameter of the encoders.
-
-    The table is small and fixed (a curated synonym list), so it is read once after a
-    size check and inlined as literal maps; each listing is then mapped row by row in
-    the JVM, with no join and no shuffle of listing rows."""
+    """A synonym table ``(col, raw, token)`` for the featuriser, which gives every token a column of
+    its own: as the tokens are columns of a plan, the table is part of the plan too."""
 
-    def __init__(self, vocab: DataFrame, max_rows: int = MAX_VOCAB_ROWS):
-        if vocab.count() > max_rows:
-            raise ValueError(f"vocabulary larger than {max_rows} rows; pass a smaller synonym table")
+    def __init__(self, vocab: DataFrame):
         raw_map: dict[str, dict[str, list[str]]] = {}
         for r in vocab.select("col", "raw", "token").distinct().collect():
             raw_map.setdefault(r["col"], {}).setdefault(r["raw"], []).append(r["token"])
@@ -114,36 +111,51 @@ class Vocabulary:
         return F.coalesce(F.array_distinct(F.flatten(mapped)), F.array().cast("array<string>"))
 
 
-def listing_tokens(distinct: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(``_id``, ``col``, ``tokens``) for every listing and vocabulary column."""
-    cols = [c for c in vocab.columns if c in distinct.columns]
-    return distinct.select("_id", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("col"), vocab.carried(distinct, c).alias("tokens")) for c in cols])))
+def listing_tokens(distinct: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(``_id``, ``col``, ``tokens``) for every listing and vocabulary column: the canonical tokens of its
+    values, the column's default ones for unknown values, none for missing ones.
 
+    The synonym table is joined by value, so it may have any size."""
+    cols = sorted(r[0] for r in vocab.select("col").distinct().collect() if r[0] in distinct.columns)
+    if not cols:
+        return distinct.select("_id", F.lit("").alias("col"), F.array().cast("array<string>").alias("tokens")).limit(0)
 
-def multi_hot(distinct: DataFrame, vocab: Vocabulary) -> DataFrame:
+    def values(c: str) -> Column:
+        return F.col(c) if isinstance(distinct.schema[c].dataType, T.ArrayType) else F.array(c)
+
+    synonyms = vocab.groupBy("col", "raw").agg(F.collect_set("token").alias("known"))
+    defaults = synonyms.where(F.col("raw") == "-").select("col", F.col("known").alias("default"))
+    long = distinct.select("_id", F.inline(F.array(*[F.struct(F.lit(c).alias("col"), values(c).alias("raws")) for c in cols])))
+    each = long.select("_id", "col", F.explode_outer("raws").alias("raw"))
+    known = each.join(synonyms, ["col", "raw"], "left").join(defaults, "col", "left")
+    tokens = F.when(F.col("raw").isNotNull(), F.coalesce("known", "default"))
+    return (known.select("_id", "col", F.explode_outer(tokens).alias("token"))
+            .groupBy("_id", "col").agg(F.collect_set("token").alias("tokens")))
+
+
+def multi_hot(distinct: DataFrame, vocab: DataFrame) -> DataFrame:
     """One 0/1 row per listing, vocabulary column and token of that column."""
-    cols = [c for c in vocab.columns if c in distinct.columns]
-    carried = distinct.select("_id", *[vocab.carried(distinct, c).alias(f"_t_{c}") for c in cols])
-    cells = [F.struct(F.lit(c).alias("col"), F.lit(t).alias("token"),
-                      F.array_contains(f"_t_{c}", t).cast("int").alias("value"))
-             for c in cols for t in vocab.tokens[c]]
-    return carried.select("_id", F.inline(F.array(*cells)))
-
-
-def token_category(distinct: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Per listing and column, the code of its rarest token (codes by descending number
-    of listings carrying the token, ties by token); NULL when it carries none.
-
-    Token counts are a small aggregate joined back by (col, token); the per-listing
-    maximum is an aggregation keyed by listing."""
-    tokens = listing_tokens(distinct, vocab)
-    flat = tokens.select("_id", "col", F.explode_outer("tokens").alias("token"))
-    counts = flat.where(F.col("token").isNotNull()).groupBy("col", "token").agg(F.count("*").alias("cnt"))
-    w = Window.partitionBy("col").orderBy(F.desc("cnt"), "token")
-    codes = counts.select("col", "token", (F.row_number().over(w) - 1).alias("code"))
-    return (flat.join(codes, ["col", "token"], "left").groupBy("_id", "col")
-            .agg(F.max("code").cast("int").alias("category")))
+    every = vocab.groupBy("col").agg(F.collect_set("token").alias("every"))
+    cells = F.transform("every", lambda t: F.struct(t.alias("token"), F.array_contains("tokens", t).cast("int").alias("value")))
+    return listing_tokens(distinct, vocab).join(every, "col").select("_id", "col", F.inline(cells))
+
+
+def token_codes(tokens: DataFrame) -> DataFrame:
+    """Codes of the tokens that listings carry, by descending number of listings (ties by token)."""
+    return frequency_codes(tokens.select("col", F.explode("tokens").alias("label")).groupBy("col", "label").agg(F.count("*").alias("cnt")))
+
+
+def rarest_token(tokens: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per listing and column, the largest code among its tokens; NULL when it carries none."""
+    flat = tokens.select("_id", "col", F.explode_outer("tokens").alias("label"))
+    return (flat.join(codes.select("col", "label", "i"), ["col", "label"], "left").groupBy("_id", "col")
+            .agg(F.max("i").alias("category")))
+
+
+def token_category(distinct: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per listing and column, the code of its rarest token; NULL when it carries none."""
+    tokens = cut_lineage(listing_tokens(distinct, vocab))
+    return rarest_token(tokens, token_codes(tokens))
 
 
 def one_hot_category(distinct: DataFrame, col: str = "pstyl") -> DataFrame:
