@@ -38,6 +38,7 @@ from parcelspark.schema import LISTING_COLUMNS, PROFILE_COLUMNS
 from parcelspark.session import cut_lineage, path_exists, scratch_path, written
 from parcelspark.sources import listings as ls
 from parcelspark.sources import tables as tb
+from parcelspark.streaming import current as cu
 from parcelspark.streaming import feeds as fd
 from parcelspark.targets import round_estimate
 
@@ -730,6 +731,11 @@ def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None
                                    _rescorer(spark, base, root, models))
 
 
+def live_inventory(spark, base, root: str | None = None) -> DataFrame:
+    """Number and mean asking price of the listings on the market, kept current while changes stream in."""
+    return cu.live_inventory(spark, base, _distinct(spark, base), root or scratch_path(spark, "inventory"))
+
+
 def estimate_upsert_stream(spark, base, root: str | None = None) -> DataFrame:
     ids = _distinct(spark, base).select("_id")
     return fd.estimate_upsert_stream(spark, base, root or scratch_path(spark, "estimates"), ids)
