@@ -26,7 +26,10 @@ _TOUCHED = "_id string, was_doc string, was_changed string, doc string, changed
 
 
 class CurrentRow(StatefulProcessor):
-    """Keeps a listing's last document and the fields changed since; applies events in token order, each once."""
+    """Keeps a listing's last document and, by field, the last change after it.
+
+    The later stream position wins in each of them, so repeated events and events that arrive out of
+    order leave the same row. A deleted listing has no document, but changes after that wait for a new one."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.row = handle.getValueState("row", _STATE)
@@ -35,16 +38,17 @@ class CurrentRow(StatefulProcessor):
         self.row.update((-1, initialState["doc"], "{}"))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        token, doc, changed = self.row.get() if self.row.exists() else (-1, None, "{}")
+        token, doc, changed = self.row.get() if self.row.exists() else (-2, None, "{}")
         was, fields = (doc, changed), json.loads(changed)
-        for event in sorted(rows, key=lambda r: r["token"]):
-            if event["token"] <= token:
-                continue
-            token = event["token"]
-            if event["op"] != "update":
-                doc, fields = event["doc"], {}
-            elif doc is not None:
-                fields |= dict(event["updated"] or []) | dict.fromkeys(event["removed"] or [])
+        for event in rows:
+            at = event["token"]
+            if event["op"] == "update":
+                for name, text in (dict(event["updated"] or []) | dict.fromkeys(event["removed"] or [])).items():
+                    if at > max(token, fields.get(name, (-1,))[0]):
+                        fields[name] = (at, text)
+            elif at > token:
+                token, doc = at, event["doc"]
+                fields = {name: change for name, change in fields.items() if change[0] > token}
         changed = json.dumps(fields)
         self.row.update((token, doc, changed))
         yield Row(_id=key[0], was_doc=was[0], was_changed=was[1], doc=doc, changed=changed)
@@ -55,8 +59,8 @@ class CurrentRow(StatefulProcessor):
 
 def _typed(doc: str, changed: str, schema: T.StructType) -> Column:
     """The listing columns of a saved document with its changed fields in place."""
-    base, fields = F.from_json(doc, schema), F.from_json(changed, "map<string,string>")
-    return F.struct(*[F.when(F.array_contains(F.map_keys(fields), f.name), text_as(F.try_element_at(fields, F.lit(f.name)), f.dataType))
+    base, fields = F.from_json(doc, schema), F.from_json(changed, "map<string,array<string>>")
+    return F.struct(*[F.when(F.array_contains(F.map_keys(fields), f.name), text_as(F.try_element_at(fields, F.lit(f.name))[1], f.dataType))
                       .otherwise(base[f.name]).alias(f.name) for f in schema.fields])
 
 
