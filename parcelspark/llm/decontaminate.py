@@ -75,8 +75,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Dat
                     "benchmark-windows")
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # SPAN at most
 
-    # Full lower case is cheaper than A to Z alone and can only add candidates.
-    common = _words(F.lower("text"))
+    # Full lower case is cheaper than A to Z alone and can only add candidates. Only a capital sigma's
+    # lower case depends on what stands around it, so it is replaced first.
+    common = _words(F.lower(F.replace("text", F.lit("Σ"), F.lit("σ"))))
     short = [n for n in lengths if n < SPAN]
 
     def prints(words: Column) -> Column:

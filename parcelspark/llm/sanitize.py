@@ -144,7 +144,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def sanitize(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; other columns and rows stay."""
-    found = find_personal_data(docs).filter(F.size("spans") > 0).withColumnRenamed("spans", "_spans")
+    spans = max(docs.columns, key=len) + "_spans"  # a name that no column has
+    found = find_personal_data(docs).filter(F.size("spans") > 0).withColumnRenamed("spans", spans)
     return (docs.join(found, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hide(F.col("text"), F.col("_spans"))))
+            .withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(hide(F.col("text"), F.col(spans))))
             .select(*docs.columns))
