@@ -536,13 +536,11 @@ def apply_saved_recipe(spark, base, root: str | None = None, version: str = "1")
 
 
 def select_features(spark, base, target: str = "value") -> DataFrame:
-    """The feature columns a target's model uses, expanded from its source fields."""
-    d = _distinct(spark, base)
+    """The feature columns of a target's source fields that hold anything in the listings, in the order of the
+    fields, with the share of listings that have a value. Columns that are empty or zero throughout are left out."""
     label_state, vocab, _ = _state(spark, base)
-    f = fz.raw_features(d, fz.fit_recipe(d, label_state, vocab))
-    cols = sel.select_features(f, fz.TARGET_FIELDS[target], exclude=fz.LABEL_DERIVED[target])
-    return spark.createDataFrame([(target, c, i + 1) for i, c in enumerate(cols)],
-                                 "target string, feature string, position int")
+    recipe = fz.FeatureRecipe(dictionary=label_state.dropDuplicates(["col", "label"]), vocab=en.Vocabulary(vocab))
+    return sel.filled_features(fz.raw_features(_distinct(spark, base), recipe), target, fz.TARGET_FIELDS[target], fz.LABEL_DERIVED[target])
 
 
 def prune_features(spark, base) -> DataFrame:
@@ -711,24 +709,26 @@ def change_feed(spark, base, root: str | None = None) -> DataFrame:
     return fd.change_feed(spark, base, root or scratch_path(spark, "change-feed"))
 
 
-def _rescorer(spark, base, root: str, models: str | None) -> fd.Rescorer:
-    return fd.Rescorer(tb.listings(spark, base), _scorer(spark, base, models), es.EstimateStore(spark, f"{root}/estimates"))
+def _rescorer(spark, base, listings: DataFrame, root: str, models: str | None) -> cu.Rescorer:
+    return cu.Rescorer(listings, _scorer(spark, base, models), es.EstimateStore(spark, f"{root}/estimates"), root)
 
 
 def rescore_stream(spark, base, root: str | None = None, models: str | None = None) -> DataFrame:
     """Follow the change stream; listings with relevant changes are rescored as they are after
     the change and their estimates upserted under ``root``."""
-    root = root or scratch_path(spark, "rescore")
-    return fd.rescore_queue(spark, base, root, _distinct(spark, base).select("_id"), _rescorer(spark, base, root, models))
+    root, listings = root or scratch_path(spark, "rescore"), _distinct(spark, base)
+    queue = fd.rescore_queue(spark, base, root, listings.select("_id"))
+    _rescorer(spark, base, listings, root, models).follow(base)
+    return queue
 
 
 def backfill_then_follow(spark, base, scope_id: int = 1, start_token: int | None = None, resume: bool = False,
                          root: str | None = None, models: str | None = None) -> DataFrame:
     """Score every listing of a scope, then follow the change stream from where it stood before."""
     root = root or scratch_path(spark, "follow")
-    scoped = fl.scope_filter(tb.listings(spark, base), tb.read_table(spark, base, "train_scopes"), scope_id).select("_id")
-    return fd.backfill_then_follow(spark, base, root, scoped, tb.listing_changes(spark, base), start_token, resume,
-                                   _rescorer(spark, base, root, models))
+    scoped = fl.scope_filter(tb.listings(spark, base), tb.read_table(spark, base, "train_scopes"), scope_id)
+    return fd.backfill_then_follow(spark, base, root, scoped.select("_id"), tb.listing_changes(spark, base), start_token, resume,
+                                   _rescorer(spark, base, scoped, root, models))
 
 
 def live_inventory(spark, base, root: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelspark.schema import LISTINGS
+from parcelspark.session import cut_lineage
 
 # Fields whose change makes a listing's estimates stale. Estimate columns are not
 # watched, so writing estimates back cannot trigger another rescore.
@@ -76,7 +77,13 @@ def apply_changes(distinct: DataFrame, changes: DataFrame) -> DataFrame:
     insert / replace set the whole row from the document, delete removes it, update
     sets its listing-column keys (cast to the column type) and nulls removed fields;
     updates and deletes of absent ids do nothing. ``_mt`` becomes the event time of the
-    last applied event."""
+    last applied event. Listings that no event names pass by as they are."""
+    named = cut_lineage(changes.select(F.col("documentKey._id").alias("_id")).distinct())
+    replayed = _replay(distinct.join(named, "_id", "left_semi"), changes)
+    return distinct.join(named, "_id", "left_anti").select(*replayed.columns).unionByName(replayed)
+
+
+def _replay(distinct: DataFrame, changes: DataFrame) -> DataFrame:
     cols = [f.name for f in LISTINGS.fields]
     types = {f.name: f.dataType for f in LISTINGS.fields}
     doc_cols = [F.col(c) for c in cols]

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions.numbers import nan_null
 from parcelspark.operators.filters import null_safe_join
-from parcelspark.session import cut_lineage, path_exists
+from parcelspark.session import path_exists
 from parcelspark.targets import STORED_TARGETS, round_estimate, targets
 
 ORDER = ["written_at", "write_id"]
-STORE_SCHEMA = "_id string, target string, value double, acu double, _mt timestamp, write_id bigint, bucket int"
+STORE_SCHEMA = "_id string, target string, value double, acu double, _mt timestamp, write_id bigint"
 
 
 def usable(c: str) -> Column:
@@ -46,17 +46,6 @@ def current_estimates(writes: DataFrame, listing_ids: DataFrame | None = None) -
     return latest_per_key(u).drop("write_id")
 
 
-def upsert_estimates(store: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """New store state after applying a batch of writes: per key, the latest of the
-    stored estimate and the usable new writes. Replaying a batch changes nothing, and a
-    write older than the stored one does not replace it."""
-    new = usable_writes(writes).select("_id", "target", "value", "acu", "written_at", "write_id")
-    if store is not None:
-        old = store.select("_id", "target", "value", "acu", F.col("_mt").alias("written_at"), "write_id")
-        new = old.unionByName(new)
-    return latest_per_key(new)
-
-
 def as_writes(estimates: DataFrame, batch_id: int) -> DataFrame:
     """Estimates (``_id``, ``target``, ``estimate``, ``acu``) as writes of the estimate store."""
     stored = F.create_map(*[x for t in targets().values() for x in (F.lit(t.name), F.lit(t.stored))])
@@ -67,31 +56,23 @@ def as_writes(estimates: DataFrame, batch_id: int) -> DataFrame:
 
 
 class EstimateStore:
-    """The estimate table by listing and target, kept as Parquet in buckets of ids.
+    """The estimate table by listing and target, kept as a Parquet log of upserts.
 
-    ``upsert`` rewrites only the buckets that a batch touches. An estimate gives way only to
-    a later one, so a replayed or late batch changes nothing."""
+    ``upsert`` only adds files, so a job that stops halfway loses nothing and a batch costs as much as it
+    holds. The latest estimate of a key counts, so a replayed or late batch changes nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def upsert(self, writes: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int")
-        new = cut_lineage(usable_writes(writes))
-        touched = [r[0] for r in new.select(bucket).distinct().collect()]
-        if not touched:
-            return
-        old = self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path) else None
-        if old is not None:
-            old = old.where(F.col("bucket").isin(*touched))
-        (upsert_estimates(old, new).withColumn("bucket", bucket).repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        """Add the latest usable write of every listing and target."""
+        latest_per_key(usable_writes(writes)).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Current estimates: ``_id``, ``target``, ``value``, ``acu``, ``_mt``."""
-        store = (self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path)
-                 else self.spark.createDataFrame([], STORE_SCHEMA))
-        return store.select("_id", "target", "value", "acu", "_mt")
+        log = (self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if path_exists(self.spark, self.path)
+               else self.spark.createDataFrame([], STORE_SCHEMA))
+        return latest_per_key(log.withColumnRenamed("_mt", "written_at")).drop("write_id")
 
 
 def merge_estimates(listing_ids: DataFrame, current: DataFrame, targets=STORED_TARGETS) -> DataFrame:
@@ -194,4 +175,4 @@ def estimate_pairs(listings: DataFrame, current: DataFrame, targets=("value_m1",
 
 __all__ = ["EstimateStore", "as_writes", "current_estimates", "estimate_coverage", "estimate_drift", "estimate_pairs",
            "latest_per_key", "merge_estimates", "null_safe_join", "overpriced_listings",
-           "score_models", "stale_estimates", "top_k_per_group", "upsert_estimates", "usable_writes"]
+           "score_models", "stale_estimates", "top_k_per_group", "usable_writes"]

@@ -15,6 +15,8 @@ from parcelspark.operators.filters import null_safe_join
 from parcelspark.operators.prepare import MARKET
 from parcelspark.operators.quantiles import named_quantiles
 
+# Tasks that the rows of one term spread over.
+TERM_PARTS = 16
 # Words dropped from remarks before term weighting.
 STOP_WORDS = ["a", "an", "and", "at", "by", "for", "in", "is", "of", "on", "or", "the", "to", "with"]
 
@@ -74,7 +76,10 @@ def text_tfidf(listings: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     counts = terms.groupBy("_id", "term").agg(F.count("*").alias("cnt"))
     lengths = counts.groupBy("_id").agg(F.sum("cnt").alias("len"))
     dfreq = counts.groupBy("term").agg(F.count("*").alias("df"))
-    j = counts.join(lengths, "_id").join(dfreq, "term")
+    # A term may stand in most remarks: its rows go to several tasks, each with a copy of its count.
+    part = F.pmod(F.xxhash64("_id"), F.lit(TERM_PARTS)).cast("int")
+    copies = dfreq.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
+    j = counts.join(lengths, "_id").withColumn("_part", part).join(copies, ["term", "_part"])
     tf = F.col("cnt") / F.col("len")
     idf = F.lit(float(n_docs)) / F.col("df")
     return j.select("_id", "term", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))

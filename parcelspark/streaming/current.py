@@ -14,15 +14,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcelspark.functions.numbers import nan_null
-from parcelspark.operators.changes import REMOVED, UPDATED, parse_document, text_as
+from parcelspark.operators.changes import REMOVED, UPDATED, is_relevant, parse_document, text_as
+from parcelspark.operators import estimates as es
 from parcelspark.operators.prepare import MARKET, with_basics
-from parcelspark.schema import LISTINGS
+from parcelspark.plans import scoring as sc
+from parcelspark.schema import LISTING_COLUMNS, LISTINGS
 from parcelspark.session import path_exists
 from parcelspark.streaming.feeds import read_stream, run_available
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE = "token long, doc string, changed string"
-_TOUCHED = "_id string, was_doc string, was_changed string, doc string, changed string"
+_STATE = "token long, doc string, changed string, listed boolean"
+_TOUCHED = "_id string, was_doc string, was_changed string, doc string, changed string, listed boolean, relevant boolean"
 
 
 class CurrentRow(StatefulProcessor):
@@ -35,13 +37,14 @@ class CurrentRow(StatefulProcessor):
         self.row = handle.getValueState("row", _STATE)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self.row.update((-1, initialState["doc"], "{}"))
+        self.row.update((-1, initialState["doc"], "{}", True))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        token, doc, changed = self.row.get() if self.row.exists() else (-2, None, "{}")
-        was, fields = (doc, changed), json.loads(changed)
+        token, doc, changed, listed = self.row.get() if self.row.exists() else (-2, None, "{}", False)
+        was, fields, relevant = (doc, changed), json.loads(changed), False
         for event in rows:
             at = event["token"]
+            relevant = relevant or event["relevant"]
             if event["op"] == "update":
                 for name, text in (dict(event["updated"] or []) | dict.fromkeys(event["removed"] or [])).items():
                     if at > max(token, fields.get(name, (-1,))[0]):
@@ -50,8 +53,8 @@ class CurrentRow(StatefulProcessor):
                 token, doc = at, event["doc"]
                 fields = {name: change for name, change in fields.items() if change[0] > token}
         changed = json.dumps(fields)
-        self.row.update((token, doc, changed))
-        yield Row(_id=key[0], was_doc=was[0], was_changed=was[1], doc=doc, changed=changed)
+        self.row.update((token, doc, changed, listed))
+        yield Row(_id=key[0], was_doc=was[0], was_changed=was[1], doc=doc, changed=changed, listed=listed, relevant=relevant)
 
     def close(self) -> None:
         pass
@@ -65,23 +68,25 @@ def _typed(doc: str, changed: str, schema: T.StructType) -> Column:
 
 
 def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns: list[str], handler: Callable[[DataFrame, int], None],
-                    checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                    checkpoint: str, min_token: int | None = None, max_files_per_trigger: int | None = None) -> None:
     """Apply all changes available now to ``distinct`` listings, in micro-batches.
 
     ``handler`` gets the listings that a batch touched, with the structs ``was`` and ``now`` of the given
-    columns (NULL where the listing did not or does not exist), and the batch's number."""
+    columns (NULL where the listing did not or does not exist), ``listed`` (whether ``distinct`` has it) and
+    ``relevant`` (whether an event from ``min_token`` on calls for a new estimate), and the batch's number."""
     schema = T.StructType([f for f in LISTINGS.fields if f.name in columns])
     known, op = F.array(*map(F.lit, columns)), F.col("operationType")
     events = read_stream(spark, base, "listing_changes", max_files_per_trigger).where(op.isin("insert", "replace", "delete", "update")).select(
         F.col("documentKey._id").alias("_id"), "token", op.alias("op"),
         F.when(op.isin("insert", "replace"), F.to_json(F.coalesce(parse_document(F.col("fullDocument"), schema), F.struct(*[
             F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])))).alias("doc"),
+        (is_relevant() & (F.col("token") >= (min_token or 0))).alias("relevant"),
         F.map_filter(UPDATED, lambda k, _: F.array_contains(known, k)).alias("updated"), F.array_intersect(F.col(REMOVED), known).alias("removed"))
     start = distinct.select("_id", F.to_json(F.struct(*columns)).alias("doc"))
     touched = events.groupBy("_id").transformWithState(CurrentRow(), _TOUCHED, "Update", "None", start.groupBy("_id"))
 
     def each(batch: DataFrame, number: int) -> None:
-        handler(batch.select("_id", F.when(F.col("was_doc").isNotNull(), _typed("was_doc", "was_changed", schema)).alias("was"),
+        handler(batch.select("_id", "listed", "relevant", F.when(F.col("was_doc").isNotNull(), _typed("was_doc", "was_changed", schema)).alias("was"),
                              F.when(F.col("doc").isNotNull(), _typed("doc", "changed", schema)).alias("now")), number)
 
     setting = "spark.sql.streaming.stateStore.providerClass"
@@ -93,6 +98,31 @@ def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns
         spark.conf.set(setting, before)
 
 
+#: What estimates are made from: all but the long texts.
+SCORED_COLUMNS = [c for c in LISTING_COLUMNS if c not in ("rmks", "schools")]
+
+
+class Rescorer:
+    """Keeps the estimates of distinct ``listings`` current: each batch of changes scores the listings that it
+    touched, as they are after it, and upserts their estimates."""
+
+    def __init__(self, listings: DataFrame, scorer: sc.Scorer, store: es.EstimateStore, root: str):
+        self.listings, self.scorer, self.store, self.root = listings, scorer, store, root
+
+    def _score(self, rows: DataFrame, number: int) -> None:
+        self.store.upsert(es.as_writes(sc.score(rows, self.scorer), number))
+
+    def backfill(self) -> None:
+        self._score(self.listings, -1)
+
+    def follow(self, base: str, min_token: int | None = None, max_files_per_trigger: int | None = None) -> None:
+        """Score after all changes available now; calling again goes on from the last finished batch."""
+        def rescore(touched: DataFrame, number: int) -> None:
+            self._score(touched.where(F.col("listed") & F.col("relevant") & F.col("now").isNotNull()).select("now.*"), number)
+
+        follow_listings(self.store.spark, base, self.listings, SCORED_COLUMNS, rescore, f"{self.root}/_ck_rows", min_token, max_files_per_trigger)
+
+
 INVENTORY_COLUMNS = ["status", "saletp", "ptype2", "lp", "lpr", "prov", "city", "onD", "offD", "sldd"]
 _COUNTS = "deal int, prov string, city string, type string, n long, n_priced long, ask_sum decimal(38,4), batch long"
 
@@ -125,7 +155,7 @@ def live_inventory(spark: SparkSession, base: str, distinct: DataFrame, root: st
 
     if not path_exists(spark, f"{path}/_SUCCESS"):
         put(_counts(distinct), -1)
-    follow_listings(spark, base, distinct, INVENTORY_COLUMNS, count, f"{root}/_ck_inventory", max_files_per_trigger)
+    follow_listings(spark, base, distinct, INVENTORY_COLUMNS, count, f"{root}/_ck_inventory", max_files_per_trigger=max_files_per_trigger)
     total = spark.read.schema(_COUNTS).parquet(path).groupBy(*MARKET).agg(
         F.sum("n").alias("n"), F.sum("n_priced").alias("n_priced"), F.sum("ask_sum").alias("ask_sum"))
     return total.where(F.col("n") > 0).select(*MARKET, "n", "n_priced", F.when(F.col("n_priced") > 0, F.col("ask_sum").cast("double") / F.col("n_priced")).alias("ask_mean"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,19 @@ from pyspark.sql import types as T
 
 from parcelspark.operators import changes as chg
 from parcelspark.operators import estimates as es
-from parcelspark.plans import scoring as sc
 from parcelspark.schema import TABLES
 from parcelspark.session import path_exists
 from parcelspark.sources.tables import table_path
 
 TOKEN_BUCKET = 1_000_000
-#: Takes listing ids, the number of their batch and all changes so far (None: use the rows as they are).
-Rescore = Callable[[DataFrame, int, DataFrame | None], None]
+
+
+class Rescorer(Protocol):
+    """Keeps the estimates of its listings current."""
+
+    def backfill(self) -> None: ...
+
+    def follow(self, base: str, min_token: int | None = None, max_files_per_trigger: int | None = None) -> None: ...
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,13 +95,12 @@ def change_feed(spark: SparkSession, base: str, root: str, max_files_per_trigger
     return store.read()
 
 
-def rescore_queue(spark: SparkSession, base: str, root: str, listing_ids: DataFrame, rescore: Rescore | None = None,
-                  min_token: int | None = None, max_files_per_trigger: int | None = None, extra_ops=(),
+def rescore_queue(spark: SparkSession, base: str, root: str, listing_ids: DataFrame, min_token: int | None = None,
+                  max_files_per_trigger: int | None = None, extra_ops=(),
                   after_batch: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Follow the change stream. Every event is logged once; each micro-batch queues the ids
-    of its new relevant events that exist in ``listing_ids`` and, with ``rescore``, hands them
-    over with all changes so far. Returns per id the first and last relevant token and the
-    number of distinct relevant events over the whole stream."""
+    """Follow the change stream and log every event once. Returns, for the ids in ``listing_ids``
+    with relevant events, the first and last relevant token and the number of distinct relevant
+    events over the whole stream."""
     log = TokenStore(spark, f"{root}/changes", TABLES["listing_changes"])
 
     def due(changes: DataFrame) -> DataFrame:
@@ -105,9 +110,7 @@ def rescore_queue(spark: SparkSession, base: str, root: str, listing_ids: DataFr
         return rel.select("token", F.col("documentKey._id").alias("_id")).join(listing_ids, "_id", "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = log.add(batch, batch_id)
-        if rescore is not None:
-            rescore(due(new).select("_id").distinct(), batch_id, log.read())
+        log.add(batch, batch_id)
         if after_batch is not None:
             after_batch(batch)
 
@@ -136,7 +139,7 @@ class Position:
 
 
 def backfill_then_follow(spark: SparkSession, base: str, root: str, scoped_ids: DataFrame, changes: DataFrame,
-                         start_token: int | None = None, resume: bool = False, rescore: Rescore | None = None,
+                         start_token: int | None = None, resume: bool = False, rescorer: Rescorer | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Note the stream position, rescore every id in scope, then follow the stream from
     that position, rescoring changed ids in scope and saving the position after each batch.
@@ -154,16 +157,18 @@ def backfill_then_follow(spark: SparkSession, base: str, root: str, scoped_ids:
     else:
         start = start_token if start_token is not None else changes.agg(F.min("token")).first()[0] or 0
         position.save(start, start)
-        if rescore is not None:
-            rescore(ids, -1, None)
+        if rescorer is not None:
+            rescorer.backfill()
 
     def save_position(batch: DataFrame) -> None:
         last = batch.agg(F.max("token")).first()[0]
         if last is not None:
             position.save(start, last + 1)
 
-    followed = rescore_queue(spark, base, root, ids, rescore, min_token=start, max_files_per_trigger=max_files_per_trigger,
+    followed = rescore_queue(spark, base, root, ids, min_token=start, max_files_per_trigger=max_files_per_trigger,
                              after_batch=save_position)
+    if rescorer is not None:
+        rescorer.follow(base, start, max_files_per_trigger)
     change_ids = followed.select("_id", F.lit(True).alias("_c"))
     if resume:
         return change_ids.select("_id", F.lit("change").alias("source"))
@@ -183,16 +188,3 @@ def estimate_upsert_stream(spark: SparkSession, base: str, root: str, listing_id
 
     run_available(read_stream(spark, base, "estimate_writes", max_files_per_trigger), handle, f"{root}/_ck_est")
     return store.read()
-
-
-class Rescorer:
-    """Score queued listings as they are after all changes so far and upsert the estimates."""
-
-    def __init__(self, listings: DataFrame, scorer: sc.Scorer, store: es.EstimateStore):
-        self.listings, self.scorer, self.store = listings, scorer, store
-
-    def __call__(self, ids: DataFrame, batch_id: int, changes: DataFrame | None) -> None:
-        rows = self.listings.join(ids, "_id", "left_semi").dropDuplicates(["_id"])
-        if changes is not None:
-            rows = chg.apply_changes(rows, changes.join(ids, changes["documentKey._id"] == ids["_id"], "left_semi"))
-        self.store.upsert(es.as_writes(sc.score(rows, self.scorer), batch_id))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -107,10 +108,11 @@ def test_upsert_keeps_newer_and_replays_are_harmless(spark):
     t = dt.datetime(2024, 1, 1)
     new = spark.createDataFrame([(2, "a", "value_m1", 2.0, 1.0, 1, t + dt.timedelta(days=1))], ESTIMATE_WRITES)
     old = spark.createDataFrame([(1, "a", "value_m1", 1.0, 1.0, 0, t)], ESTIMATE_WRITES)
-    s1 = es.upsert_estimates(None, new)
-    s2 = es.upsert_estimates(s1, old)
-    s3 = es.upsert_estimates(s2, new)
-    assert [r["value"] for r in s3.collect()] == [2.0]
+    store = es.EstimateStore(spark, tempfile.mkdtemp(prefix="estimates-") + "/store")
+    assert store.read().count() == 0
+    for writes in (old.limit(0), new, old, new):
+        store.upsert(writes)
+    assert [r["value"] for r in store.read().collect()] == [2.0]
 
 
 def test_relevant_changes(spark):

@@ -15,6 +15,7 @@ from parcelspark.plans import valuation as val
 from parcelspark.schema import TABLES
 from parcelspark.session import cut_lineage
 from parcelspark.sources import tables as tb
+from parcelspark.streaming import current as cu
 from parcelspark.streaming import feeds as fd
 from tests.conftest import data_dir
 from tests.helpers import listings
@@ -156,15 +157,25 @@ def test_tree_models_score_by_hand_worked_paths(spark):
 
 
 def test_changed_listing_is_scored_as_it_is_now(spark):
-    store = es.EstimateStore(spark, tempfile.mkdtemp(prefix="est-") + "/estimates")
-    rescore = fd.Rescorer(listings(spark, [_home("a", sqft="900"), _home("b", sqft="900")]), _tree_scorer(spark), store)
-    ids = spark.createDataFrame([("a",)], "_id string")
-    rescore(ids, 0, None)
-    assert [(r["_id"], r["value"]) for r in store.read().collect()] == [("a", 300000.0)]
-    change = spark.createDataFrame([(5, None, "update", ("a",), ({"sqft": "2000"}, []), None)], TABLES["listing_changes"])
+    """Only a has a relevant change; it arrives in two parts with a restart between, and the second part again."""
+    base, root = tempfile.mkdtemp(prefix="changes-"), tempfile.mkdtemp(prefix="est-")
+    store = es.EstimateStore(spark, root + "/estimates")
+    rescorer = cu.Rescorer(listings(spark, [_home("a", sqft="900"), _home("b", sqft="900")]), _tree_scorer(spark), store, root)
+
+    def estimates():
+        return {r["_id"]: r["value"] for r in store.read().collect()}
+
+    def arrive(*events):
+        spark.createDataFrame(events, TABLES["listing_changes"]).write.mode("append").parquet(f"{base}/listing_changes.parquet")
+        rescorer.follow(base)
+
+    arrive((4, None, "update", ("b",), ({"value_m1": "5"}, []), None), (5, None, "update", ("a",), ({"sqft": "800"}, []), None))
+    assert estimates() == {"a": 300000.0}
+    rescorer.backfill()
+    assert estimates() == {"a": 300000.0, "b": 300000.0}
     for _ in range(2):
-        rescore(ids, 1, change)
-        assert [(r["_id"], r["value"]) for r in store.read().collect()] == [("a", 350000.0)]
+        arrive((6, None, "update", ("a",), ({"sqft": "2000"}, []), None), (7, None, "insert", ("new",), None, "{}"))
+        assert estimates() == {"a": 350000.0, "b": 300000.0}
 
 
 def test_rescored_ids_are_written_back(spark):
