@@ -20,6 +20,8 @@ from parcelspark.llm.storage import store
 
 #: Turn numbers that are ordered together; a longer conversation is spread over several tasks.
 _STRETCH = 1000
+#: Nodes whose trees are added up in one task.
+_TASK_NODES = 4096
 
 
 def _before_stretch(rows: DataFrame, total: Column, none: int) -> DataFrame:
@@ -131,14 +133,14 @@ def _roll_up(piece: pd.DataFrame) -> pd.DataFrame:
     return piece[["conv_id", "depth"]].assign(leaves=leaves, saved=saved)
 
 
-def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, part: int = 4096) -> DataFrame:
+def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, part: int = 256) -> DataFrame:
     """One row per node of the tree of common beginnings, the root (no turns) included.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text``; null roles and texts count as empty.
     ``conversations`` may name further ``conv_id`` that have no turns. A node is known by its smallest
     member ``conv_id`` and its ``depth``. ``saved_tokens`` adds up, over the node's subtree, the
     characters of last turns that all members but one share. Without conversations there are no rows.
-    Trees of up to ``part`` nodes are added up in one task; larger ones are cut first.
+    Trees of up to ``part`` nodes are added up as they are; larger ones are cut first.
     """
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     prefixes = store(_prefixes(turns), "prefixes")
@@ -169,7 +171,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, part:
     tree = nodes.select("conv_id", "depth", "parent", "size", (F.col("n_children") == 0).cast("long").alias("leaves"),
                         ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"), F.lit(root).cast("long").alias("top"), F.lit(0).cast("long").alias("top_depth"))
     pieces, passed = _cut(tree, paths, max(part, n_nodes // 100_000))
-    tasks = max(1, n_nodes // part)
+    tasks = max(1, n_nodes // _TASK_NODES)
     totals = (pieces.groupBy(F.pmod(F.xxhash64("top", "top_depth"), F.lit(tasks)))
               .applyInPandas(_roll_up, "conv_id long, depth long, leaves long, saved long"))
     for more in passed:
