@@ -14,6 +14,7 @@ from parcelspark.operators import baseline as bl
 from parcelspark.operators.filters import null_safe_join
 from parcelspark.operators.prepare import MARKET
 from parcelspark.operators.quantiles import named_quantiles
+from parcelspark.session import cut_lineage
 
 # Tasks that the rows of one term spread over.
 TERM_PARTS = 16
@@ -66,20 +67,29 @@ def street_count_approx(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("zip", rsd).alias("zips"))
 
 
+def _with_counts(docs: DataFrame) -> DataFrame:
+    """Replace the sorted array ``terms`` by its distinct terms with their numbers, as structs ``term`` and ``cnt``, and add its length ``len``."""
+    new = F.transform("terms", lambda t, i: F.when((i == 0) | (t != F.get("terms", i - 1)), i))
+    # The places where a term begins are a column of their own: inside the next function they would be found again for every term.
+    starts = docs.withColumns({"_starts": F.filter(new, lambda i: i.isNotNull()), "len": F.size("terms")})
+    return starts.withColumn("terms", F.transform("_starts", lambda at, i: F.struct(
+        F.get("terms", at).alias("term"), (F.coalesce(F.get("_starts", i + 1), F.col("len")) - at).cast("long").alias("cnt")))).drop("_starts")
+
+
 def text_tfidf(listings: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Term weights of remarks: tf = count / terms in the document, idf = N / documents
     containing the term (no logarithm). Terms are lower-cased runs of letters or digits."""
-    docs = listings.where(blank_null("rmks").isNotNull()).select("_id", "rmks")
+    docs = listings.where(blank_null("rmks").isNotNull())
+    terms = F.filter(F.split(F.lower("rmks"), r"[^\p{L}\p{N}]+"), lambda t: (F.length(t) > 0) & ~t.isin(*stop_words))
+    # Terms are counted inside their document, so a task holds one document's terms at a time.
+    docs = cut_lineage(_with_counts(docs.select("_id", F.sort_array(terms).alias("terms"))))
     n_docs = docs.count()
-    terms = (docs.select("_id", F.explode(F.split(F.lower("rmks"), r"[^\p{L}\p{N}]+")).alias("term"))
-             .where((F.length("term") > 0) & ~F.col("term").isin(*stop_words)))
-    counts = terms.groupBy("_id", "term").agg(F.count("*").alias("cnt"))
-    lengths = counts.groupBy("_id").agg(F.sum("cnt").alias("len"))
+    counts = docs.select("_id", "len", F.inline("terms"))
     dfreq = counts.groupBy("term").agg(F.count("*").alias("df"))
     # A term may stand in most remarks: its rows go to several tasks, each with a copy of its count.
     part = F.pmod(F.xxhash64("_id"), F.lit(TERM_PARTS)).cast("int")
     copies = dfreq.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
-    j = counts.join(lengths, "_id").withColumn("_part", part).join(copies, ["term", "_part"])
+    j = counts.withColumn("_part", part).join(copies, ["term", "_part"])
     tf = F.col("cnt") / F.col("len")
     idf = F.lit(float(n_docs)) / F.col("df")
     return j.select("_id", "term", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
