@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelspark.schema import LISTINGS
-from parcelspark.session import cut_lineage
 
 # Fields whose change makes a listing's estimates stale. Estimate columns are not
 # watched, so writing estimates back cannot trigger another rescore.
@@ -77,55 +76,47 @@ def apply_changes(distinct: DataFrame, changes: DataFrame) -> DataFrame:
     insert / replace set the whole row from the document, delete removes it, update
     sets its listing-column keys (cast to the column type) and nulls removed fields;
     updates and deletes of absent ids do nothing. ``_mt`` becomes the event time of the
-    last applied event. Listings that no event names pass by as they are."""
-    named = cut_lineage(changes.select(F.col("documentKey._id").alias("_id")).distinct())
-    replayed = _replay(distinct.join(named, "_id", "left_semi"), changes)
-    return distinct.join(named, "_id", "left_anti").select(*replayed.columns).unionByName(replayed)
-
-
-def _replay(distinct: DataFrame, changes: DataFrame) -> DataFrame:
-    cols = [f.name for f in LISTINGS.fields]
-    types = {f.name: f.dataType for f in LISTINGS.fields}
-    doc_cols = [F.col(c) for c in cols]
-    base_rows = distinct.select(
-        "_id", F.lit(-1).cast("bigint").alias("token"), F.lit("row").alias("op"),
-        F.lit(None).cast("timestamp").alias("ts"), F.struct(*doc_cols).alias("doc"))
-    setters = (changes.where(F.col("operationType").isin("insert", "replace", "delete"))
-               .select(F.col("documentKey._id").alias("_id"), "token", F.col("operationType").alias("op"),
-                       F.col("clusterTime").alias("ts"),
-                       F.when(F.col("operationType") != "delete",
-                              parse_document(F.col("fullDocument"))).alias("doc")))
-    base = (base_rows.unionByName(setters).groupBy("_id")
-            .agg(F.max_by(F.struct("token", "op", "ts", "doc"), F.col("token")).alias("b"))
-            .select("_id", F.col("b.token").alias("b_token"), F.col("b.op").alias("b_op"),
-                    F.col("b.ts").alias("b_ts"), F.col("b.doc").alias("doc"))
-            .where(F.col("b_op") != "delete"))
-
-    updates = changes.where(F.col("operationType") == "update").select(
-        F.col("documentKey._id").alias("_id"), "token", F.col("clusterTime").alias("ts"),
-        F.col(UPDATED).alias("updated"), F.col(REMOVED).alias("removed"))
-    after = updates.join(base.select("_id", "b_token"), "_id").where(F.col("token") > F.col("b_token"))
-    last_event = after.groupBy("_id").agg(F.max_by("ts", "token").alias("u_ts"), F.max("token").alias("u_token"))
-    set_fields = after.select("_id", "token", F.explode("updated").alias("field", "text"))
-    removed = after.select("_id", "token", F.explode("removed").alias("field"),
-                           F.lit(None).cast("string").alias("text"))
-    fields = (set_fields.unionByName(removed)
-              .where(F.col("field").isin(*[c for c in cols if c != "_id"]))
-              .groupBy("_id", "field").agg(F.max_by("text", "token").alias("text"))
-              .groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("field", "text"))).alias("upd")))
-    j = base.join(fields, "_id", "left").join(last_event, "_id", "left")
+    last applied event. The log is reduced to one row per listing first, so that the listings
+    move once, to where their copies are dropped, and meet their changes there."""
+    listed = distinct.select(*[f.name for f in LISTINGS.fields], F.lit(True).alias("_listed"))
+    j = listed.join(_last_changes(changes), "_id", "full")
+    was_set, since = F.col("_set").isNotNull(), F.coalesce(F.col("_set.token"), F.lit(-1))
     out = []
-    for c in cols:
-        if c == "_id":
+    for f in LISTINGS.fields:
+        if f.name == "_id":
             out.append(F.col("_id"))
             continue
-        doc_value = F.col("doc")[c]
-        if c == "_mt":
-            mt = F.when(F.col("u_token").isNotNull(), F.col("u_ts")).when(
-                F.col("b_op") != "row", F.col("b_ts")).otherwise(doc_value)
-            out.append(mt.alias(c))
-            continue
-        touched = F.coalesce(F.array_contains(F.map_keys("upd"), c), F.lit(False))
-        out.append(F.when(touched, text_as(F.try_element_at("upd", F.lit(c)), types[c]))
-                   .otherwise(doc_value).cast(types[c]).alias(c))
-    return j.select(*out)
+        update = F.try_element_at("_updates", F.lit(f.name))
+        if f.name == "_mt":
+            value, kept = update["ts"], F.when(was_set, F.col("_set.ts")).otherwise(F.col("_mt"))
+        else:
+            value, kept = text_as(update["text"], f.dataType), F.when(was_set, F.col("_doc")[f.name]).otherwise(F.col(f.name))
+        out.append(F.when(update["token"] > since, value).otherwise(kept).cast(f.dataType).alias(f.name))
+    return j.where(F.when(was_set, F.col("_set.op") != "delete").otherwise(F.col("_listed"))).select(*out)
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    """Per listing id: ``_set``, its last event that sets or deletes the whole row, with the document as ``_doc``, and
+    ``_updates``, the last update of each field. The time of the last update stands under ``_mt``."""
+    op, none = F.col("operationType"), F.lit(None).cast("string")
+    fields = F.array(*[F.lit(f.name) for f in LISTINGS.fields if f.name not in ("_id", "_mt")])
+
+    def entry(field: Column, text: Column) -> Column:
+        return F.struct(field.alias("field"), text.alias("text"))
+
+    updated = F.transform(F.map_entries(UPDATED), lambda e: entry(e["key"], e["value"]))
+    removed = F.transform(REMOVED, lambda name: entry(name, none))
+    named = F.filter(F.concat(*[F.coalesce(x, F.array().cast("array<struct<field:string,text:string>>")) for x in (updated, removed)]),
+                     lambda e: F.array_contains(fields, e["field"]))
+    # The empty name stands for the whole row.
+    entries = F.when(op == "update", F.concat(named, F.array(entry(F.lit("_mt"), none)))).otherwise(F.array(entry(F.lit(""), F.when(op != "delete", F.col("fullDocument")))))
+    events = changes.where(op.isin("insert", "replace", "delete") | ((op == "update") & F.col("documentKey._id").isNotNull())).select(
+        F.col("documentKey._id").alias("_id"), "token", op.alias("op"), F.col("clusterTime").alias("ts"), F.inline(entries))
+    last = events.groupBy("_id", "field").agg(F.max_by(F.struct("token", "op", "ts", "text"), "token").alias("last"))
+    whole = F.col("field") == ""
+    each = last.groupBy("_id").agg(
+        F.first(F.when(whole, F.col("last")), ignorenulls=True).alias("_set"),
+        F.map_from_entries(F.collect_list(F.when(~whole, F.struct("field", F.struct("last.token", "last.ts", "last.text"))))).alias("_updates"))
+    return each.select("_id", F.struct("_set.token", "_set.op", "_set.ts").alias("_s"), F.col("_set").isNotNull().alias("_is"), "_updates",
+                       parse_document(F.col("_set.text")).alias("_doc")).select(
+        "_id", F.when(F.col("_is"), F.col("_s")).alias("_set"), "_updates", "_doc")

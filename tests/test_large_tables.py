@@ -26,3 +26,13 @@ def test_terms_are_counted_inside_their_document(spark):
     assert "Aggregate [_id" not in plan(out)
     got = {(r["_id"], r["term"]): (r["tf"], r["idf"]) for r in out.collect()}
     assert got == {("a", "sun"): (pytest.approx(2 / 3), 3.0), ("a", "sea"): (pytest.approx(1 / 3), 1.5), ("b", "sea"): (1.0, 1.5)}
+
+
+def test_replay_reads_the_listings_once(spark):
+    rows = listings(spark, [{"_id": "a", "lp": 1.0}, {"_id": "b", "lp": 2.0, "rltr": "R"}])
+    # made-up events: an update of a, a deletion of b, and one of an id that no listing has
+    events = spark.createDataFrame([(1, None, "update", ("a",), ({"lp": "5"}, ["rltr"]), None), (2, None, "delete", ("b",), None, None),
+                                    (3, None, "update", ("c",), ({"lp": "7"}, None), None)], LISTING_CHANGES)
+    out = chg.apply_changes(rows, events)
+    assert plan(out).count("LogicalRDD [_id") == 1
+    assert [(r["_id"], r["lp"], r["rltr"]) for r in out.collect()] == [("a", 5.0, None)]
