@@ -36,3 +36,11 @@ def test_replay_reads_the_listings_once(spark):
     out = chg.apply_changes(rows, events)
     assert plan(out).count("LogicalRDD [_id") == 1
     assert [(r["_id"], r["lp"], r["rltr"]) for r in out.collect()] == [("a", 5.0, None)]
+
+
+def test_unasked_listings_are_left_out_before_any_move(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("_id"))
+    ids = rows.where("_id % 100 = 0")
+    marked = {r[0] for r in rg._marked(rows, ids).collect()}
+    assert {r[0] for r in ids.collect()} <= marked and len(marked) < 210
+    assert rg.fetch_by_ids(rows, ids).count() == 200
