@@ -44,3 +44,18 @@ def test_unasked_listings_are_left_out_before_any_move(spark):
     marked = {r[0] for r in rg._marked(rows, ids).collect()}
     assert {r[0] for r in ids.collect()} <= marked and len(marked) < 210
     assert rg.fetch_by_ids(rows, ids).count() == 200
+
+
+def test_filled_values_are_scored_as_they_come(spark):
+    rows = spark.createDataFrame([(str(i), "value", float(i), float(i % 7) if i % 5 else None, None if i % 3 else 1.0) for i in range(40)],
+                                 "_id string, target string, label double, x double, mostly_empty double")
+    filled = im.mean_or_drop(rows, ["x", "mostly_empty"], beside=["target", "label"])
+    got = sel.score_values(filled.select("target", F.col("label").alias("y"), F.col("col").alias("feature"), F.col("value").alias("x"))).collect()
+    mean = rows.agg(F.avg("x")).first()[0]
+    want = sel.feature_scores(rows.fillna(mean, ["x"]), ["x"]).collect()
+    assert [(r["feature"], r["rank"]) for r in got] == [("x", 1)] and got[0]["f"] == pytest.approx(want[0]["f"])
+
+
+def test_feature_scores_of_no_rows(spark, tmp_path):
+    listings(spark, []).write.parquet(f"{tmp_path}/listings.parquet")
+    assert jobs.feature_scores(spark, str(tmp_path)).collect() == []
