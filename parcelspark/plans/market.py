@@ -122,6 +122,10 @@ def pca_features(listings: DataFrame, cols=PCA_COLUMNS, keep: float = 0.95) -> D
     return spark.createDataFrame(out, "c int, ratio double, cumulative double, kept boolean")
 
 
+# Listing columns that the continuous baseline features are read from.
+VALUED_FROM = ["flt", "depth", "tax", "bltYr", "rmBltYr", "sqft", "rmSqft"]
+
+
 def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF, test_fraction: float = 0.15,
                        seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Value sales as market mean price + Σ weight · median ratio · (x − market mean x),
@@ -131,7 +135,9 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
 
     Returns ``(estimates, held_out)``: one estimate per sale listing with a known market,
     and the held-out rows with actual prices for checking."""
-    sale_rows = rows.where(F.col("deal") == 0)
+    # Each of these is read many times below.
+    used = ["_id", *MARKET, "sp", "listed", *VALUED_FROM]
+    sale_rows = cut_lineage(rows.where(F.col("deal") == 0).select(*used))
     h = F.xxhash64(F.col("_id"), F.lit(seed))
     test = F.pmod(h, F.lit(1000)) < int(test_fraction * 1000)
     train = sale_rows.where(~test)
@@ -141,7 +147,7 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
     x_means = (sale_rows.select(*MARKET, F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), bl.continuous_value(f).alias("x")) for f in feats])))
         .groupBy(*MARKET, "feature").agg(F.avg("x").alias("x_mean")))
-    sales = listings.where((F.col("deal") == 0) & F.col("type").isNotNull())
+    sales = cut_lineage(listings.where((F.col("deal") == 0) & F.col("type").isNotNull()).select(*used))
     long = sales.select("_id", *MARKET, F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), bl.continuous_value(f).alias("x")) for f in feats])))
     r = ratios.select("prov", "city", "type", "feature", F.col("median").alias("r"))
@@ -155,7 +161,7 @@ def additive_valuation(rows: DataFrame, listings: DataFrame, as_of=DEFAULT_AS_OF
     mean_month = (priced.join(train.select("_id"), "_id", "left_semi")
                   .agg(F.avg("month_idx")).first()[0]) or 0.0
     data = data.withColumn("month_idx", F.coalesce(F.col("month_idx") - F.lit(mean_month), F.lit(0.0)))
-    inputs = [*feats, "month_idx"]
+    data, inputs = cut_lineage(data), [*feats, "month_idx"]
     vec = VectorAssembler(inputCols=inputs, outputCol="_f").transform(data).withColumn(
         "_y", F.col("sp") - F.col("m_mean"))
     fit_rows = vec.join(train.select("_id"), "_id", "left_semi").where(F.col("sp") > 0)

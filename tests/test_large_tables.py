@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelspark import jobs
 from parcelspark.operators import changes as chg
 from parcelspark.operators import impute as im
+from parcelspark.operators.prepare import with_basics
 from parcelspark.plans import comparables as cp
 from parcelspark.plans import market as mk
 from parcelspark.plans import registry as rg
@@ -59,3 +60,12 @@ def test_filled_values_are_scored_as_they_come(spark):
 def test_feature_scores_of_no_rows(spark, tmp_path):
     listings(spark, []).write.parquet(f"{tmp_path}/listings.parquet")
     assert jobs.feature_scores(spark, str(tmp_path)).collect() == []
+
+
+def test_valuation_keeps_the_rows_it_reads_again(spark):
+    rows = with_basics(listings(spark, [
+        {"_id": str(i), "prov": "ON", "city": "Town", "ptype2": ["Detached"], "saletp": ["Sale"], "sp": 1e5 + 1e4 * i, "sqft": str(1000 + 90 * i),
+         "tax": str(900 + i * i), "onD": 20240101 + i} for i in range(20)]))
+    estimates, _ = mk.additive_valuation(rows, rows)
+    assert "LogicalRDD" not in plan(estimates)
+    assert estimates.count() == 20
