@@ -69,3 +69,11 @@ def test_valuation_keeps_the_rows_it_reads_again(spark):
     estimates, _ = mk.additive_valuation(rows, rows)
     assert "LogicalRDD" not in plan(estimates)
     assert estimates.count() == 20
+
+
+def test_visits_bring_only_listings_within_reach(spark):
+    points = spark.createDataFrame([("m", "sold", 0, [float(i), 0.0, 0.0, 0.0, 0.0], [f"h{i}"]) for i in range(9)],
+                                   "market string, kind string, cell long, point array<double>, ids array<string>")
+    visits = points.withColumn("reach", F.when(F.col("point")[0] == 0, 1.0).otherwise(-1.0))
+    got = cp._look(visits, points, 5).collect()
+    assert [[c["_id"] for c in r["found"]] for r in got] == [["h0", "h1"]]
