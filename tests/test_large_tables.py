@@ -77,3 +77,8 @@ def test_visits_bring_only_listings_within_reach(spark):
     visits = points.withColumn("reach", F.when(F.col("point")[0] == 0, 1.0).otherwise(-1.0))
     got = cp._look(visits, points, 5).collect()
     assert [[c["_id"] for c in r["found"]] for r in got] == [["h0", "h1"]]
+
+
+def test_a_search_names_its_cell(spark):
+    points = spark.createDataFrame([("m", "sold", 7, [0.0] * 5, ["h"])], "market string, kind string, cell long, point array<double>, ids array<string>")
+    assert [r["cell"] for r in cp._look(points.withColumn("reach", F.lit(1.0)), points, 5).collect()] == [7]
