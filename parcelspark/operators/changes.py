@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelspark.operators.filters import marked
 from parcelspark.schema import LISTINGS
+from parcelspark.session import cut_lineage
 
 # Fields whose change makes a listing's estimates stale. Estimate columns are not
 # watched, so writing estimates back cannot trigger another rescore.
@@ -95,6 +97,16 @@ def apply_changes(distinct: DataFrame, changes: DataFrame) -> DataFrame:
     return j.where(F.when(was_set, F.col("_set.op") != "delete").otherwise(F.col("_listed"))).select(*out)
 
 
+def replay(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """``apply_changes`` for ``listings`` that may hold copies of a document.
+
+    Only listings that have a copy or that a change names move; the others stay where they are read."""
+    repeated = listings.groupBy("_id").count().where(F.col("count") > 1).select("_id")
+    moving = cut_lineage(repeated.unionByName(changes.select(F.col("documentKey._id").alias("_id"))))
+    still = marked(listings, moving, "left_anti").select(*[f.name for f in LISTINGS.fields])
+    return still.unionByName(apply_changes(marked(listings, moving).dropDuplicates(["_id"]), changes))
+
+
 def _last_changes(changes: DataFrame) -> DataFrame:
     """Per listing id: ``_set``, its last event that sets or deletes the whole row, with the document as ``_doc``, and
     ``_updates``, the last update of each field. The time of the last update stands under ``_mt``."""

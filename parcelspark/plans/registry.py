@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.numbers import strip_ws
+from parcelspark.operators.filters import marked as _marked
 
 REGISTRY_KEYS = ["name", "model_name", "segment"]
 
@@ -46,21 +47,6 @@ def requested_ids(requests: DataFrame, batch_id: int | None = None) -> DataFrame
     return r.select(strip_ws("_id").alias("_id")).distinct()
 
 
-#: Bits of the map that marks requested ids, and those in one of its rows: 8 MB in all.
-MAP_BITS, ROW_BITS = 2**26, 2**15
-
-
-def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id may be among ``ids``: all that are, and few others.
-
-    Each id marks one bit of a map of fixed size, which every task gets, so no row moves."""
-    bit = F.pmod(F.xxhash64("_id"), F.lit(MAP_BITS))
-    marks = ids.select(F.floor(bit / ROW_BITS).alias("_row"), (bit % ROW_BITS).alias("_bit")).groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_map"))
-    at = bit % ROW_BITS
-    byte = F.conv(F.hex(F.substring(F.col("_map"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(marks), (F.floor(bit / ROW_BITS) == F.col("_row")) & (F.getbit(byte, (at % 8).cast("int")) == 1), "left_semi")
-
-
 def fetch_by_ids(distinct: DataFrame, ids: DataFrame) -> DataFrame:
     """Current listing rows for a set of ids; unknown ids yield nothing. However many ids there are,
     hardly any other listing is moved to be compared with them."""

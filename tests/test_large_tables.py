@@ -82,3 +82,13 @@ def test_visits_bring_only_listings_within_reach(spark):
 def test_a_search_names_its_cell(spark):
     points = spark.createDataFrame([("m", "sold", 7, [0.0] * 5, ["h"])], "market string, kind string, cell long, point array<double>, ids array<string>")
     assert [r["cell"] for r in cp._look(points.withColumn("reach", F.lit(1.0)), points, 5).collect()] == [7]
+
+
+
+def test_replay_leaves_single_unchanged_listings_in_place(spark):
+    """Made-up listings: b has a copy, c gets a new price, a and d are neither."""
+    rows = listings(spark, [{"_id": i, "lp": 1.0} for i in "abbcd"])
+    events = spark.createDataFrame([(1, None, "update", ("c",), ({"lp": "5"}, None), None), (2, None, "insert", ("e",), None, '{"lp": 7.0}')], LISTING_CHANGES)
+    still, moved = plan(chg.replay(rows, events)).split("Join FullOuter")
+    assert "LeftAnti" in still and "LeftSemi" in moved
+    assert sorted((r["_id"], r["lp"]) for r in chg.replay(rows, events).collect()) == [("a", 1.0), ("b", 1.0), ("c", 5.0), ("d", 1.0), ("e", 7.0)]
