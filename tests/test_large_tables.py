@@ -92,3 +92,11 @@ def test_replay_leaves_single_unchanged_listings_in_place(spark):
     still, moved = plan(chg.replay(rows, events)).split("Join FullOuter")
     assert "LeftAnti" in still and "LeftSemi" in moved
     assert sorted((r["_id"], r["lp"]) for r in chg.replay(rows, events).collect()) == [("a", 1.0), ("b", 1.0), ("c", 5.0), ("d", 1.0), ("e", 7.0)]
+
+
+def test_feature_scores_read_the_listings_once(spark, tmp_path, monkeypatch):
+    listings(spark, []).write.parquet(f"{tmp_path}/listings.parquet")
+    read, real = [], jobs.tb.listings
+    monkeypatch.setattr(jobs.tb, "listings", lambda *a: read.append(a) or real(*a))
+    jobs.feature_scores(spark, str(tmp_path))
+    assert len(read) == 1
