@@ -13,6 +13,7 @@ from parcelspark.plans import comparables as cp
 from parcelspark.plans import market as mk
 from parcelspark.plans import registry as rg
 from parcelspark.plans import selection as sel
+from parcelspark.plans import valuation as val
 from parcelspark.schema import LISTING_CHANGES
 from tests.helpers import listings
 
@@ -100,3 +101,14 @@ def test_feature_scores_read_the_listings_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs.tb, "listings", lambda *a: read.append(a) or real(*a))
     jobs.feature_scores(spark, str(tmp_path))
     assert len(read) == 1
+
+
+def test_training_takes_listings_with_copies(spark):
+    """Made-up homes, each listed twice: every home trains once, and an eighth of the rows, rounded up, is for testing."""
+    homes = [{"_id": str(i), "prov": "ON", "city": "Town", "ptype2": ["Detached"], "saletp": ["Sale"], "lat": 1.0, "lng": 1.0, "lp": 3e5, "sp": 3e5 + i,
+              "onD": 20240101} for i in range(20)]
+    state = spark.createDataFrame([("st", "unknown", 0, 1)], "col string, label string, i int, cnt long")
+    vocab = spark.createDataFrame([("heat", "Gas", "gas")], "col string, raw string, token string")
+    cfg = val.TrainConfig(names=("value",), min_rows=20, test_fraction=0.125)
+    table = val.training_table(listings(spark, homes * 2), state, vocab, None, cfg).collect()
+    assert sorted(int(r["_id"]) for r in table) == list(range(20)) and sum(r["is_test"] for r in table) == 3
