@@ -1,7 +1,8 @@
-"""Listings as they are now, kept by key in Spark's state store while changes stream in.
+"""Listings as they are now, while changes stream in.
 
-Each micro-batch touches only the listings that its events name: their rows before and after the batch
-come out, and nothing else is read. A restart goes on from the checkpointed state."""
+What the stream said about a listing is kept by key in Spark's state store; what it was before comes from the
+listing table, of which a micro-batch moves only the listings that its events name: their rows before and after
+the batch come out. A restart goes on from the checkpointed state."""
 
 from __future__ import annotations
 
@@ -16,32 +17,31 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from parcelspark.functions.numbers import nan_null
 from parcelspark.operators.changes import REMOVED, UPDATED, is_relevant, parse_document, text_as
 from parcelspark.operators import estimates as es
+from parcelspark.operators.filters import marked
 from parcelspark.operators.prepare import MARKET, with_basics
 from parcelspark.plans import scoring as sc
 from parcelspark.schema import LISTING_COLUMNS, LISTINGS
-from parcelspark.session import path_exists
+from parcelspark.session import cut_lineage, path_exists
 from parcelspark.streaming.feeds import read_stream, run_available
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE = "token long, doc string, changed string, listed boolean"
-_TOUCHED = "_id string, was_doc string, was_changed string, doc string, changed string, listed boolean, relevant boolean"
+_STATE = "token long, doc string, changed string"
+_TOUCHED = "_id string, was_set boolean, was_doc string, was_changed string, is_set boolean, doc string, changed string, relevant boolean"
 
 
 class CurrentRow(StatefulProcessor):
-    """Keeps a listing's last document and, by field, the last change after it.
+    """Keeps a listing's last document in the stream and, by field, the last change after it.
 
     The later stream position wins in each of them, so repeated events and events that arrive out of
-    order leave the same row. A deleted listing has no document, but changes after that wait for a new one."""
+    order leave the same row. A deleted listing has no document, but changes after that wait for a new one.
+    Until the stream sets or deletes the whole listing (``is_set``), its changes belong to the exported row."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.row = handle.getValueState("row", _STATE)
 
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self.row.update((-1, initialState["doc"], "{}", True))
-
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        token, doc, changed, listed = self.row.get() if self.row.exists() else (-2, None, "{}", False)
-        was, fields, relevant = (doc, changed), json.loads(changed), False
+        token, doc, changed = self.row.get() if self.row.exists() else (-1, None, "{}")
+        was, fields, relevant = (token >= 0, doc, changed), json.loads(changed), False
         for event in rows:
             at = event["token"]
             relevant = relevant or event["relevant"]
@@ -53,18 +53,20 @@ class CurrentRow(StatefulProcessor):
                 token, doc = at, event["doc"]
                 fields = {name: change for name, change in fields.items() if change[0] > token}
         changed = json.dumps(fields)
-        self.row.update((token, doc, changed, listed))
-        yield Row(_id=key[0], was_doc=was[0], was_changed=was[1], doc=doc, changed=changed, listed=listed, relevant=relevant)
+        self.row.update((token, doc, changed))
+        yield Row(_id=key[0], was_set=was[0], was_doc=was[1], was_changed=was[2], is_set=token >= 0, doc=doc, changed=changed, relevant=relevant)
 
     def close(self) -> None:
         pass
 
 
-def _typed(doc: str, changed: str, schema: T.StructType) -> Column:
-    """The listing columns of a saved document with its changed fields in place."""
-    base, fields = F.from_json(doc, schema), F.from_json(changed, "map<string,array<string>>")
-    return F.struct(*[F.when(F.array_contains(F.map_keys(fields), f.name), text_as(F.try_element_at(fields, F.lit(f.name))[1], f.dataType))
-                      .otherwise(base[f.name]).alias(f.name) for f in schema.fields])
+def _typed(whole: str, doc: str, changed: str, schema: T.StructType) -> Column:
+    """The listing columns of the saved document, or of the exported row where the stream has set none,
+    with the changed fields in place; NULL without either."""
+    parsed, fields = F.from_json(doc, schema), F.from_json(changed, "map<string,array<string>>")
+    row = F.struct(*[F.when(F.array_contains(F.map_keys(fields), f.name), text_as(F.try_element_at(fields, F.lit(f.name))[1], f.dataType))
+                     .when(F.col(whole), parsed[f.name]).otherwise(F.col("exported")[f.name]).alias(f.name) for f in schema.fields])
+    return F.when(F.when(F.col(whole), F.col(doc).isNotNull()).otherwise(F.col("exported").isNotNull()), row)
 
 
 def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns: list[str], handler: Callable[[DataFrame, int], None],
@@ -82,12 +84,14 @@ def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns
             F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])))).alias("doc"),
         (is_relevant() & (F.col("token") >= (min_token or 0))).alias("relevant"),
         F.map_filter(UPDATED, lambda k, _: F.array_contains(known, k)).alias("updated"), F.array_intersect(F.col(REMOVED), known).alias("removed"))
-    start = distinct.select("_id", F.to_json(F.struct(*columns)).alias("doc"))
-    touched = events.groupBy("_id").transformWithState(CurrentRow(), _TOUCHED, "Update", "None", start.groupBy("_id"))
+    touched = events.groupBy("_id").transformWithState(CurrentRow(), _TOUCHED, "Update", "None")
 
     def each(batch: DataFrame, number: int) -> None:
-        handler(batch.select("_id", "listed", "relevant", F.when(F.col("was_doc").isNotNull(), _typed("was_doc", "was_changed", schema)).alias("was"),
-                             F.when(F.col("doc").isNotNull(), _typed("doc", "changed", schema)).alias("now")), number)
+        batch = cut_lineage(batch)  # read twice, but the state changes once
+        exported = marked(distinct.select("_id", F.struct(*columns).alias("exported")), batch)
+        handler(batch.join(exported, "_id", "left").select(
+            "_id", F.col("exported").isNotNull().alias("listed"), "relevant", _typed("was_set", "was_doc", "was_changed", schema).alias("was"),
+            _typed("is_set", "doc", "changed", schema).alias("now")), number)
 
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)

@@ -15,6 +15,7 @@ from parcelspark.plans import registry as rg
 from parcelspark.plans import selection as sel
 from parcelspark.plans import valuation as val
 from parcelspark.schema import LISTING_CHANGES
+from parcelspark.streaming import current as cu
 from tests.helpers import listings
 
 
@@ -85,7 +86,6 @@ def test_a_search_names_its_cell(spark):
     assert [r["cell"] for r in cp._look(points.withColumn("reach", F.lit(1.0)), points, 5).collect()] == [7]
 
 
-
 def test_replay_leaves_single_unchanged_listings_in_place(spark):
     """Made-up listings: b has a copy, c gets a new price, a and d are neither."""
     rows = listings(spark, [{"_id": i, "lp": 1.0} for i in "abbcd"])
@@ -112,3 +112,11 @@ def test_training_takes_listings_with_copies(spark):
     cfg = val.TrainConfig(names=("value",), min_rows=20, test_fraction=0.125)
     table = val.training_table(listings(spark, homes * 2), state, vocab, None, cfg).collect()
     assert sorted(int(r["_id"]) for r in table) == list(range(20)) and sum(r["is_test"] for r in table) == 3
+
+
+def test_stream_state_holds_only_changed_listings(spark, tmp_path):
+    rows = listings(spark, [{"_id": i, "prov": "ON", "city": "Town", "saletp": ["Sale"], "ptype2": ["Detached"], "status": "A"} for i in "abcdef"])
+    spark.createDataFrame([(1, None, "update", ("a",), ({"lp": "5"}, []), None)], LISTING_CHANGES).write.parquet(f"{tmp_path}/listing_changes.parquet")
+    assert [(r["n"], r["n_priced"]) for r in cu.live_inventory(spark, str(tmp_path), rows, f"{tmp_path}/state").collect()] == [(6, 1)]
+    state = spark.read.format("statestore").option("stateVarName", "row").load(f"{tmp_path}/state/_ck_inventory")
+    assert [r["key"][0] for r in state.collect()] == ["a"]
