@@ -1,18 +1,16 @@
 """Listings as they are now, while changes stream in.
 
-What the stream said about a listing is kept by key in Spark's state store; what it was before comes from the
-listing table, of which a micro-batch moves only the listings that its events name: their rows before and after
-the batch come out. A restart goes on from the checkpointed state."""
+What the stream said about listings is kept as a table of changed fields, one part per micro-batch; what they were
+before comes from the listing table. A micro-batch moves only the listings that its events name: their rows before
+and after the batch come out. A restart goes on after the last finished batch."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcelspark.functions.numbers import nan_null
 from parcelspark.operators.changes import REMOVED, UPDATED, is_relevant, parse_document, text_as
@@ -21,52 +19,97 @@ from parcelspark.operators.filters import marked
 from parcelspark.operators.prepare import MARKET, with_basics
 from parcelspark.plans import scoring as sc
 from parcelspark.schema import LISTING_COLUMNS, LISTINGS
-from parcelspark.session import cut_lineage, path_exists
+from parcelspark.session import path_exists, written
 from parcelspark.streaming.feeds import read_stream, run_available
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE = "token long, doc string, changed string"
-_TOUCHED = "_id string, was_set boolean, was_doc string, was_changed string, is_set boolean, doc string, changed string, relevant boolean"
-
-
-class CurrentRow(StatefulProcessor):
-    """Keeps a listing's last document in the stream and, by field, the last change after it.
-
-    The later stream position wins in each of them, so repeated events and events that arrive out of
-    order leave the same row. A deleted listing has no document, but changes after that wait for a new one.
-    Until the stream sets or deletes the whole listing (``is_set``), its changes belong to the exported row."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.row = handle.getValueState("row", _STATE)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        token, doc, changed = self.row.get() if self.row.exists() else (-1, None, "{}")
-        was, fields, relevant = (token >= 0, doc, changed), json.loads(changed), False
-        for event in rows:
-            at = event["token"]
-            relevant = relevant or event["relevant"]
-            if event["op"] == "update":
-                for name, text in (dict(event["updated"] or []) | dict.fromkeys(event["removed"] or [])).items():
-                    if at > max(token, fields.get(name, (-1,))[0]):
-                        fields[name] = (at, text)
-            elif at > token:
-                token, doc = at, event["doc"]
-                fields = {name: change for name, change in fields.items() if change[0] > token}
-        changed = json.dumps(fields)
-        self.row.update((token, doc, changed))
-        yield Row(_id=key[0], was_set=was[0], was_doc=was[1], was_changed=was[2], is_set=token >= 0, doc=doc, changed=changed, relevant=relevant)
-
-    def close(self) -> None:
-        pass
-
-
-def _typed(whole: str, doc: str, changed: str, schema: T.StructType) -> Column:
-    """The listing columns of the saved document, or of the exported row where the stream has set none,
-    with the changed fields in place; NULL without either."""
-    parsed, fields = F.from_json(doc, schema), F.from_json(changed, "map<string,array<string>>")
-    row = F.struct(*[F.when(F.array_contains(F.map_keys(fields), f.name), text_as(F.try_element_at(fields, F.lit(f.name))[1], f.dataType))
-                     .when(F.col(whole), parsed[f.name]).otherwise(F.col("exported")[f.name]).alias(f.name) for f in schema.fields])
-    return F.when(F.when(F.col(whole), F.col(doc).isNotNull()).otherwise(F.col("exported").isNotNull()), row)
+#: Micro-batches after which the last change of every field is written together, so that later ones read few parts.
+MERGE_EVERY = 32
+
+
+def put(rows: DataFrame, path: str, number: int) -> None:
+    """Add a micro-batch's rows to the table at ``path`` under its number, so that a repeated batch replaces itself."""
+    (rows.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
+def changed_fields(events: DataFrame, schema: T.StructType, min_token: int | None = None) -> DataFrame:
+    """One row per event and listing field that it changes, with the new ``text``. Under an empty ``field`` stands what sets the
+    whole listing: its document as ``doc``, NULL for a delete. ``relevant`` events, from ``min_token`` on, call for a new estimate."""
+    op, known = F.col("operationType"), F.array(*[F.lit(f.name) for f in schema.fields])
+    removed = F.coalesce(F.array_intersect(F.col(REMOVED), known), F.array().cast("array<string>"))
+    updated = F.map_entries(F.map_filter(UPDATED, lambda k, _: F.array_contains(known, k) & ~F.array_contains(removed, k)))
+
+    def entry(field: Column, text: Column) -> Column:
+        return F.struct(field.alias("field"), text.cast("string").alias("text"))
+
+    fields = F.concat(F.coalesce(F.transform(updated, lambda e: entry(e["key"], e["value"])), F.array().cast("array<struct<field:string,text:string>>")),
+                      F.transform(removed, lambda name: entry(name, F.lit(None))))
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return events.where(op.isin("insert", "replace", "delete", "update")).select(
+        F.col("documentKey._id").alias("_id"), "token", (is_relevant() & (F.col("token") >= (min_token or 0))).alias("relevant"),
+        F.when(op.isin("insert", "replace"), F.coalesce(parse_document(F.col("fullDocument"), schema), empty)).alias("doc"),
+        F.inline_outer(F.when(op == "update", fields).otherwise(F.array(entry(F.lit(""), F.lit(None))))))
+
+
+class ChangedFields:
+    """What a stream has said about listings so far. Of repeated and late events, the later stream position counts."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("token", T.LongType()), T.StructField("relevant", T.BooleanType()),
+                                    T.StructField("doc", schema), T.StructField("field", T.StringType()), T.StructField("text", T.StringType()),
+                                    T.StructField("batch", T.LongType())])
+
+    def _read(self, first: int, last: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes").where(F.col("batch").between(first, last)).drop("batch")
+
+    def add(self, rows: DataFrame, number: int) -> DataFrame:
+        """Write a micro-batch's changes and return them."""
+        put(rows, f"{self.path}/changes", number)
+        return self._read(number, number)
+
+    def before(self, number: int) -> DataFrame:
+        """Changes of all micro-batches before ``number`` (1 or more); of older ones, the last change of each field."""
+        start = (number - 1) // MERGE_EVERY * MERGE_EVERY
+        later, merged = self._read(start, number - 1), f"{self.path}/merged-{start}"
+        if not start:
+            return later
+        if path_exists(self.spark, f"{merged}/_SUCCESS"):
+            return self.spark.read.schema(later.schema).parquet(merged).unionByName(later)
+        last = F.max_by(F.struct("token", "relevant", "doc", "text"), "token").alias("last")
+        return written(self.before(start).groupBy("_id", "field").agg(last).select("_id", "field", "last.*"), merged).unionByName(later)
+
+
+def _touched(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Per listing of ``new``: whether a change is relevant, and as ``was`` and ``now`` its last whole setting and the last change of each
+    field, without and with the new ones."""
+    rows = new.withColumn("new", F.lit(True))
+    if old is not None:
+        rows = rows.unionByName(marked(old, new).withColumn("new", F.lit(False)))
+    change = F.struct("token", "doc", "text")
+    last = rows.groupBy("_id", "field").agg(
+        F.max_by(change, "token").alias("now"), F.max_by(change, F.when(~F.col("new"), F.col("token"))).alias("was"),
+        F.bool_or("new").alias("new"), F.bool_or(F.col("new") & F.col("relevant")).alias("relevant"))
+
+    def state(side: str) -> list[Column]:
+        held = F.col(side).isNotNull()
+        return [F.first(F.when(held & (F.col("field") == ""), F.struct(f"{side}.token", f"{side}.doc")), ignorenulls=True).alias(f"{side}_set"),
+                F.map_from_entries(F.collect_list(F.when(held & (F.col("field") != ""), F.struct("field", F.struct(f"{side}.token", f"{side}.text"))))).alias(f"{side}_fields")]
+
+    each = last.groupBy("_id").agg(F.bool_or("new").alias("new"), F.bool_or("relevant").alias("relevant"), *state("was"), *state("now"))
+    return each.where("new").drop("new")
+
+
+def _row(side: str, schema: T.StructType) -> Column:
+    """The listing columns of the last document, or of the exported row where the stream has set none, with the
+    fields changed since in place; NULL without either."""
+    whole, fields, exported = F.col(f"{side}_set"), F.col(f"{side}_fields"), F.col("exported")
+    columns = []
+    for f in schema.fields:
+        change = F.try_element_at(fields, F.lit(f.name))
+        columns.append(F.when(change["token"] > F.coalesce(whole["token"], F.lit(-1)), text_as(change["text"], f.dataType))
+                       .when(whole.isNotNull(), whole["doc"][f.name]).otherwise(exported[f.name]).alias(f.name))
+    return F.when(F.when(whole.isNotNull(), whole["doc"].isNotNull()).otherwise(exported.isNotNull()), F.struct(*columns))
 
 
 def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns: list[str], handler: Callable[[DataFrame, int], None],
@@ -75,31 +118,18 @@ def follow_listings(spark: SparkSession, base: str, distinct: DataFrame, columns
 
     ``handler`` gets the listings that a batch touched, with the structs ``was`` and ``now`` of the given
     columns (NULL where the listing did not or does not exist), ``listed`` (whether ``distinct`` has it) and
-    ``relevant`` (whether an event from ``min_token`` on calls for a new estimate), and the batch's number."""
+    ``relevant`` (whether an event from ``min_token`` on calls for a new estimate), and the batch's number.
+    What the stream said is kept beside the ``checkpoint``."""
     schema = T.StructType([f for f in LISTINGS.fields if f.name in columns])
-    known, op = F.array(*map(F.lit, columns)), F.col("operationType")
-    events = read_stream(spark, base, "listing_changes", max_files_per_trigger).where(op.isin("insert", "replace", "delete", "update")).select(
-        F.col("documentKey._id").alias("_id"), "token", op.alias("op"),
-        F.when(op.isin("insert", "replace"), F.to_json(F.coalesce(parse_document(F.col("fullDocument"), schema), F.struct(*[
-            F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])))).alias("doc"),
-        (is_relevant() & (F.col("token") >= (min_token or 0))).alias("relevant"),
-        F.map_filter(UPDATED, lambda k, _: F.array_contains(known, k)).alias("updated"), F.array_intersect(F.col(REMOVED), known).alias("removed"))
-    touched = events.groupBy("_id").transformWithState(CurrentRow(), _TOUCHED, "Update", "None")
+    changes = ChangedFields(spark, f"{checkpoint}_changes", schema)
 
     def each(batch: DataFrame, number: int) -> None:
-        batch = cut_lineage(batch)  # read twice, but the state changes once
-        exported = marked(distinct.select("_id", F.struct(*columns).alias("exported")), batch)
-        handler(batch.join(exported, "_id", "left").select(
-            "_id", F.col("exported").isNotNull().alias("listed"), "relevant", _typed("was_set", "was_doc", "was_changed", schema).alias("was"),
-            _typed("is_set", "doc", "changed", schema).alias("now")), number)
+        new = changes.add(changed_fields(batch, schema, min_token), number)
+        exported = marked(distinct.select("_id", F.struct(*columns).alias("exported")), new)
+        handler(_touched(new, changes.before(number) if number else None).join(exported, "_id", "left").select(
+            "_id", F.col("exported").isNotNull().alias("listed"), "relevant", _row("was", schema).alias("was"), _row("now", schema).alias("now")), number)
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, _ROCKSDB)
-    try:
-        run_available(touched, each, checkpoint)
-    finally:
-        spark.conf.set(setting, before)
+    run_available(read_stream(spark, base, "listing_changes", max_files_per_trigger), each, checkpoint)
 
 
 #: What estimates are made from: all but the long texts.
@@ -149,16 +179,12 @@ def live_inventory(spark: SparkSession, base: str, distinct: DataFrame, root: st
     number, so that a repeated batch replaces itself. Calling again with the same ``root`` goes on from there."""
     path = f"{root}/inventory"
 
-    def put(counts: DataFrame, batch: int) -> None:
-        (counts.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
     def count(touched: DataFrame, number: int) -> None:
         sides = touched.select(F.inline(F.array(F.struct(F.lit(-1).alias("sign"), F.col("was").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")))))
-        put(_counts(sides.where(F.col("row").isNotNull()).select("row.*", "sign"), F.col("sign")), number)
+        put(_counts(sides.where(F.col("row").isNotNull()).select("row.*", "sign"), F.col("sign")), path, number)
 
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        put(_counts(distinct), -1)
+        put(_counts(distinct), path, -1)
     follow_listings(spark, base, distinct, INVENTORY_COLUMNS, count, f"{root}/_ck_inventory", max_files_per_trigger=max_files_per_trigger)
     total = spark.read.schema(_COUNTS).parquet(path).groupBy(*MARKET).agg(
         F.sum("n").alias("n"), F.sum("n_priced").alias("n_priced"), F.sum("ask_sum").alias("ask_sum"))

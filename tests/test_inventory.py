@@ -41,3 +41,22 @@ def test_listing_moves_between_markets(spark):
                           TABLES["listing_changes"]).write.parquet(f"{base}/listing_changes.parquet")
     got = counts(cu.live_inventory(spark, base, rows, tempfile.mkdtemp(prefix="state-")))
     assert got == {(0, "ON", "Town", "Detached"): (2, 1, 100.0), (0, "ON", "Mill", "Detached"): (1, 1, 300.0)}
+
+
+def test_changes_are_kept_once_per_field_over_many_batches(spark, monkeypatch):
+    """Nine batches of made-up price changes: a restart in the middle and merged parts leave the last price, however often it came."""
+    monkeypatch.setattr(cu, "MERGE_EVERY", 3)
+    home = {"prov": "ON", "city": "Town", "saletp": ["Sale"], "ptype2": ["Detached"], "status": "A", "lp": 100.0}
+    rows, base, root = listings(spark, [{"_id": i, **home} for i in "ab"]), tempfile.mkdtemp(prefix="prices-"), tempfile.mkdtemp(prefix="state-")
+
+    def send(token, listing, price):
+        spark.createDataFrame([(token, None, "update", (listing,), ({"lp": str(price)}, []), None)], TABLES["listing_changes"]).coalesce(1).write.mode("append").parquet(f"{base}/listing_changes.parquet")
+
+    for token in (1, 5, 4, 2, 3):
+        send(token, "a", 100 * token)
+    assert counts(cu.live_inventory(spark, base, rows, root, max_files_per_trigger=1)) == {(0, "ON", "Town", "Detached"): (2, 2, 300.0)}
+    for token in (6, 7, 9, 8):
+        send(token, "b", 100 * token)
+    assert counts(cu.live_inventory(spark, base, rows, root, max_files_per_trigger=1)) == {(0, "ON", "Town", "Detached"): (2, 2, 700.0)}
+    kept = spark.read.parquet(f"{root}/_ck_inventory_changes/merged-3").select("_id", "field", "text").collect()
+    assert list(map(tuple, kept)) == [("a", "lp", "500")]
