@@ -136,3 +136,10 @@ def test_timestamps(spark):
                   "string", lambda c: F.unix_seconds(dates.parse_utc_timestamp(c)))
     base = int(dt.datetime(2024, 2, 2, tzinfo=dt.timezone.utc).timestamp())
     assert got == [base + 22 * 3600, base + 21 * 3600, base, base + 5 * 3600, None]
+
+
+def test_room_and_bath_lists_are_read_once_per_row(spark):
+    """Every size and count comes from one reading of the list, not from one each."""
+    from parcelspark.functions.rooms import baths_by_level, room_sizes
+    assert str(room_sizes("the_rooms")).count("the_rooms") == 1
+    assert str(baths_by_level("the_baths")).count("the_baths") == 1
