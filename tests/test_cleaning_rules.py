@@ -140,6 +140,5 @@ def test_timestamps(spark):
 
 def test_room_and_bath_lists_are_read_once_per_row(spark):
     """Every size and count comes from one reading of the list, not from one each."""
-    from parcelspark.functions.rooms import baths_by_level, room_sizes
     assert str(room_sizes("the_rooms")).count("the_rooms") == 1
     assert str(baths_by_level("the_baths")).count("the_baths") == 1
