apply_saved_recipe: look up tokens and their codes within the row

Symptom: apply_saved_recipe spills to disk while it finds the tokens of list and text fields, and so do larger runs of token_category and multi_hot.
Evidence: 446 MB spilled over 331,320 listings with a 1.2 GB heap and 4 cores, 96 % of it in aggregations by listing and column that collect again the lists split up to join the synonyms and codes.
Fix: each list meets the synonyms and codes of its column as one map, so nothing is split up or grouped by listing. Columns with more than 200 synonyms or codes are still joined by value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2066 -> 1769 s, shuffle 5.06 -> 3.58 GB, spill 0.49 -> 0.00 GB, read 2.97 -> 2.87 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 369 -> 248 MB; at 6 GB of input CPU 9742 -> 8205 s, shuffle 31.87 -> 22.87 GB, spill 9.31 -> 0.00 GB, read 18.03 -> 17.21 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 1065 -> 415 MB; with hot keys, at 1 GB of input CPU 2462 -> 2036 s, shuffle 5.06 -> 3.58 GB, spill 0.49 -> 0.00 GB, read 2.96 -> 2.87 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 369 -> 248 MB.

@@ -111,22 +111,45 @@ class Vocabulary:
         return F.coalesce(F.array_distinct(F.flatten(mapped)), F.array().cast("array<string>"))
 
 
+#: A column with at most so many synonyms or codes is searched within the row; larger ones are joined.
+SEARCHED = 200
+
+
 def listing_tokens(distinct: DataFrame, vocab: DataFrame) -> DataFrame:
     """(``_id``, ``col``, ``tokens``) for every listing and vocabulary column: the canonical tokens of its
     values, the column's default ones for unknown values, none for missing ones.
 
-    The synonym table is joined by value, so it may have any size."""
-    cols = sorted(r[0] for r in vocab.select("col").distinct().collect() if r[0] in distinct.columns)
-    if not cols:
+    The synonym table may have any size: columns with very many synonyms are joined by value."""
+    sizes = {r["col"]: r["count"] for r in vocab.groupBy("col").count().collect() if r["col"] in distinct.columns}
+    if not sizes:
         return distinct.select("_id", F.lit("").alias("col"), F.array().cast("array<string>").alias("tokens")).limit(0)
 
     def values(c: str) -> Column:
         return F.col(c) if isinstance(distinct.schema[c].dataType, T.ArrayType) else F.array(c)
 
     synonyms = vocab.groupBy("col", "raw").agg(F.collect_set("token").alias("known"))
+    few = sorted(c for c, n in sizes.items() if n <= SEARCHED)
+    parts = []
+    for cols, tokens in ((few, _tokens_in_row), (sorted(sizes.keys() - set(few)), _tokens_by_join)):
+        if cols:
+            lists = F.array(*[F.struct(F.lit(c).alias("col"), values(c).alias("raws")) for c in cols])
+            parts.append(tokens(distinct.select("_id", F.inline(lists)), synonyms.where(F.col("col").isin(cols))))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _tokens_in_row(lists: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Every list meets all synonyms of its column at once, so that it need not be split up and collected again."""
+    words = (synonyms.where(F.col("raw").isNotNull()).groupBy("col")
+             .agg(F.map_from_entries(F.collect_list(F.struct("raw", "known"))).alias("words")))
+    known = F.transform(F.filter("raws", lambda raw: raw.isNotNull()), lambda raw: F.coalesce(
+        F.try_element_at("words", raw), F.try_element_at("words", F.lit("-")), F.array().cast("array<string>")))
+    return lists.join(F.broadcast(words), "col", "left").select(
+        "_id", "col", F.coalesce(F.array_distinct(F.flatten(known)), F.array().cast("array<string>")).alias("tokens"))
+
+
+def _tokens_by_join(lists: DataFrame, synonyms: DataFrame) -> DataFrame:
     defaults = synonyms.where(F.col("raw") == "-").select("col", F.col("known").alias("default"))
-    long = distinct.select("_id", F.inline(F.array(*[F.struct(F.lit(c).alias("col"), values(c).alias("raws")) for c in cols])))
-    each = long.select("_id", "col", F.explode_outer("raws").alias("raw"))
+    each = lists.select("_id", "col", F.explode_outer("raws").alias("raw"))
     known = each.join(synonyms, ["col", "raw"], "left").join(defaults, "col", "left")
     tokens = F.when(F.col("raw").isNotNull(), F.coalesce("known", "default"))
     return (known.select("_id", "col", F.explode_outer(tokens).alias("token"))
@@ -146,16 +169,26 @@ def token_codes(tokens: DataFrame) -> DataFrame:
 
 
 def rarest_token(tokens: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per listing and column, the largest code among its tokens; NULL when it carries none."""
-    flat = tokens.select("_id", "col", F.explode_outer("tokens").alias("label"))
-    return (flat.join(codes.select("col", "label", "i"), ["col", "label"], "left").groupBy("_id", "col")
-            .agg(F.max("i").alias("category")))
+    """Per listing and column, the largest code among its tokens; NULL when it carries none.
+
+    Like synonyms, the codes of a column are searched within the row unless they are very many."""
+    many = [r["col"] for r in codes.groupBy("col").count().where(F.col("count") > SEARCHED).collect()]
+    joined = F.col("col").isin(many)
+    ranks = (codes.where(~joined & F.col("label").isNotNull()).groupBy("col", "label").agg(F.max("i").alias("i"))
+             .groupBy("col").agg(F.map_from_entries(F.collect_list(F.struct("label", "i"))).alias("ranks")))
+    rarest = (tokens.where(~joined).join(F.broadcast(ranks), "col", "left")
+              .select("_id", "col", F.array_max(F.transform("tokens", lambda t: F.try_element_at("ranks", t))).alias("category")))
+    if not many:
+        return rarest
+    flat = tokens.where(joined).select("_id", "col", F.explode_outer("tokens").alias("label"))
+    return rarest.unionByName(flat.join(codes.select("col", "label", "i"), ["col", "label"], "left").groupBy("_id", "col")
+                              .agg(F.max("i").alias("category")))
 
 
 def token_category(distinct: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per listing and column, the code of its rarest token; NULL when it carries none."""
     tokens = cut_lineage(listing_tokens(distinct, vocab))
-    return rarest_token(tokens, token_codes(tokens))
+    return rarest_token(tokens, cut_lineage(token_codes(tokens)))
 
 
 def one_hot_category(distinct: DataFrame, col: str = "pstyl") -> DataFrame:

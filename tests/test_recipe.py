@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.operators import derive as dv
+from parcelspark.operators import encode as en
 from parcelspark.operators.prepare import with_basics
 from parcelspark.plans.recipe import SavedRecipe
 from tests.helpers import listings
@@ -41,6 +42,27 @@ def test_saved_recipe_gives_the_same_features_later(spark):
     assert again.apply(later.limit(0)).count() == 0
 
 
+def test_tokens_and_their_codes_need_no_grouping_by_listing(spark, monkeypatch):
+    vocab = spark.createDataFrame([*VOCAB, ("heat", "void", None), ("heat", None, "lost"), ("feat", "pool", "pool"), ("feat", "park", "park"),
+                                   ("feat", "park", "green"), ("fce", None, "n")], "col string, raw string, token string")
+    rows = listings(spark, [{"_id": "a", "heat": "gas/oil", "feat": ["park", None, "pool", "park"]}, {"_id": "b", "heat": "coal", "feat": ["mill"]},
+                            {"_id": "c", "feat": []}, {"_id": "d", "heat": "void", "feat": [None], "fce": "N"}])
+    codes = spark.createDataFrame([("heat", "gas", 0), ("heat", "oil", 1), ("feat", "pool", 4), ("feat", "pool", 2), ("feat", "park", 3), ("heat", None, 9)],
+                                  "col string, label string, i int")
+    found = []
+    for most in (en.SEARCHED, 3, 0):  # all columns within the row, some, and none
+        monkeypatch.setattr(en, "SEARCHED", most)
+        tokens = en.listing_tokens(rows, vocab)
+        rarest = en.rarest_token(tokens, codes)
+        by_id = "keys=[_id" in rarest._jdf.queryExecution().executedPlan().toString()
+        assert by_id == (most < 4)
+        found.append(({(r["_id"], r["col"]): sorted(r["tokens"]) for r in tokens.collect()}, {(r["_id"], r["col"]): r["category"] for r in rarest.collect()}))
+    assert found[0] == found[1] == found[2]
+    sets, ranks = found[0]
+    assert {k: v for k, v in sets.items() if v} == {("a", "heat"): ["gas", "oil"], ("b", "heat"): ["other"], ("a", "feat"): ["green", "park", "pool"]}
+    assert len(sets) == len(ranks) == 12 and {k: v for k, v in ranks.items() if v is not None} == {("a", "heat"): 1, ("a", "feat"): 4}
+
+
 def test_fitted_steps_read_earlier_results_and_share_passes(spark, monkeypatch):
     steps = [
         dv.FittedStep("mean", ["a_c"], lambda row, f: {"a_c": row["a"] - f["m"]}, source="a", fit=lambda row: {"m": F.avg(row["a"])}),
