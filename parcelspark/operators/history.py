@@ -1,7 +1,7 @@
 """What happened to listings over time: estimates known at the sale, asking prices as they changed,
 and earlier listings of the same property.
 
-A listing or property may have a very long history, so ordered steps run over chunks of it."""
+A listing or property may have a very long history; ordered steps run over chunks of it."""
 
 from __future__ import annotations
 
@@ -14,10 +14,11 @@ from parcelspark.operators.changes import REMOVED, UPDATED, parse_document
 from parcelspark.operators.estimates import latest_per_key, usable_writes
 from parcelspark.operators.quantiles import named_quantiles
 from parcelspark.operators.windows import chunked_fill, chunked_previous
+from parcelspark.session import cut_lineage
 
 #: Estimates that a sold listing of each deal is measured by.
 SALE_TARGETS = {0: ["value_m1", "sp_m1"], 1: ["rent_m1"]}
-#: Stream positions that are ordered together.
+#: A listing with more events than this has them ordered in chunks of so many stream positions.
 TOKENS = 1 << 20
 
 
@@ -44,10 +45,11 @@ def accuracy_at_sale(listings: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def price_events(distinct: DataFrame, changes: DataFrame, fields=("lp", "lpr")) -> DataFrame:
-    """Every event that sets a price of a listing: ``_id``, ``field``, ``token``, ``ts``, ``price``.
+    """Every event of a listing, with the prices it sets: ``_id``, ``token``, ``ts``, ``there``, ``prices``.
 
     Rows of the listing table come first, with token −1. A price is NULL where the event leaves none:
-    missing, NaN, removed, or the listing deleted. Updates of listings that are absent at that point are left out."""
+    missing, NaN, removed, or the listing deleted. ``there`` tells whether the listing exists from then
+    on; it is NULL for updates, which do nothing while it is absent."""
     none = F.lit(None).cast("double")
 
     def prices(of: dict[str, Column]) -> Column:
@@ -70,9 +72,7 @@ def price_events(distinct: DataFrame, changes: DataFrame, fields=("lp", "lpr"))
         F.when(op != "update", op != "delete").alias("there"),
         F.when(op == "update", named).when(op == "delete", prices(dict.fromkeys(fields, none)))
         .otherwise(prices({f: doc[f] for f in fields})).alias("prices"))
-    every = rows.unionByName(events).withColumn("chunk", F.floor(F.col("token") / TOKENS))
-    present = chunked_fill(every, ["_id"], "chunk", ["token"], "there").where(F.col("_prev") | F.col("there").isNotNull())
-    return present.select("_id", "token", "chunk", "ts", F.inline("prices")).where("set").drop("set")
+    return rows.unionByName(events).where(F.col("_id").isNotNull() & F.col("token").isNotNull())
 
 
 def asking_price_history(distinct: DataFrame, changes: DataFrame) -> DataFrame:
@@ -80,19 +80,36 @@ def asking_price_history(distinct: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``changes`` has one row per token. A period ends with the event that sets another price or none;
     the last one is open (``to_token`` NULL) while its price still holds."""
+    events = cut_lineage(price_events(distinct, changes))
+    long = cut_lineage(events.where(F.col("token") >= 0).groupBy("_id").count().where(F.col("count") > TOKENS).select("_id"))
+    if long.isEmpty():
+        return _price_periods(events)
+    # Each of these listings has more than TOKENS events, so there are few of them.
+    return (_price_periods(events.join(F.broadcast(long), "_id", "left_anti"))
+            .unionByName(_price_periods(events.join(F.broadcast(long), "_id"), chunks=True)))
+
+
+def _price_periods(events: DataFrame, chunks: bool = False) -> DataFrame:
+    """Periods with the same price out of ``price_events``, with each listing's events ordered as a whole or in ``chunks``."""
     keys = ["_id", "field"]
-    point = F.struct("price", "token", "ts")
-    events = price_events(distinct, changes)
-    changed = (chunked_previous(events, keys, "chunk", ["token"], point)
-               .where(~F.col("price").eqNullSafe(F.col("_before.price"))).drop("_before", "_pos"))
-    closed = (chunked_previous(changed, keys, "chunk", ["token"], point).where(F.col("_before.price").isNotNull())
-              .select(*keys, F.col("_before").alias("start"), F.col("token").alias("to_token"), F.col("ts").alias("valid_to")))
-    still = (changed.groupBy(*keys).agg(F.max_by(point, "token").alias("start")).where(F.col("start.price").isNotNull())
-             .select(*keys, "start", F.lit(None).cast("long").alias("to_token"), F.lit(None).cast("timestamp").alias("valid_to")))
-    periods = closed.unionByName(still).withColumns({"token": F.col("start.token"), "chunk": F.floor(F.col("start.token") / TOKENS)})
-    return chunked_previous(periods, keys, "chunk", ["token"], F.lit(True)).select(
-        *keys, F.col("_pos").cast("int").alias("version"), "start.price", F.when(F.col("token") >= 0, F.col("token")).alias("from_token"),
-        "to_token", F.col("start.ts").alias("valid_from"), "valid_to")
+
+    def chunked(df: DataFrame, order: str) -> tuple[DataFrame, str | None]:
+        return (cut_lineage(df.withColumn("chunk", F.floor(F.col(order) / TOKENS))), "chunk") if chunks else (df, None)
+
+    def previous(df: DataFrame, order: str, value: Column) -> DataFrame:
+        df, chunk = chunked(df, order)
+        return chunked_previous(df, keys, chunk, [order], value)
+
+    every, chunk = chunked(events, "token")
+    present = chunked_fill(every, ["_id"], chunk, ["token"], "there").where(F.col("_prev") | F.col("there").isNotNull())
+    prices = present.select("_id", "token", "ts", F.inline("prices")).where("set").drop("set")
+    changed = (previous(prices, "token", F.struct("price")).where(~F.col("price").eqNullSafe(F.col("_before.price")))
+               .select(*keys, "price", "token", "ts", (-F.col("token")).alias("back")))
+    ended = (previous(changed, "back", F.struct("token", "ts")).where(F.col("price").isNotNull())
+             .select(*keys, "price", "token", "ts", F.col("_before").alias("end")))
+    return previous(ended, "token", F.lit(True)).select(
+        *keys, F.col("_pos").cast("int").alias("version"), "price", F.when(F.col("token") >= 0, F.col("token")).alias("from_token"),
+        F.col("end.token").alias("to_token"), F.col("ts").alias("valid_from"), F.col("end.ts").alias("valid_to"))
 
 
 ADDRESS = ["prov", "city", "st", "st_num", "unt"]

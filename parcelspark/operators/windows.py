@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def chunked_fill(df: DataFrame, keys: list[str], chunk: str, order: list[str], value: str,
+def chunked_fill(df: DataFrame, keys: list[str], chunk: str | None, order: list[str], value: str,
                  positions: bool = False) -> DataFrame:
     """Add ``_prev`` (latest non-null ``value`` at or before the row), ``_next`` (earliest
     non-null at or after it) and, with ``positions``, ``_pos`` (1-based row number per key
-    in ``order``). ``chunk`` must be non-decreasing in ``order`` within a key."""
-    part = [*keys, chunk]
+    in ``order``). ``chunk`` must be non-decreasing in ``order`` within a key; without one, each
+    key is taken whole, which suits keys of few rows and moves these only once."""
+    part = [*keys, chunk] if chunk else keys
     o = [F.col(c) for c in order]
     w_f = Window.partitionBy(*part).orderBy(*o).rowsBetween(Window.unboundedPreceding, 0)
     w_b = Window.partitionBy(*part).orderBy(*o).rowsBetween(0, Window.unboundedFollowing)
@@ -26,6 +27,8 @@ def chunked_fill(df: DataFrame, keys: list[str], chunk: str, order: list[str], v
                           "_bf": F.first(v, ignorenulls=True).over(w_b)})
     if positions:
         out = out.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*o)))
+    if not chunk:
+        return out.withColumnsRenamed({"_ff": "_prev", "_bf": "_next", "_rn": "_pos"})
     summary = df.groupBy(*part).agg(F.max_by(v, has).alias("_last"), F.min_by(v, has).alias("_first"),
                                     F.count("*").alias("_n"))
     ws = Window.partitionBy(*keys).orderBy(chunk)
@@ -41,12 +44,15 @@ def chunked_fill(df: DataFrame, keys: list[str], chunk: str, order: list[str], v
     return j.withColumns(cols).drop("_ff", "_bf", "_cin", "_cout", "_off", "_rn")
 
 
-def chunked_previous(df: DataFrame, keys: list[str], chunk: str, order: list[str], value: Column) -> DataFrame:
+def chunked_previous(df: DataFrame, keys: list[str], chunk: str | None, order: list[str], value: Column) -> DataFrame:
     """Add ``_pos`` (1-based row number per key in ``order``) and ``_before`` (``value`` of the row
-    before, NULL for a key's first row). ``value`` must not be NULL; keys must not be NULL."""
-    part = [*keys, chunk]
+    before, NULL for a key's first row). ``value`` must not be NULL; keys must not be NULL.
+    Without a ``chunk``, each key is taken whole."""
+    part = [*keys, chunk] if chunk else keys
     within = Window.partitionBy(*part).orderBy(*order)
     out = df.withColumns({"_own": value, "_rn": F.row_number().over(within)}).withColumn("_lag", F.lag("_own").over(within))
+    if not chunk:
+        return out.drop("_own").withColumnsRenamed({"_rn": "_pos", "_lag": "_before"})
     summary = df.groupBy(*part).agg(F.max_by(value, F.struct(*order)).alias("_last"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(chunk)
     summary = summary.select(*part, F.lag("_last").over(earlier).alias("_in"),

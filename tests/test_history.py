@@ -79,6 +79,24 @@ def test_price_periods_equal_a_replay(spark, monkeypatch, tokens):
     assert sorted((tuple(x) for x in got.collect()), key=str) == replay(rows, events)
 
 
+def test_price_periods_move_events_once_unless_a_history_is_long(spark, monkeypatch):
+    changes = [(t, None, "update", (i,), ({"lp": price}, []), None) for t, (i, price) in enumerate(
+        [("a", "1"), ("b", "2"), ("a", "3"), (None, "4"), ("a", "3"), ("a", "x"), ("a", "6")])]
+    changes.append((7, None, "insert", (None,), None, '{"lp": 8}'))  # names no listing
+    changes = spark.createDataFrame(changes, TABLES["listing_changes"])
+    rows = listings(spark, [{"_id": "a", "lp": 5.0}, {"_id": "b", "lp": 2.0}, {"_id": "c", "lpr": 7.0}])
+    found = []
+    for tokens in (hs.TOKENS, 3):
+        monkeypatch.setattr(hs, "TOKENS", tokens)
+        got = hs.asking_price_history(rows, changes)
+        found.append(sorted((r["_id"], r["field"], r["version"], r["price"], r["from_token"] or -1, r["to_token"] or -1) for r in got.collect()))
+        if tokens > 3:
+            assert got._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+            assert got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2].count("Exchange hashpartitioning") == 1
+    assert found[0] == found[1] == [("a", "lp", 1, 5.0, -1, -1), ("a", "lp", 2, 1.0, -1, 2), ("a", "lp", 3, 3.0, 2, 5), ("a", "lp", 4, 6.0, 6, -1),
+                                    ("b", "lp", 1, 2.0, -1, -1), ("c", "lpr", 1, 7.0, -1, -1)]
+
+
 def test_open_periods_are_the_current_prices(spark):
     base = data_dir("sf0.001")
     now = jobs.apply_listing_changes(spark, base).select("_id", F.expr("stack(2, 'lp', lp, 'lpr', lpr) AS (field, price)"))
