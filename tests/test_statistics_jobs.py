@@ -109,3 +109,15 @@ def test_reports_filters_and_steps(spark):
     steps = [dv.Step("double", lambda x: x * 2, ["lp"], "twice"), dv.Step("more", lambda x: x + 1, ["twice"], "more"), dv.Step("none", lambda x: x, ["zz"], "zz2")]
     out = dv.derive_columns(df, steps)
     assert "zz2" not in out.columns and out.where("_id = 'a'").select("twice", "more").first() == (10.0, 11.0)
+
+
+def test_donors_come_from_one_aggregation_by_pair(spark):
+    cols = ["a", "b", "c", "k", "none", "down"]
+    rows = [("1", None, 2.0, 4.0, 7.0, None, 4.0), ("2", 1.0, 1.0, 2.0, 7.0, None, 3.0), ("3", 2.0, 3.0, 6.0, 7.0, None, None), ("4", 3.0, 4.0, 8.0, 7.0, None, 1.0)]
+    wide = spark.createDataFrame(rows, f"_id string, {', '.join(f'{c} double' for c in cols)}")
+    found = im.correlated_impute(wide, cols)
+    got = {r["col"]: (r["donor"], r["corr"] and round(r["corr"], 9), r["fill"]) for r in found.collect()}
+    # b and c rise alike, so the first one counts; a constant, an empty and a falling column are no donors
+    assert got == {"a": ("b", 0.981980506, 2.5), "none": (None, None, None), "down": (None, None, None)}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("partial_covar_samp") == 1
+    assert im.correlated_impute(wide.limit(0), cols).count() == 0
