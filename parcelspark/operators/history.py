asking_price_history: leave out listings' empty first prices before sorting

Symptom: asking_price_history spills while it orders prices by listing and field, most of them missing.
Evidence: 3.3 million listings and 1.8 million changes (1 GB), 8 cores, 3 GB heap: 66 MB spilled, 1,007 of 1,434 MB of spilled memory in that sort.
Fix: a listing that starts without a price has no period to end, so that row is left out before the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2296 -> 326 s, shuffle 6.74 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 277 MB; at 6 GB of input CPU 7774 -> 752 s, shuffle 40.79 -> 2.73 GB, spill 0.19 -> 0.00 GB, read 1.52 -> 1.31 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 973 -> 1342 MB; with hot keys, at 1 GB of input CPU 2053 -> 340 s, shuffle 6.74 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 277 MB.

@@ -102,7 +102,8 @@ def _price_periods(events: DataFrame, chunks: bool = False) -> DataFrame:
 
     every, chunk = chunked(events, "token")
     present = chunked_fill(every, ["_id"], chunk, ["token"], "there").where(F.col("_prev") | F.col("there").isNotNull())
-    prices = present.select("_id", "token", "ts", F.inline("prices")).where("set").drop("set")
+    # A listing that starts without a price has no period to end.
+    prices = present.select("_id", "token", "ts", F.inline("prices")).where("set AND (price IS NOT NULL OR token >= 0)").drop("set")
     changed = (previous(prices, "token", F.struct("price")).where(~F.col("price").eqNullSafe(F.col("_before.price")))
                .select(*keys, "price", "token", "ts", (-F.col("token")).alias("back")))
     ended = (previous(changed, "back", F.struct("token", "ts")).where(F.col("price").isNotNull())
